@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from signalframe.columns import KEY, PRICE_COLUMNS, VALUE_COLUMNS
 from signalframe.functions import corrected_kurtosis, corrected_skewness, finite
 
-OHLC_RULES = {
-    "high_ge_open": (F.col("high") >= F.col("open")),
-    "high_ge_close": (F.col("high") >= F.col("close")),
-    "low_le_open": (F.col("low") <= F.col("open")),
-    "low_le_close": (F.col("low") <= F.col("close")),
-}
+OHLC_RULE_NAMES = ["high_ge_open", "high_ge_close", "low_le_open", "low_le_close"]
+
+
+def ohlc_rules() -> dict[str, Column]:
+    """The four open-high-low-close ordering rules by name."""
+    return {
+        "high_ge_open": F.col("high") >= F.col("open"),
+        "high_ge_close": F.col("high") >= F.col("close"),
+        "low_le_open": F.col("low") <= F.col("open"),
+        "low_le_close": F.col("low") <= F.col("close"),
+    }
 
 ZERO_CHECK_COLUMNS = ["vol", "amount", "close", "open", "high", "low"]
 
@@ -50,15 +55,15 @@ def _rule_broken(rule: Column) -> Column:
 def ohlc_violations(bars: DataFrame) -> DataFrame:
     """Bars breaking each open-high-low-close rule; a null operand breaks it."""
     agg = bars.groupBy("symbol").agg(
-        *[F.count_if(_rule_broken(r)).alias(n) for n, r in OHLC_RULES.items()])
-    return _unpivot(agg, ["symbol"], "rule", list(OHLC_RULES), "n_bad")
+        *[F.count_if(_rule_broken(r)).alias(n) for n, r in ohlc_rules().items()])
+    return _unpivot(agg, ["symbol"], "rule", OHLC_RULE_NAMES, "n_bad")
 
 
 def bar_is_valid() -> Column:
     """No non-positive price and no broken OHLC rule (nulls break the rules)."""
     no_bad_price = ~reduce(lambda a, b: a | b,
                            [F.coalesce(F.col(c) <= 0, F.lit(False)) for c in PRICE_COLUMNS])
-    ohlc_ok = reduce(lambda a, b: a & b, [F.coalesce(r, F.lit(False)) for r in OHLC_RULES.values()])
+    ohlc_ok = reduce(lambda a, b: a & b, [F.coalesce(r, F.lit(False)) for r in ohlc_rules().values()])
     return no_bad_price & ohlc_ok
 
 

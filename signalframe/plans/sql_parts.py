@@ -45,3 +45,36 @@ CLEAN_CTE = BARS_CTE + f""", clean AS (
     AND coalesce(high >= open AND high >= close AND low <= open AND low <= close, false)
     AND {_COMPLETE}
 )"""
+
+
+def histogram_sql(values_cte: str, keys: list[str], bins: int, extra_cols: str = "") -> str:
+    """Reference SQL for an edge-corrected equal-width histogram.
+
+    ``values_cte`` must define a relation ``v`` with the key columns and a
+    value ``x`` (finite values only).
+    """
+    k = ", ".join(keys)
+    on = " AND ".join(f"g.{c} IS NOT DISTINCT FROM c.{c}" for c in keys)
+
+    def e(i: str) -> str:
+        return f"(CASE WHEN {i} >= {bins} THEN hi ELSE {i} * step + lo END)"
+
+    return f"""WITH {values_cte},
+b AS (SELECT {k}, count(*) AS n,
+        CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+        CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+      FROM v GROUP BY ALL),
+b2 AS (SELECT *, (hi - lo) / {float(bins)} AS step FROM b),
+j0 AS (SELECT v.x, b2.* FROM v JOIN b2 USING ({k})),
+j1 AS (SELECT *, CAST(least(greatest(floor((x - lo) / (hi - lo) * {float(bins)}), 0), {bins - 1}) AS BIGINT) AS i0 FROM j0),
+j2 AS (SELECT *, CASE WHEN x < {e('i0')} THEN i0 - 1 ELSE i0 END AS i1 FROM j1),
+j3 AS (SELECT *, CASE WHEN x >= {e('(i1 + 1)')} AND i1 <> {bins - 1} THEN i1 + 1 ELSE i1 END AS i2 FROM j2),
+c AS (SELECT {k}, i2 + 1 AS bin, count(*) AS cnt FROM j3 GROUP BY ALL),
+g AS (SELECT b2.*, r.bin FROM b2, range(1, {bins + 1}) r(bin))
+SELECT {", ".join(f"g.{c}" for c in keys)}{extra_cols}, CAST(g.bin AS INTEGER) AS bin,
+       CASE WHEN g.bin - 1 >= {bins} THEN g.hi ELSE (g.bin - 1) * g.step + g.lo END AS lo,
+       CASE WHEN g.bin >= {bins} THEN g.hi ELSE g.bin * g.step + g.lo END AS hi,
+       coalesce(c.cnt, 0) AS count,
+       coalesce(c.cnt, 0) / (g.n * ((g.hi - g.lo) / {float(bins)})) AS density
+FROM g LEFT JOIN c ON {on} AND c.bin = g.bin
+"""
