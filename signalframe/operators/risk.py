@@ -112,7 +112,7 @@ def net_metrics(equity: DataFrame, trades: DataFrame, keys: list[str] | None = N
     ts = trade_stats(equity, trades, keys)
     return em.join(ys, keys).join(ts, keys).select(
         *keys, "total_return", "final_value", ys["sharpe"],
-        (-F.col("max_drawdown")).alias("max_drawdown"), "trades", "won", "lost", "win_rate")
+        (F.lit(0.0) - F.col("max_drawdown")).alias("max_drawdown"), "trades", "won", "lost", "win_rate")
 
 
 def log_return_summary(equity: DataFrame, keys: list[str] | None = None) -> DataFrame:
