@@ -11,3 +11,14 @@ handles thousands of series at once.
 """
 
 __version__ = "0.1.0"
+
+try:
+    # Ship this package's code inside task closures (grouped pandas functions),
+    # so executors need no installed copy of it.
+    import sys as _sys
+
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
