@@ -290,10 +290,14 @@ def _model(c: dict) -> L.BoostedTrees:
 def grid_search(design: DataFrame, folds: DataFrame, candidates: list[dict]) -> DataFrame:
     """AUC of every candidate on every expanding validation fold, per symbol.
 
-    Fold rows are joined to the design matrix, then each (symbol, fold)
-    group fits all candidates; a candidate whose fit fails scores null.
+    Fold rows are joined to the design matrix and repeated once per model
+    family, then each (symbol, fold, family) group fits that family's
+    candidates; a candidate whose fit fails scores null.
     """
-    j = design.join(folds, on=["symbol", "trade_date"], how="inner")
+    families = sorted({c["family"] for c in candidates})
+    by_family = {f: [c for c in candidates if c["family"] == f] for f in families}
+    j = design.join(folds, on=["symbol", "trade_date"], how="inner") \
+        .withColumn("family", F.explode(F.array(*[F.lit(f) for f in families])))
     schema = "symbol string, family string, candidate_id bigint, fold int, auc double"
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -302,7 +306,7 @@ def grid_search(design: DataFrame, folds: DataFrame, candidates: list[dict]) ->
         y = pdf["label"].to_numpy(dtype="float64")
         tr = (pdf["role"] == "train").to_numpy()
         rows = []
-        for c in candidates:
+        for c in by_family[pdf["family"].iloc[0]]:
             try:
                 m = _model(c).fit(x[tr], y[tr])
                 score = L.auc(y[~tr], m.predict_proba(x[~tr]))
@@ -312,8 +316,8 @@ def grid_search(design: DataFrame, folds: DataFrame, candidates: list[dict]) ->
                          int(pdf["fold"].iloc[0]), score))
         return pd.DataFrame(rows, columns=["symbol", "family", "candidate_id", "fold", "auc"])
 
-    return j.select("symbol", "fold", "trade_date", "role", "label", "x") \
-        .groupBy("symbol", "fold").applyInPandas(run, schema)
+    return j.select("symbol", "fold", "family", "trade_date", "role", "label", "x") \
+        .groupBy("symbol", "fold", "family").applyInPandas(run, schema)
 
 
 def cv_summary(folds: DataFrame) -> DataFrame:
