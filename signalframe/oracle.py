@@ -25,7 +25,8 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     for t in TABLES:
         p = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+            # loaded as tables: filters pushed into the Parquet reader misjudge NaN values
+            con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{p}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = cur.fetchall()
