@@ -169,3 +169,8 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_table(spark, data_dir)
     scaler = FE.fit_scaler(split, FEATURE_COLUMNS)
     return FE.standardize_long(split, scaler, FEATURE_COLUMNS)
+
+
+def feature_steps_lost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows lost by each preparation step, per symbol."""
+    return FE.feature_steps_lost(clean(spark, data_dir))
