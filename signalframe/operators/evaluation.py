@@ -29,9 +29,11 @@ def next_bar_returns(bars: DataFrame, dates: DataFrame) -> DataFrame:
     d = dates.select("symbol", "trade_date").distinct().select(
         "symbol", "trade_date", F.lit(1).alias("kind"), F.lit(None).cast("double").alias("bar_pct"),
         F.lit(False).alias("is_bar"))
-    w = Window.partitionBy("symbol").orderBy("trade_date", "kind") \
-        .rowsBetween(1, Window.unboundedFollowing)
-    nxt = F.first(F.when(F.col("is_bar"), F.struct("trade_date", "bar_pct")), ignorenulls=True).over(w)
+    # newest first: the frame before a score row holds the later bars, and a growing
+    # frame is evaluated incrementally (a frame to the end would be rescanned per row)
+    w = Window.partitionBy("symbol").orderBy(F.desc("trade_date"), F.desc("kind")) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    nxt = F.last(F.when(F.col("is_bar"), F.struct("trade_date", "bar_pct")), ignorenulls=True).over(w)
     merged = b.unionByName(d).withColumn("next_bar", nxt)
     return merged.where(~F.col("is_bar")).select(
         "symbol", "trade_date", F.col("next_bar.trade_date").alias("next_date"),
