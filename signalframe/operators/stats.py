@@ -143,34 +143,28 @@ def _spearman(x: np.ndarray, y: np.ndarray) -> float | None:
     return _pearson(_average_ranks(x), _average_ranks(y))
 
 
-def _count_inversions(a: np.ndarray) -> int:
-    """Number of pairs i < j with a[i] > a[j] (merge sort, O(n log n))."""
-    a = a.copy()
-    n = len(a)
+def _count_inversions(a: np.ndarray, block: int = 512) -> int:
+    """Number of pairs i < j with a[i] > a[j].
+
+    Pairs inside a block of ``block`` rows are compared directly; each block
+    is then counted against the sorted earlier rows by binary search.
+    """
     inv = 0
-    width = 1
-    buf = np.empty_like(a)
-    while width < n:
-        for lo in range(0, n, 2 * width):
-            mid, hi = min(lo + width, n), min(lo + 2 * width, n)
-            left, right = a[lo:mid], a[mid:hi]
-            if len(right) == 0:
-                buf[lo:mid] = left
-                continue
-            # each right element jumps over the left elements greater than it
-            pos = np.searchsorted(left, right, side="right")
-            inv += int((len(left) - pos).sum())
-            merged = np.concatenate([left, right])
-            merged.sort(kind="mergesort")
-            buf[lo:hi] = merged
-        a[:] = buf[:n]
-        width *= 2
+    earlier = np.empty(0, dtype=a.dtype)
+    for start in range(0, len(a), block):
+        blk = a[start:start + block]
+        inv += int(np.triu(blk[:, None] > blk[None, :], 1).sum())
+        if len(earlier):
+            inv += int((len(earlier) - np.searchsorted(earlier, blk, side="right")).sum())
+        earlier = np.sort(np.concatenate([earlier, blk]), kind="mergesort")
     return inv
 
 
-def _tied_pairs(x: np.ndarray) -> int:
-    _, counts = np.unique(x, return_counts=True)
-    return int((counts * (counts - 1) // 2).sum())
+def _run_pairs(breaks: np.ndarray, n: int) -> int:
+    """Pairs inside runs of a sorted sequence, given where consecutive values differ."""
+    edges = np.concatenate([[0], np.flatnonzero(breaks) + 1, [n]])
+    lengths = np.diff(edges)
+    return int((lengths * (lengths - 1) // 2).sum())
 
 
 def _kendall(x: np.ndarray, y: np.ndarray) -> float | None:
@@ -181,14 +175,11 @@ def _kendall(x: np.ndarray, y: np.ndarray) -> float | None:
     order = np.lexsort((y, x))
     xs, ys = x[order], y[order]
     p = n * (n - 1) // 2
-    tx = _tied_pairs(xs)
-    ty = _tied_pairs(ys)
-    # pairs tied in both
-    _, joint = np.unique(np.stack([xs, ys], axis=1), axis=0, return_counts=True)
-    txy = int((joint * (joint - 1) // 2).sum())
-    # discordant = inversions of y within x-sorted order, excluding x ties
-    swaps = _count_inversions(ys)
-    discordant = swaps
+    tx = _run_pairs(np.diff(xs) != 0, n)
+    txy = _run_pairs((np.diff(xs) != 0) | (np.diff(ys) != 0), n)
+    ty = _run_pairs(np.diff(np.sort(ys)) != 0, n)
+    # discordant pairs are the inversions of y in (x, y) order; x ties are already in y order
+    discordant = _count_inversions(ys)
     concordant = p - tx - ty + txy - discordant
     den = (p - tx) * (p - ty)
     if den <= 0:
