@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from signalframe.columns import COMPUTED_COLUMNS, KEY
 from signalframe.functions import finite, safe_div
+from signalframe.session import spread
 
 # Which output columns each indicator produces.
 INDICATOR_GROUPS = {
@@ -221,7 +222,7 @@ def add_indicators(bars: DataFrame, groups: list[str] | set[str] | None = None,
     if unknown:
         raise ValueError(f"unknown indicators: {sorted(unknown)}")
     w = Window.partitionBy(*keys).orderBy("trade_date")
-    df = usable_bars(bars) if keys == ["symbol"] else bars
+    df = spread(usable_bars(bars) if keys == ["symbol"] else bars, *keys)
     native = _native_columns(groups, w)
     if native:
         df = df.withColumns(native)

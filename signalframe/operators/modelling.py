@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from signalframe.operators import learners as L
 from signalframe.operators.selection import _prune
+from signalframe.session import spread
 
 MAX_CANDIDATES = 10_000
 K_RANGE = list(range(2, 11))
@@ -78,7 +79,8 @@ def elbow_k(split: DataFrame, features: list[str], keys: list[str] | None = None
         rows = [(*head, k, None if math.isnan(c) else c, k == chosen) for k, c in zip(K_RANGE, costs)]
         return pd.DataFrame(rows, columns=keys + ["k", "cost", "chosen"])
 
-    return split.select(*keys, "trade_date", "split", "label", *features).groupBy(*keys).applyInPandas(run, schema)
+    return spread(split.select(*keys, "trade_date", "split", "label", *features), *keys) \
+        .groupBy(*keys).applyInPandas(run, schema)
 
 
 def _cluster_ids(pdf: pd.DataFrame, features: list[str]) -> np.ndarray:
@@ -113,7 +115,7 @@ def cluster_feature(split: DataFrame, features: list[str], keys: list[str] | Non
         out["cluster"] = pd.array([None if np.isnan(v) else int(v) for v in ids], dtype="Int32")
         return out
 
-    return split.select(*keys, "trade_date", "split", "label", *features) \
+    return spread(split.select(*keys, "trade_date", "split", "label", *features), *keys) \
         .groupBy(*keys).applyInPandas(run, schema)
 
 
@@ -206,7 +208,8 @@ def rfe_select(split: DataFrame, features: list[str], n_keep: int = 15,
         rows = [(*head, f, int(r), bool(r == 1)) for f, r in zip(features, ranks)]
         return pd.DataFrame(rows, columns=keys + ["feature", "rank", "selected"])
 
-    return split.select(*keys, "trade_date", "split", "label", *features).groupBy(*keys).applyInPandas(run, schema)
+    return spread(split.select(*keys, "trade_date", "split", "label", *features), *keys) \
+        .groupBy(*keys).applyInPandas(run, schema)
 
 
 def importance_select(split: DataFrame, features: list[str], ratio: float = 0.8,
@@ -223,7 +226,8 @@ def importance_select(split: DataFrame, features: list[str], ratio: float = 0.8,
         rows = [(*head, f, float(imp[i]), i in keep) for i, f in enumerate(features)]
         return pd.DataFrame(rows, columns=keys + ["feature", "importance", "selected"])
 
-    return split.select(*keys, "trade_date", "split", "label", *features).groupBy(*keys).applyInPandas(run, schema)
+    return spread(split.select(*keys, "trade_date", "split", "label", *features), *keys) \
+        .groupBy(*keys).applyInPandas(run, schema)
 
 
 def select_features(split: DataFrame, features: list[str], keys: list[str] | None = None) -> DataFrame:
@@ -239,7 +243,8 @@ def select_features(split: DataFrame, features: list[str], keys: list[str] | Non
         rows = [(*head, f, removed[f] is None, removed[f]) for f in features]
         return pd.DataFrame(rows, columns=keys + ["feature", "kept", "removed_at"])
 
-    return split.select(*keys, "trade_date", "split", "label", *features).groupBy(*keys).applyInPandas(run, schema)
+    return spread(split.select(*keys, "trade_date", "split", "label", *features), *keys) \
+        .groupBy(*keys).applyInPandas(run, schema)
 
 
 # ------------------------------------------------------------------ design matrix
@@ -270,8 +275,8 @@ def design_matrix(split: DataFrame, features: list[str]) -> DataFrame:
         out["x"] = list(z)
         return out
 
-    return split.select("symbol", "trade_date", "split", "label", *features) \
-        .groupBy("symbol").applyInPandas(run, DESIGN_SCHEMA)
+    rows = split.select("symbol", "trade_date", "split", "label", *features)
+    return spread(rows, "symbol").groupBy("symbol").applyInPandas(run, DESIGN_SCHEMA)
 
 
 def candidate_list(grid: DataFrame) -> list[dict]:
@@ -316,8 +321,8 @@ def grid_search(design: DataFrame, folds: DataFrame, candidates: list[dict]) ->
                          int(pdf["fold"].iloc[0]), score))
         return pd.DataFrame(rows, columns=["symbol", "family", "candidate_id", "fold", "auc"])
 
-    return j.select("symbol", "fold", "family", "trade_date", "role", "label", "x") \
-        .groupBy("symbol", "fold", "family").applyInPandas(run, schema)
+    rows = j.select("symbol", "fold", "family", "trade_date", "role", "label", "x")
+    return spread(rows, "symbol", "fold", "family").groupBy("symbol", "fold", "family").applyInPandas(run, schema)
 
 
 def cv_summary(folds: DataFrame) -> DataFrame:
@@ -359,8 +364,8 @@ def score_models(design: DataFrame, summary: DataFrame, candidates: list[dict])
             return pd.DataFrame(columns=["model", "symbol", "trade_date", "label", "probability", "prediction"])
         return pd.concat(parts, ignore_index=True)
 
-    return j.select("symbol", "trade_date", "split", "label", "x", "best") \
-        .groupBy("symbol").applyInPandas(run, schema)
+    rows = j.select("symbol", "trade_date", "split", "label", "x", "best")
+    return spread(rows, "symbol").groupBy("symbol").applyInPandas(run, schema)
 
 
 def fit_boosted(design: DataFrame, candidates: list[dict]) -> DataFrame:
@@ -384,5 +389,5 @@ def fit_boosted(design: DataFrame, candidates: list[dict]) -> DataFrame:
         return pd.DataFrame(rows, columns=["symbol", "candidate_id", "family", "train_rows",
                                            "n_features", "train_auc"])
 
-    return design.select("symbol", "trade_date", "split", "label", "x").groupBy("symbol") \
-        .applyInPandas(run, schema)
+    rows = design.select("symbol", "trade_date", "split", "label", "x")
+    return spread(rows, "symbol").groupBy("symbol").applyInPandas(run, schema)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions import finite
+from signalframe.session import spread
 
 
 def train_rows(split: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def vif_scores(train: DataFrame, features: list[str], threshold: float = 10.0,
                 for f, x in zip(features, v)]
         return pd.DataFrame(rows, columns=keys + ["feature", "vif", "flagged"])
 
-    return train.select(*keys, *features).groupBy(*keys).applyInPandas(run, schema)
+    return spread(train.select(*keys, *features), *keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def vif_prune(train: DataFrame, features: list[str], threshold: float = 10.0,
@@ -151,4 +152,4 @@ def vif_prune(train: DataFrame, features: list[str], threshold: float = 10.0,
         return pd.DataFrame(rows, columns=keys + ["feature", "kept", "removed_round"]).astype(
             {"removed_round": "Int32"})
 
-    return train.select(*keys, *features).groupBy(*keys).applyInPandas(run, schema)
+    return spread(train.select(*keys, *features), *keys).groupBy(*keys).applyInPandas(run, schema)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions import finite
 from signalframe.operators.quality import unpivot_values
+from signalframe.session import spread
 
 
 def histogram_bins(long: DataFrame, keys: list[str], bins: int = 50,
@@ -214,4 +215,4 @@ def correlations(df: DataFrame, features: list[str], method: str = "pearson",
         return pd.DataFrame(rows, columns=keys + ["feature_a", "feature_b", "n", name])
 
     sel = df.select(*keys, *[F.col(c).cast("double") for c in features])
-    return sel.groupBy(*keys).applyInPandas(run, schema)
+    return spread(sel, *keys).groupBy(*keys).applyInPandas(run, schema)

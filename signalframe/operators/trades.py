@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from signalframe.columns import RUN_KEYS, SERIES_KEYS
 from signalframe.functions import finite
+from signalframe.session import spread
 
 # A strategy table is a parameter list; this bound keeps it small enough to ship with each task.
 MAX_STRATEGIES = 10_000
@@ -124,7 +125,7 @@ def close_fill_trades(test_bars: DataFrame, params: list[dict]) -> DataFrame:
     """Round trips of the all-in close-fill rule: buy at the close on signal 1,
     sell at the close on signal 0; no fees; an open position stays open."""
     cols = ["run_id", "model", "symbol", "trade_date", "close", "signal"]
-    return test_bars.select(*cols).groupBy(*RUN_KEYS).applyInPandas(
+    return spread(test_bars.select(*cols), *RUN_KEYS).groupBy(*RUN_KEYS).applyInPandas(
         _close_fill_trades(params), TRADE_SCHEMA)
 
 
@@ -187,7 +188,7 @@ def _bracket_trades(params: list[dict]):
 def bracket_trades(test_bars: DataFrame, params: list[dict]) -> DataFrame:
     """Round trips of the stop-loss / take-profit rule with next-open fills and fees."""
     cols = ["run_id", "model", "symbol", "trade_date", "open", "close", "signal", "confidence"]
-    return test_bars.select(*cols).groupBy(*RUN_KEYS).applyInPandas(
+    return spread(test_bars.select(*cols), *RUN_KEYS).groupBy(*RUN_KEYS).applyInPandas(
         _bracket_trades(params), TRADE_SCHEMA)
 
 

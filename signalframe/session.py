@@ -54,7 +54,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table below the shared checkpoint folder
+    and continue from that table, cutting the lineage.
+
+    Unlike an unpersisted ``checkpoint()``, the plan runs a single time, and
+    the table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame, *keys: str, per_core: int = 4) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into a fixed number of partitions.
+
+    For CPU-heavy grouped tasks over small inputs (model fits): adaptive
+    execution would merge such tiny shuffle partitions by size into a few
+    tasks; an explicit partition count keeps one group per core busy, and the
+    grouped operator that follows reuses this partitioning.
+    """
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism * per_core)
+    return df.repartition(n, *keys)
