@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalframe.columns import COMPUTED_COLUMNS, KEY
+from signalframe.columns import COMPUTED_COLUMNS
 from signalframe.operators import indicators as I
 from signalframe.plans.ingest import canonical_bars
 from signalframe.plans.sql_parts import BARS_CTE
