@@ -54,8 +54,20 @@ SCAN_BARS_SQL = f"WITH {BARS_CTE} SELECT symbol, trade_date, {_VALUES} FROM bars
 def scan_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = None,
               start: str | None = None, end: str | None = None,
               fields: list[str] | None = None) -> DataFrame:
-    """Chosen fields for chosen symbols and dates; defaults read everything."""
-    return B.scan_bars(canonical_bars(spark, data_dir), symbols, start, end, fields)
+    """Chosen fields for chosen symbols and dates; defaults read everything.
+
+    Symbol and date bounds are also applied to the raw lines so they reach
+    the Parquet reader: a valid trade_date is exactly eight digits, whose text
+    order is date order, so the text range keeps every valid line in range.
+    """
+    raw = feed(spark, data_dir)
+    if symbols is not None:
+        raw = raw.where(F.col("symbol").isin(list(symbols)))
+    if start is not None:
+        raw = raw.where(F.col("trade_date") >= start.replace("-", ""))
+    if end is not None:
+        raw = raw.where(F.col("trade_date") <= end.replace("-", "") + "~")
+    return B.scan_bars(B.ingest_bar_feed(raw), symbols, start, end, fields)
 
 
 REFRESH_BAR_CACHE_SQL = f"WITH {EARLIEST_BARS_CTE} SELECT * FROM bars"

@@ -96,3 +96,12 @@ def test_ingest_writes_partitioned_table_idempotently(spark, sf001, tmp_path):
     written = spark.read.parquet(bars_path)
     assert written.count() == P.canonical_bars(spark, sf001).count()
     assert spark.read.parquet(q_path).count() == B.invalid_date_lines(P.feed(spark, sf001)).count()
+
+
+def test_scan_with_pushed_down_bounds_equals_filtered_ingest(spark, odd):
+    bars = P.canonical_bars(spark, odd)
+    syms = [r.symbol for r in bars.select("symbol").distinct().limit(3).collect()]
+    got = P.scan_bars(spark, odd, syms, "2019-01-01", "2024-06-30", ["close", "vol"])
+    want = bars.where(F.col("symbol").isin(syms) & F.col("trade_date").between("2019-01-01", "2024-06-30")) \
+        .select("symbol", "trade_date", "close", "vol")
+    assert sorted(got.collect()) == sorted(want.collect())
