@@ -61,7 +61,10 @@ def _strategy_array(params: list[dict], fields: list[str]) -> Column:
     """The strategies as an array literal, to pair every bar with every setting."""
     if not params:
         return F.array().cast("array<struct<strategy_id:bigint>>")
-    return F.array(*[F.struct(*[F.lit(p[f]).alias(f) for f in fields]) for p in params])
+    def lit(p, f):
+        v = F.lit(p[f])
+        return (v.cast("bigint") if f == "strategy_id" else v).alias(f)
+    return F.array(*[F.struct(*[lit(p, f) for f in fields]) for p in params])
 
 
 def with_strategies(bars: DataFrame, params: list[dict], fields: list[str]) -> DataFrame:
