@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalframe.columns import SERIES_KEYS
+from signalframe.operators import features as FE
+from signalframe.operators import indicators as IND
 from signalframe.operators import risk as R
 from signalframe.operators import trades as T
 from signalframe.plans.ingest import canonical_bars
@@ -256,3 +259,32 @@ def backtest_bracket(spark: SparkSession, data_dir: str, trades_path: str | None
         "trades", "won", "lost", "win_rate")
 
 
+
+
+def trend_vs_hold(spark: SparkSession, data_dir: str, capital: float = 100_000.0,
+                  test_size: float = 0.2) -> DataFrame:
+    """Did a moving-average crossover beat buy-and-hold over each symbol's last part?
+
+    Signal 1 while the recomputed 5-row mean of close is above the 20-row
+    mean; the close-fill rule trades it over the test part of each symbol's
+    history (the last ``test_size`` of rows with both means), against
+    whole shares bought at the first test close and held.
+    """
+    bars = IND.add_indicators(canonical_bars(spark, data_dir), ["sma"]).where(
+        F.col("ma_bfq_5").isNotNull() & F.col("ma_bfq_20").isNotNull())
+    split = FE.chronological_split(bars, test_size)
+    tb = split.where(F.col("split") == "test").select(
+        F.lit(0).cast("bigint").alias("run_id"), F.lit("sma_5_20").alias("model"), "symbol", "trade_date",
+        "open", "close", (F.col("ma_bfq_5") > F.col("ma_bfq_20")).cast("int").alias("signal"),
+        F.lit(1.0).alias("confidence"))
+    trend = [{"strategy_id": 1, "capital": float(capital)}]
+    hold = [{"strategy_id": 2, "capital": float(capital)}]
+    eq = T.equity_from_trades(tb, T.close_fill_trades(tb, trend), trend).select(
+        *SERIES_KEYS, "trade_date", "equity").unionByName(
+        T.buy_hold_equity(tb, hold).select(*SERIES_KEYS, "trade_date", "equity"))
+    m = R.equity_metrics(eq.withColumn("capital", F.lit(float(capital))))
+    t = m.where("strategy_id = 1").select("symbol", *[F.col(c).alias(f"trend_{c}") for c in (
+        "total_return", "sharpe", "max_drawdown", "final_value")])
+    h = m.where("strategy_id = 2").select("symbol", *[F.col(c).alias(f"hold_{c}") for c in (
+        "total_return", "sharpe", "max_drawdown", "final_value")])
+    return t.join(h, "symbol").withColumn("trend_wins", F.col("trend_total_return") > F.col("hold_total_return"))

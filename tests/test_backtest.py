@@ -142,3 +142,11 @@ def test_returns_drawdown_ignores_first_day_loss(spark):
     m = R.equity_metrics(flat).first()
     assert (m.volatility, m.sharpe) == (0.0, 0.0)
     assert math.isclose(R.returns_metrics(flat).first().sharpe, 0.0)
+
+
+def test_trend_vs_hold_compares_both_strategies(spark, sf001):
+    rows = P.trend_vs_hold(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r.trend_wins == (r.trend_total_return > r.hold_total_return)
+        assert r.hold_max_drawdown <= 0 and r.trend_max_drawdown <= 0
