@@ -70,3 +70,26 @@ def test_future_bars_do_not_change_past_values(spark):
         for c in I.COMPUTED_COLUMNS:
             x, y = getattr(r, c), getattr(f, c)
             assert (x is None and y is None) or x == pytest.approx(y, rel=1e-12, abs=1e-12), c
+
+
+def test_indicator_drift_against_pandas(spark, odd):
+    from signalframe.plans import indicators as PI
+    from signalframe.plans.ingest import canonical_bars
+    bars = canonical_bars(spark, odd)
+    comp = I.compute_indicators(bars).toPandas()
+    raw = bars.toPandas()
+    j = raw.merge(comp, on=["symbol", "trade_date"], suffixes=("_v", "_c"))
+    got = {(r.symbol, r.column): r for r in PI.indicator_drift(spark, odd).collect()}
+    for sym, g in j.groupby("symbol"):
+        for c in I.COMPUTED_COLUMNS:
+            v, w = g[f"{c}_v"].to_numpy(dtype=float), g[f"{c}_c"].to_numpy(dtype=float)
+            ok = np.isfinite(v) & np.isfinite(w)
+            r = got[(sym, c)]
+            assert r.n == ok.sum()
+            if ok.sum():
+                d = np.abs(v[ok] - w[ok])
+                assert r.mean_abs_diff == pytest.approx(d.mean(), rel=1e-9, abs=1e-12)
+                assert r.max_abs_diff == pytest.approx(d.max(), rel=1e-9, abs=1e-12)
+                assert r.share_close == pytest.approx((d <= 1e-6 * np.maximum(1, np.abs(w[ok]))).mean())
+            else:
+                assert r.mean_abs_diff is None and r.share_close is None
