@@ -91,9 +91,10 @@ def clean_bars(bars: DataFrame, on_invalid: str = "raise",
     if on_invalid == "raise":
         bad = bars.where(~bar_is_valid())
         if not bad.isEmpty():
-            counts = removed_bar_counts(bars).where(F.col("invalid") > 0).collect()
+            # the message names a bounded sample of the offending symbols
+            counts = removed_bar_counts(bars).where(F.col("invalid") > 0).orderBy("symbol").limit(20).collect()
             raise InvalidBarsError(
-                "implausible bars: " + ", ".join(f"{r.symbol}={r.invalid}" for r in counts))
+                "implausible bars (first symbols): " + ", ".join(f"{r.symbol}={r.invalid}" for r in counts))
     return bars.where(bar_is_valid() & bar_is_complete()).select(*KEY, *VALUE_COLUMNS)
 
 
