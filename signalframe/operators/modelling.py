@@ -250,7 +250,7 @@ def select_features(split: DataFrame, features: list[str], keys: list[str] | Non
 # ------------------------------------------------------------------ design matrix
 
 DESIGN_SCHEMA = ("symbol string, trade_date date, split string, label int, "
-                 "names array<string>, x array<double>")
+                 "names array<string>, x array<double>, mean array<double>, scale array<double>")
 
 
 def design_matrix(split: DataFrame, features: list[str]) -> DataFrame:
@@ -273,6 +273,8 @@ def design_matrix(split: DataFrame, features: list[str]) -> DataFrame:
         out = pdf[["symbol", "trade_date", "split", "label"]].copy()
         out["names"] = [names] * len(out)
         out["x"] = list(z)
+        out["mean"] = [list(map(float, mean))] * len(out)
+        out["scale"] = [list(map(float, scale))] * len(out)
         return out
 
     rows = split.select("symbol", "trade_date", "split", "label", *features)

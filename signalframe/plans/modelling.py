@@ -101,7 +101,8 @@ def write_modelling_outputs(spark: SparkSession, data_dir: str, path: str) -> No
     d, cands, folds = _grid(spark, data_dir)
     summary = MO.cv_summary(folds)
     MO.score_models(d, summary, cands).write.mode("overwrite").partitionBy("symbol").parquet(f"{path}/predictions")
-    d.select("symbol", "names").distinct().write.mode("overwrite").parquet(f"{path}/selected_features")
+    d.select("symbol", "names", "mean", "scale").dropDuplicates(["symbol"]) \
+        .write.mode("overwrite").parquet(f"{path}/scalers_and_selections")
     summary.write.mode("overwrite").parquet(f"{path}/model_settings")
     folds.where(F.col("auc").isNull()).write.mode("overwrite").parquet(f"{path}/failed_fits")
 

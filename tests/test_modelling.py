@@ -88,3 +88,16 @@ def test_tuning_scores_and_no_fold_sees_the_future(spark):
     assert len(preds) == df.where("split = 'test'").count()
     assert all(0 <= r.probability <= 1 and r.prediction == int(r.probability > 0.5) for r in preds)
     d.unpersist()
+
+
+def test_modelling_outputs_are_stored(spark, sf001, tmp_path):
+    from signalframe.plans import modelling as PM
+    PM.write_modelling_outputs(spark, sf001, str(tmp_path))
+    preds = spark.read.parquet(str(tmp_path / "predictions"))
+    fitted = spark.read.parquet(str(tmp_path / "scalers_and_selections")).collect()
+    assert preds.count() > 0 and fitted
+    for r in fitted:
+        assert r.names[-1] == "cluster" and len(r.names) == len(r.mean) == len(r.scale)
+        assert all(s > 0 for s in r.scale)
+    dup = preds.groupBy("model", "symbol", "trade_date").count().where("count > 1").count()
+    assert dup == 0
