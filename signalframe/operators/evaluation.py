@@ -2,8 +2,9 @@
 
 Every metric is an aggregate over the scored rows of a group.  The ROC
 curve and the exact AUC first collapse each group to one row per distinct
-probability (with positive and negative counts), so the ordered window
-that follows sees at most one row per distinct score; the approximate AUC
+probability (with positive and negative counts); running totals in score
+order are then taken per score-range bucket and offset by the buckets
+above, so no ordered window spans a whole group.  The approximate AUC
 collapses further to a fixed number of probability buckets.
 """
 
@@ -58,13 +59,64 @@ def _score_counts(scored: DataFrame, keys: list[str], score: Column) -> DataFram
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
 
 
+# Score-range buckets per group: running totals are taken inside each bucket
+# and offset by the totals of the buckets above it.
+SCORE_BUCKETS = 256
+
+
+def _score_bucket(s: Column, buckets: int) -> Column:
+    """Bucket of a score, non-decreasing in Spark's ordering (NaN last, outside [0, 1] clamped)."""
+    return (F.when(F.isnan(s) | (s >= 1), F.lit(buckets - 1)).when(s <= 0, F.lit(0))
+            .otherwise(F.floor(s * buckets)).cast("int"))
+
+
+def _descending_totals(counts: DataFrame, keys: list[str], buckets: int = SCORE_BUCKETS) -> DataFrame:
+    """Per-score counts (keys, s, pos, neg) with totals in descending score order.
+
+    Adds tps / fps (positives / negatives at or above s), P and N (group
+    totals), the next lower score's pos / neg (null on the last row) and
+    ``first`` (true on the highest score).  No window spans a whole group:
+    scores are cut into ``buckets`` ranges, a window over (group, bucket)
+    gives the running sums inside a range, and a summary of at most
+    ``buckets`` rows per group gives each range's offset and its successor's
+    first row.  A group holding most of the scores is spread over many tasks.
+    """
+    c = counts.withColumn("_b", _score_bucket(F.col("s"), buckets))
+    summary = c.groupBy(*keys, "_b").agg(
+        F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"),
+        F.max_by(F.struct("pos", "neg"), "s").alias("_top"))
+    wk = Window.partitionBy(*keys).orderBy(F.desc("_b"))
+    above = wk.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    summary = summary.select(
+        *keys, "_b",
+        F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_p_above"),
+        F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_n_above"),
+        F.lead("_top").over(wk).alias("_next_top"),
+        F.lag("_b").over(wk).isNull().alias("_top_bucket"),
+        F.sum("_bp").over(whole).alias("P"), F.sum("_bn").over(whole).alias("N"))
+    wb = Window.partitionBy(*keys, "_b").orderBy(F.desc("s"))
+    upto = wb.rowsBetween(Window.unboundedPreceding, 0)
+    nxt = F.coalesce(F.lead(F.struct("pos", "neg")).over(wb), F.col("_next_top"))
+    j = c.join(summary, on=[*keys, "_b"], how="inner")
+    return j.select(
+        *keys, "s", "pos", "neg", "_b", "P", "N",
+        (F.col("_p_above") + F.sum("pos").over(upto)).alias("tps"),
+        (F.col("_n_above") + F.sum("neg").over(upto)).alias("fps"),
+        nxt.getField("pos").alias("pos_next"), nxt.getField("neg").alias("neg_next"),
+        (F.col("_top_bucket") & (F.row_number().over(wb) == 1)).alias("first"))
+
+
 def _auc_from_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """AUC from per-score positive/negative counts; ties count one half."""
-    w = Window.partitionBy(*keys).orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    below = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    agg = below.groupBy(*keys).agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("num"),
-        F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    """AUC from per-score positive/negative counts; ties count one half.
+
+    Each negative at score s is outranked by the positives strictly above s
+    (tps - pos) and ties with the pos positives at s.
+    """
+    t = _descending_totals(counts, keys)
+    agg = t.groupBy(*keys).agg(
+        F.sum(F.col("neg") * (F.col("tps") - 0.5 * F.col("pos"))).alias("num"),
+        F.first("P").alias("P"), F.first("N").alias("N"))
     return agg.select(*keys, F.when((F.col("P") > 0) & (F.col("N") > 0),
                                     F.col("num") / (F.col("P") * F.col("N"))).alias("auc"))
 
@@ -99,31 +151,26 @@ def roc_curve(scored: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
     Thresholds are the distinct probabilities, descending.  Interior points
     whose false- and true-positive counts are both the averages of their
-    neighbours' lie on a straight segment and are dropped.
+    neighbours' lie on a straight segment and are dropped: the step into the
+    point equals the step out of it.  Points are numbered like the running
+    totals, per score bucket plus the kept points of the buckets above.
     """
     keys = keys or RUN_KEYS
-    counts = _score_counts(scored, keys, F.col("probability"))
-    w = Window.partitionBy(*keys).orderBy(F.desc("s"))
-    cum = counts.withColumns({
-        "tps": F.sum("pos").over(w.rowsBetween(Window.unboundedPreceding, 0)),
-        "fps": F.sum("neg").over(w.rowsBetween(Window.unboundedPreceding, 0)),
-        "P": F.sum("pos").over(Window.partitionBy(*keys)),
-        "N": F.sum("neg").over(Window.partitionBy(*keys)),
-    })
-    nb = cum.withColumns({
-        "tp_prev": F.lag("tps").over(w), "tp_next": F.lead("tps").over(w),
-        "fp_prev": F.lag("fps").over(w), "fp_next": F.lead("fps").over(w),
-    })
-    straight = (2 * F.col("fps") == F.col("fp_prev") + F.col("fp_next")) & \
-               (2 * F.col("tps") == F.col("tp_prev") + F.col("tp_next"))
-    kept = nb.where((F.col("P") > 0) & (F.col("N") > 0) & ~F.coalesce(straight, F.lit(False)))
-    pts = kept.select(*keys, F.col("s").alias("threshold"),
-                      (F.col("fps") / F.col("N")).alias("fpr"), (F.col("tps") / F.col("P")).alias("tpr"))
-    origin = kept.select(*keys).distinct().select(
-        *keys, F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    allp = pts.unionByName(origin)
-    num = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("threshold"))) - 1
-    return allp.select(*keys, num.cast("int").alias("point"), "threshold", "fpr", "tpr")
+    t = _descending_totals(_score_counts(scored, keys, F.col("probability")), keys)
+    straight = (~F.col("first")) & (F.col("pos") == F.col("pos_next")) & (F.col("neg") == F.col("neg_next"))
+    kept = t.where((F.col("P") > 0) & (F.col("N") > 0) & ~F.coalesce(straight, F.lit(False)))
+    per_bucket = kept.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_k"))
+    before = per_bucket.select(*keys, "_b", F.coalesce(F.sum("_k").over(
+        Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_k_above"))
+    num = F.col("_k_above") + F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(F.desc("s")))
+    pts = kept.join(before, on=[*keys, "_b"], how="inner").select(
+        *keys, num.cast("int").alias("point"), F.col("s").alias("threshold"),
+        (F.col("fps") / F.col("N")).alias("fpr"), (F.col("tps") / F.col("P")).alias("tpr"))
+    origin = per_bucket.select(*keys).distinct().select(
+        *keys, F.lit(0).alias("point"), F.lit(float("inf")).alias("threshold"),
+        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    return origin.unionByName(pts)
 
 
 def _confusion_counts(scored: DataFrame, keys: list[str]) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from signalframe.columns import SERIES_KEYS
 from signalframe.functions import corrected_kurtosis, corrected_skewness
+from signalframe.operators.trades import MAX_STRATEGIES
+from signalframe.session import bounded_broadcast
 
 
 def _w(keys):
@@ -27,7 +29,8 @@ def _w(keys):
 
 def with_capital(equity: DataFrame, strategies: DataFrame) -> DataFrame:
     """Attach each strategy's starting capital (the strategy table is small and fixed)."""
-    return equity.join(F.broadcast(strategies.select("strategy_id", "capital")), "strategy_id")
+    small = bounded_broadcast(strategies.select("strategy_id", "capital"), MAX_STRATEGIES, "strategy table")
+    return equity.join(small, "strategy_id")
 
 
 def daily_returns(equity: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -178,7 +181,8 @@ def returns_metrics(equity: DataFrame, keys: list[str] | None = None) -> DataFra
 
 def compare_strategies(metrics: DataFrame, strategies: DataFrame) -> DataFrame:
     """One row per strategy and series, best total return first (ties: smaller id)."""
-    j = metrics.join(F.broadcast(strategies.select("strategy_id", "name")), "strategy_id")
+    names = bounded_broadcast(strategies.select("strategy_id", "name"), MAX_STRATEGIES, "strategy table")
+    j = metrics.join(names, "strategy_id")
     w = Window.partitionBy("run_id", "model", "symbol").orderBy(F.desc("total_return"), "strategy_id")
     return j.select("run_id", "model", "symbol", F.row_number().over(w).cast("int").alias("position"),
                     "strategy_id", "name", "total_return", "sharpe", "max_drawdown", "final_value")

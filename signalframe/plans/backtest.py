@@ -12,6 +12,7 @@ from signalframe.operators import risk as R
 from signalframe.operators import trades as T
 from signalframe.plans.ingest import canonical_bars
 from signalframe.plans.sql_parts import BARS_CTE
+from signalframe.session import materialize
 from signalframe.sources.tables import read_table
 
 
@@ -19,6 +20,15 @@ def test_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.attach_signals(read_table(spark, data_dir, "model_scores"), canonical_bars(spark, data_dir))
 
 
+def staged_test_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test bars written once below the checkpoint folder.
+
+    Jobs that read the test bars in several branches (trades, equity, fills)
+    would otherwise deduplicate the whole delivery table once per branch.
+    """
+    return materialize(test_bars(spark, data_dir), "test-bars")
+
+
 def strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "strategy_params")
 
@@ -46,22 +56,17 @@ def attach_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ close-fill
 
-def _close_fill(spark, data_dir):
-    bars = test_bars(spark, data_dir)
-    params = _params(spark, data_dir, "close_fill")
-    return bars, params, T.close_fill_trades(bars, params)
-
-
 def signal_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trips of the all-in close-fill strategy."""
-    _, _, trades = _close_fill(spark, data_dir)
+    trades = T.close_fill_trades(test_bars(spark, data_dir), _params(spark, data_dir, "close_fill"))
     return T.trade_table(trades, with_fees=False)
 
 
 def signal_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cash, shares and equity of the close-fill strategy."""
-    bars, params, trades = _close_fill(spark, data_dir)
-    return T.equity_from_trades(bars, trades, params)
+    bars = staged_test_bars(spark, data_dir)
+    params = _params(spark, data_dir, "close_fill")
+    return T.equity_from_trades(bars, materialize(T.close_fill_trades(bars, params), "trades"), params)
 
 
 BUY_HOLD_EQUITY_SQL = f"""WITH {TEST_BARS_CTE},
@@ -92,22 +97,17 @@ def entry_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.entry_signals(test_bars(spark, data_dir), _params(spark, data_dir, "bracket"))
 
 
-def _bracket(spark, data_dir):
-    bars = test_bars(spark, data_dir)
-    params = _params(spark, data_dir, "bracket")
-    return bars, params, T.bracket_trades(bars, params)
-
-
 def bracket_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trips of the stop-loss / take-profit strategy with fees."""
-    _, _, trades = _bracket(spark, data_dir)
+    trades = T.bracket_trades(test_bars(spark, data_dir), _params(spark, data_dir, "bracket"))
     return T.trade_table(trades, with_fees=True)
 
 
 def bracket_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily value of the bracket strategy net of fees."""
-    bars, params, trades = _bracket(spark, data_dir)
-    return T.equity_from_trades(bars, trades, params)
+    bars = staged_test_bars(spark, data_dir)
+    params = _params(spark, data_dir, "bracket")
+    return T.equity_from_trades(bars, materialize(T.bracket_trades(bars, params), "trades"), params)
 
 
 BUY_HOLD_NET_EQUITY_SQL = f"""WITH {TEST_BARS_CTE},
@@ -134,27 +134,43 @@ def buy_hold_net_equity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ equity of every strategy
 
-def all_equity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily equity of every strategy of the table against every series, with capital."""
-    bars = test_bars(spark, data_dir)
+def _every_strategy(spark: SparkSession, data_dir: str, with_trades: bool):
+    """Daily equity (with capital) of every strategy of the table against every
+    series and, with ``with_trades``, the close-fill and bracket trade table.
+
+    The test bars are staged once; so are the trade folds when both the
+    equity and the trade table read them.
+    """
+    bars = staged_test_bars(spark, data_dir)
     st = strategies(spark, data_dir)
-    parts = []
     cf = T.strategy_list(st, "close_fill")
-    parts.append(T.equity_from_trades(bars, T.close_fill_trades(bars, cf), cf))
     br = T.strategy_list(st, "bracket")
-    parts.append(T.equity_from_trades(bars, T.bracket_trades(bars, br), br))
-    parts.append(T.buy_hold_equity(bars, T.strategy_list(st, "buy_hold")))
-    parts.append(T.buy_hold_net_equity(bars, T.strategy_list(st, "buy_hold_net")))
+    cf_trades = T.close_fill_trades(bars, cf)
+    br_trades = T.bracket_trades(bars, br)
+    if with_trades:
+        cf_trades = materialize(cf_trades, "close-fill-trades")
+        br_trades = materialize(br_trades, "bracket-trades")
     cols = SERIES_KEYS + ["trade_date", "equity"]
-    eq = parts[0].select(*cols)
-    for p in parts[1:]:
+    eq = T.equity_from_trades(bars, cf_trades, cf).select(*cols)
+    for p in (T.equity_from_trades(bars, br_trades, br),
+              T.buy_hold_equity(bars, T.strategy_list(st, "buy_hold")),
+              T.buy_hold_net_equity(bars, T.strategy_list(st, "buy_hold_net"))):
         eq = eq.unionByName(p.select(*cols))
-    return R.with_capital(eq, st)
+    eq = R.with_capital(eq, st)
+    if not with_trades:
+        return eq, None
+    trades = T.trade_table(cf_trades, with_fees=True).unionByName(T.trade_table(br_trades, with_fees=True))
+    return eq, trades
+
+
+def all_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily equity of every strategy of the table against every series, with capital."""
+    return _every_strategy(spark, data_dir, with_trades=False)[0]
 
 
 def all_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades of every close-fill and bracket strategy, with net profit."""
-    bars = test_bars(spark, data_dir)
+    bars = staged_test_bars(spark, data_dir)
     st = strategies(spark, data_dir)
     cf = T.trade_table(T.close_fill_trades(bars, T.strategy_list(st, "close_fill")), with_fees=True)
     br = T.trade_table(T.bracket_trades(bars, T.strategy_list(st, "bracket")), with_fees=True)
@@ -178,12 +194,12 @@ def yearly_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades opened, won and lost and win rate of every strategy series."""
-    return R.trade_stats(all_equity(spark, data_dir), all_trades(spark, data_dir))
+    return R.trade_stats(*_every_strategy(spark, data_dir, with_trades=True))
 
 
 def net_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fee-aware summary of every strategy series."""
-    return R.net_metrics(all_equity(spark, data_dir), all_trades(spark, data_dir))
+    return R.net_metrics(*_every_strategy(spark, data_dir, with_trades=True))
 
 
 def log_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,10 +241,12 @@ def backtest_close_fill(spark: SparkSession, data_dir: str, trades_path: str | N
     With paths given, trades and equity are written partitioned by symbol
     and the metrics are computed from the written equity table.
     """
-    bars = test_bars(spark, data_dir)
+    bars = staged_test_bars(spark, data_dir)
     st = strategies(spark, data_dir)
     cf = T.strategy_list(st, "close_fill")
     trades = T.close_fill_trades(bars, cf)
+    if trades_path and equity_path:
+        trades = materialize(trades, "close-fill-trades")
     eq = T.equity_from_trades(bars, trades, cf).select(*SERIES_KEYS, "trade_date", "equity").unionByName(
         T.buy_hold_equity(bars, T.strategy_list(st, "buy_hold")).select(*SERIES_KEYS, "trade_date", "equity"))
     if trades_path and equity_path:
@@ -241,10 +259,10 @@ def backtest_close_fill(spark: SparkSession, data_dir: str, trades_path: str | N
 def backtest_bracket(spark: SparkSession, data_dir: str, trades_path: str | None = None,
                      equity_path: str | None = None) -> DataFrame:
     """Bracket and fee-paying buy-and-hold backtests: trades, equity and net metrics."""
-    bars = test_bars(spark, data_dir)
+    bars = staged_test_bars(spark, data_dir)
     st = strategies(spark, data_dir)
     br = T.strategy_list(st, "bracket")
-    trades = T.bracket_trades(bars, br)
+    trades = materialize(T.bracket_trades(bars, br), "bracket-trades")
     eq = T.equity_from_trades(bars, trades, br).select(*SERIES_KEYS, "trade_date", "equity").unionByName(
         T.buy_hold_net_equity(bars, T.strategy_list(st, "buy_hold_net"))
         .select(*SERIES_KEYS, "trade_date", "equity"))
@@ -259,8 +277,6 @@ def backtest_bracket(spark: SparkSession, data_dir: str, trades_path: str | None
         "trades", "won", "lost", "win_rate")
 
 
-
-
 def trend_vs_hold(spark: SparkSession, data_dir: str, capital: float = 100_000.0,
                   test_size: float = 0.2) -> DataFrame:
     """Did a moving-average crossover beat buy-and-hold over each symbol's last part?

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC wall-clock timestamps and adaptive execution.
 DEFAULT_CONF = {
@@ -77,3 +78,15 @@ def spread(df: DataFrame, *keys: str, per_core: int = 4) -> DataFrame:
     """
     n = max(1, df.sparkSession.sparkContext.defaultParallelism * per_core)
     return df.repartition(n, *keys)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, what: str = "table") -> DataFrame:
+    """``df`` marked for broadcast after checking it has at most ``max_rows`` rows.
+
+    At most ``max_rows + 1`` rows are fetched to check the bound; a larger
+    table raises instead of being shipped to every executor.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; too large to broadcast")
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

@@ -66,3 +66,50 @@ def test_published_counts_reproduce_metrics(spark):
     s = _scored(spark, labels, [0.5] * len(labels), preds)
     r = EV.evaluate_runs(s).first()
     assert (r.precision, r.recall, r.f1) == pytest.approx((0.4737, 0.0734, 0.1271), abs=5e-5)
+
+
+def _brute_auc(labels, scores):
+    pos = [s for y, s in zip(labels, scores) if y == 1]
+    neg = [s for y, s in zip(labels, scores) if y == 0]
+    num = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    return num / (len(pos) * len(neg))
+
+
+def _brute_roc(labels, scores):
+    pts = [(float("inf"), 0, 0)]
+    tp = fp = 0
+    for s in sorted(set(scores), reverse=True):
+        tp += sum(1 for y, x in zip(labels, scores) if x == s and y == 1)
+        fp += sum(1 for y, x in zip(labels, scores) if x == s and y == 0)
+        pts.append((s, tp, fp))
+    keep = [pts[0]] + [pts[i] for i in range(1, len(pts) - 1)
+                       if not (i > 1 and 2 * pts[i][1] == pts[i - 1][1] + pts[i + 1][1]
+                               and 2 * pts[i][2] == pts[i - 1][2] + pts[i + 1][2])] + [pts[-1]]
+    P, N = sum(labels), len(labels) - sum(labels)
+    return [(i, s, f / N, t / P) for i, (s, t, f) in enumerate(keep)]
+
+
+def test_bucketed_totals_match_brute_force(spark):
+    import random
+    rnd = random.Random(11)
+    labels = [rnd.randint(0, 1) for _ in range(1500)]
+    # spread over every score bucket, with repeated scores and both ends of [0, 1]
+    scores = [round(rnd.random(), 3) for _ in labels]
+    scores[:6] = [0.0, 1.0, 0.0, 1.0, 0.5, 0.5]
+    s = _scored(spark, labels, scores)
+    assert EV.roc_auc(s).first().auc == pytest.approx(_brute_auc(labels, scores), rel=1e-12)
+    got = [(r.point, r.threshold, r.fpr, r.tpr) for r in EV.roc_curve(s).orderBy("point").collect()]
+    want = _brute_roc(labels, scores)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[0] == w[0] and g[1] == w[1]
+        assert g[2:] == pytest.approx(w[2:], rel=1e-12)
+
+
+def test_straight_runs_collapse_across_buckets(spark):
+    # one positive and one negative at every score: all interior points are collinear
+    scores = [i / 40 for i in range(1, 40)]
+    s = _scored(spark, [1] * 39 + [0] * 39, scores + scores)
+    got = [(r.threshold, r.fpr, r.tpr) for r in EV.roc_curve(s).orderBy("point").collect()]
+    assert got == [(float("inf"), 0.0, 0.0), (scores[-1], 1 / 39, 1 / 39), (scores[0], 1.0, 1.0)]
+    assert EV.roc_auc(s).first().auc == pytest.approx(0.5)
