@@ -59,18 +59,27 @@ def _score_counts(scored: DataFrame, keys: list[str], score: Column) -> DataFram
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
 
 
-# Score-range buckets per group: running totals are taken inside each bucket
-# and offset by the totals of the buckets above it.
+# Score-range buckets per pooled group: running totals are taken inside each
+# bucket and offset by the totals of the buckets above it.
 SCORE_BUCKETS = 256
 
 
+def _bucket_count(keys: list[str], buckets: int | None) -> int:
+    """Buckets for a grouping: one per instrument series, whose scores are
+    bounded by the trading calendar; ``SCORE_BUCKETS`` for pooled groups
+    (no symbol key), which grow with the data."""
+    if buckets is not None:
+        return max(1, int(buckets))
+    return 1 if "symbol" in keys else SCORE_BUCKETS
+
+
 def _score_bucket(s: Column, buckets: int) -> Column:
     """Bucket of a score, non-decreasing in Spark's ordering (NaN last, outside [0, 1] clamped)."""
     return (F.when(F.isnan(s) | (s >= 1), F.lit(buckets - 1)).when(s <= 0, F.lit(0))
             .otherwise(F.floor(s * buckets)).cast("int"))
 
 
-def _descending_totals(counts: DataFrame, keys: list[str], buckets: int = SCORE_BUCKETS) -> DataFrame:
+def _descending_totals(counts: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     """Per-score counts (keys, s, pos, neg) with totals in descending score order.
 
     Adds tps / fps (positives / negatives at or above s), P and N (group
@@ -80,7 +89,18 @@ def _descending_totals(counts: DataFrame, keys: list[str], buckets: int = SCORE_
     gives the running sums inside a range, and a summary of at most
     ``buckets`` rows per group gives each range's offset and its successor's
     first row.  A group holding most of the scores is spread over many tasks.
+    With one bucket the totals are plain windows over the group.
     """
+    if buckets <= 1:
+        wg = Window.partitionBy(*keys).orderBy(F.desc("s"))
+        upto = wg.rowsBetween(Window.unboundedPreceding, 0)
+        whole = Window.partitionBy(*keys)
+        return counts.select(
+            *keys, "s", "pos", "neg", F.lit(0).alias("_b"),
+            F.sum("pos").over(whole).alias("P"), F.sum("neg").over(whole).alias("N"),
+            F.sum("pos").over(upto).alias("tps"), F.sum("neg").over(upto).alias("fps"),
+            F.lead("pos").over(wg).alias("pos_next"), F.lead("neg").over(wg).alias("neg_next"),
+            (F.row_number().over(wg) == 1).alias("first"))
     c = counts.withColumn("_b", _score_bucket(F.col("s"), buckets))
     summary = c.groupBy(*keys, "_b").agg(
         F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"),
@@ -107,13 +127,13 @@ def _descending_totals(counts: DataFrame, keys: list[str], buckets: int = SCORE_
         (F.col("_top_bucket") & (F.row_number().over(wb) == 1)).alias("first"))
 
 
-def _auc_from_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+def _auc_from_counts(counts: DataFrame, keys: list[str], buckets: int | None = None) -> DataFrame:
     """AUC from per-score positive/negative counts; ties count one half.
 
     Each negative at score s is outranked by the positives strictly above s
     (tps - pos) and ties with the pos positives at s.
     """
-    t = _descending_totals(counts, keys)
+    t = _descending_totals(counts, keys, _bucket_count(keys, buckets))
     agg = t.groupBy(*keys).agg(
         F.sum(F.col("neg") * (F.col("tps") - 0.5 * F.col("pos"))).alias("num"),
         F.first("P").alias("P"), F.first("N").alias("N"))
@@ -125,10 +145,14 @@ def _groups(scored: DataFrame, keys: list[str]) -> DataFrame:
     return scored.select(*keys).distinct()
 
 
-def roc_auc(scored: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Exact area under the ROC curve per group (null without both classes)."""
+def roc_auc(scored: DataFrame, keys: list[str] | None = None, buckets: int | None = None) -> DataFrame:
+    """Exact area under the ROC curve per group (null without both classes).
+
+    ``buckets`` sets how many score ranges split each group's running totals
+    (default: one per instrument series, more for pooled groups).
+    """
     keys = keys or RUN_KEYS
-    auc = _auc_from_counts(_score_counts(scored, keys, F.col("probability")), keys)
+    auc = _auc_from_counts(_score_counts(scored, keys, F.col("probability")), keys, buckets)
     return _groups(scored, keys).join(auc, on=keys, how="left")
 
 
@@ -146,7 +170,7 @@ def approx_roc_auc(scored: DataFrame, keys: list[str] | None = None, buckets: in
     return _groups(scored, keys).join(auc, on=keys, how="left")
 
 
-def roc_curve(scored: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def roc_curve(scored: DataFrame, keys: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """ROC points per group: threshold, fpr, tpr, from (0, 0) at +infinity.
 
     Thresholds are the distinct probabilities, descending.  Interior points
@@ -156,18 +180,24 @@ def roc_curve(scored: DataFrame, keys: list[str] | None = None) -> DataFrame:
     totals, per score bucket plus the kept points of the buckets above.
     """
     keys = keys or RUN_KEYS
-    t = _descending_totals(_score_counts(scored, keys, F.col("probability")), keys)
+    nb = _bucket_count(keys, buckets)
+    t = _descending_totals(_score_counts(scored, keys, F.col("probability")), keys, nb)
     straight = (~F.col("first")) & (F.col("pos") == F.col("pos_next")) & (F.col("neg") == F.col("neg_next"))
     kept = t.where((F.col("P") > 0) & (F.col("N") > 0) & ~F.coalesce(straight, F.lit(False)))
-    per_bucket = kept.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_k"))
-    before = per_bucket.select(*keys, "_b", F.coalesce(F.sum("_k").over(
-        Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_k_above"))
-    num = F.col("_k_above") + F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(F.desc("s")))
-    pts = kept.join(before, on=[*keys, "_b"], how="inner").select(
-        *keys, num.cast("int").alias("point"), F.col("s").alias("threshold"),
+    in_bucket = F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(F.desc("s")))
+    if nb <= 1:
+        numbered = kept.withColumn("point", in_bucket)
+    else:
+        per_bucket = kept.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_k"))
+        before = per_bucket.select(*keys, "_b", F.coalesce(F.sum("_k").over(
+            Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)).alias("_k_above"))
+        numbered = kept.join(before, on=[*keys, "_b"], how="inner").withColumn(
+            "point", F.col("_k_above") + in_bucket)
+    pts = numbered.select(
+        *keys, F.col("point").cast("int").alias("point"), F.col("s").alias("threshold"),
         (F.col("fps") / F.col("N")).alias("fpr"), (F.col("tps") / F.col("P")).alias("tpr"))
-    origin = per_bucket.select(*keys).distinct().select(
+    origin = kept.where(F.col("first")).select(
         *keys, F.lit(0).alias("point"), F.lit(float("inf")).alias("threshold"),
         F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return origin.unionByName(pts)

@@ -89,7 +89,8 @@ def _brute_roc(labels, scores):
     return [(i, s, f / N, t / P) for i, (s, t, f) in enumerate(keep)]
 
 
-def test_bucketed_totals_match_brute_force(spark):
+@pytest.mark.parametrize("buckets", [1, 256])
+def test_ordered_totals_match_brute_force(spark, buckets):
     import random
     rnd = random.Random(11)
     labels = [rnd.randint(0, 1) for _ in range(1500)]
@@ -97,8 +98,9 @@ def test_bucketed_totals_match_brute_force(spark):
     scores = [round(rnd.random(), 3) for _ in labels]
     scores[:6] = [0.0, 1.0, 0.0, 1.0, 0.5, 0.5]
     s = _scored(spark, labels, scores)
-    assert EV.roc_auc(s).first().auc == pytest.approx(_brute_auc(labels, scores), rel=1e-12)
-    got = [(r.point, r.threshold, r.fpr, r.tpr) for r in EV.roc_curve(s).orderBy("point").collect()]
+    assert EV.roc_auc(s, buckets=buckets).first().auc == pytest.approx(_brute_auc(labels, scores), rel=1e-12)
+    got = [(r.point, r.threshold, r.fpr, r.tpr)
+           for r in EV.roc_curve(s, buckets=buckets).orderBy("point").collect()]
     want = _brute_roc(labels, scores)
     assert len(got) == len(want)
     for g, w in zip(got, want):
@@ -106,10 +108,22 @@ def test_bucketed_totals_match_brute_force(spark):
         assert g[2:] == pytest.approx(w[2:], rel=1e-12)
 
 
-def test_straight_runs_collapse_across_buckets(spark):
+@pytest.mark.parametrize("buckets", [1, 16])
+def test_straight_runs_collapse_across_buckets(spark, buckets):
     # one positive and one negative at every score: all interior points are collinear
     scores = [i / 40 for i in range(1, 40)]
     s = _scored(spark, [1] * 39 + [0] * 39, scores + scores)
-    got = [(r.threshold, r.fpr, r.tpr) for r in EV.roc_curve(s).orderBy("point").collect()]
+    got = [(r.threshold, r.fpr, r.tpr) for r in EV.roc_curve(s, buckets=buckets).orderBy("point").collect()]
     assert got == [(float("inf"), 0.0, 0.0), (scores[-1], 1 / 39, 1 / 39), (scores[0], 1.0, 1.0)]
-    assert EV.roc_auc(s).first().auc == pytest.approx(0.5)
+    assert EV.roc_auc(s, buckets=buckets).first().auc == pytest.approx(0.5)
+
+
+def test_pooled_groups_use_score_buckets(spark):
+    # pooled over instruments (no symbol key): bucketed totals, same AUC as one ordered pass
+    import random
+    rnd = random.Random(5)
+    labels = [rnd.randint(0, 1) for _ in range(800)]
+    scores = [round(rnd.random(), 2) for _ in labels]
+    s = _scored(spark, labels, scores)
+    pooled = EV.roc_auc(s, keys=["run_id", "model"]).first().auc
+    assert pooled == pytest.approx(_brute_auc(labels, scores), rel=1e-12)
