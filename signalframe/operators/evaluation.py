@@ -194,13 +194,16 @@ def roc_curve(scored: DataFrame, keys: list[str] | None = None, buckets: int | N
             F.lit(0)).alias("_k_above"))
         numbered = kept.join(before, on=[*keys, "_b"], how="inner").withColumn(
             "point", F.col("_k_above") + in_bucket)
-    pts = numbered.select(
-        *keys, F.col("point").cast("int").alias("point"), F.col("s").alias("threshold"),
-        (F.col("fps") / F.col("N")).alias("fpr"), (F.col("tps") / F.col("P")).alias("tpr"))
-    origin = kept.where(F.col("first")).select(
-        *keys, F.lit(0).alias("point"), F.lit(float("inf")).alias("threshold"),
-        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    return origin.unionByName(pts)
+
+    def point(num, threshold, fpr, tpr):
+        return F.struct(num.cast("int").alias("point"), threshold.alias("threshold"),
+                        fpr.alias("fpr"), tpr.alias("tpr"))
+
+    here = point(F.col("point"), F.col("s"), F.col("fps") / F.col("N"), F.col("tps") / F.col("P"))
+    # the highest score also emits the curve's origin, so no second pass builds it
+    origin = point(F.lit(0), F.lit(float("inf")), F.lit(0.0), F.lit(0.0))
+    rows = F.when(F.col("first"), F.array(origin, here)).otherwise(F.array(here))
+    return numbered.select(*keys, F.explode(rows).alias("p")).select(*keys, "p.*")
 
 
 def _confusion_counts(scored: DataFrame, keys: list[str]) -> DataFrame:

@@ -289,10 +289,10 @@ def trend_vs_hold(spark: SparkSession, data_dir: str, capital: float = 100_000.0
     bars = IND.add_indicators(canonical_bars(spark, data_dir), ["sma"]).where(
         F.col("ma_bfq_5").isNotNull() & F.col("ma_bfq_20").isNotNull())
     split = FE.chronological_split(bars, test_size)
-    tb = split.where(F.col("split") == "test").select(
+    tb = materialize(split.where(F.col("split") == "test").select(
         F.lit(0).cast("bigint").alias("run_id"), F.lit("sma_5_20").alias("model"), "symbol", "trade_date",
         "open", "close", (F.col("ma_bfq_5") > F.col("ma_bfq_20")).cast("int").alias("signal"),
-        F.lit(1.0).alias("confidence"))
+        F.lit(1.0).alias("confidence")), "trend-test-bars")
     trend = [{"strategy_id": 1, "capital": float(capital)}]
     hold = [{"strategy_id": 2, "capital": float(capital)}]
     eq = T.equity_from_trades(tb, T.close_fill_trades(tb, trend), trend).select(

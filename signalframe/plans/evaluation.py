@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalframe.operators import evaluation as EV
 from signalframe.plans.ingest import canonical_bars
 from signalframe.plans.sql_parts import BARS_CTE, histogram_sql
+from signalframe.session import materialize
 from signalframe.sources.tables import read_table
 
 
@@ -16,6 +17,14 @@ def scored(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFr
                           canonical_bars(spark, data_dir), threshold)
 
 
+def staged_scored(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
+    """Scored rows written once below the checkpoint folder, for jobs that read
+    them in several branches (counts and AUC, bounds and bins of histograms);
+    labelling needs the deduplicated bars, which would otherwise be rebuilt
+    from the deliveries once per branch."""
+    return materialize(scored(spark, data_dir, threshold), "scored")
+
+
 # Scored rows: copies once, label from the first later bar's return.
 SCORED_CTE = f"""{BARS_CTE},
 sc0 AS (SELECT DISTINCT * FROM model_scores),
@@ -57,17 +66,16 @@ FROM cm JOIN auc USING (run_id, model, symbol)"""
 
 def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classification quality of every stored model run per symbol."""
-    return EV.evaluate_runs(scored(spark, data_dir))
+    return EV.evaluate_runs(staged_scored(spark, data_dir))
 
 
 def write_metric_tables(spark: SparkSession, data_dir: str, path: str) -> None:
     """Write one table per metric kind below ``path``."""
-    s = scored(spark, data_dir).cache()
+    s = staged_scored(spark, data_dir)
     EV.evaluate_runs(s).write.mode("overwrite").parquet(f"{path}/summary")
     EV.roc_curve(s).write.mode("overwrite").parquet(f"{path}/roc_curve")
     EV.confusion_matrix(s).write.mode("overwrite").parquet(f"{path}/confusion_matrix")
     EV.classification_report(s).write.mode("overwrite").parquet(f"{path}/classification_report")
-    s.unpersist()
 
 
 ROC_AUC_SQL = f"WITH {SCORED_CTE} SELECT run_id, model, symbol, auc FROM auc"
@@ -75,12 +83,12 @@ ROC_AUC_SQL = f"WITH {SCORED_CTE} SELECT run_id, model, symbol, auc FROM auc"
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC per stored model run and symbol."""
-    return EV.roc_auc(scored(spark, data_dir))
+    return EV.roc_auc(staged_scored(spark, data_dir))
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucketed AUC for very large score sets."""
-    return EV.approx_roc_auc(scored(spark, data_dir))
+    return EV.approx_roc_auc(staged_scored(spark, data_dir))
 
 
 ROC_CURVE_SQL = f"""WITH {SCORED_CTE},
@@ -166,7 +174,7 @@ SCORE_DISTRIBUTION_SQL = f"SELECT * FROM ({_ALL}) UNION ALL SELECT * FROM ({_LAB
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability histograms overall and per true label."""
-    return EV.score_distribution(scored(spark, data_dir))
+    return EV.score_distribution(staged_scored(spark, data_dir))
 
 
 RESIDUALS_SQL = f"""WITH {SCORED_CTE}
@@ -180,4 +188,4 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-bin count histogram of residuals per group."""
-    return EV.residual_histogram(residuals(spark, data_dir))
+    return EV.residual_histogram(EV.residuals(staged_scored(spark, data_dir)))

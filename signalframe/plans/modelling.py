@@ -121,7 +121,7 @@ def run_research(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = scored.drop("label")
     bars = canonical_bars(spark, data_dir)
     st = BT.strategies(spark, data_dir)
-    tb = T.attach_signals(scores, bars)
+    tb = materialize(T.attach_signals(scores, bars), "test-bars")
     br = T.strategy_list(st, "bracket")
     eq = T.equity_from_trades(tb, T.bracket_trades(tb, br), br).select(
         "run_id", "model", "symbol", "strategy_id", "trade_date", "equity").unionByName(

@@ -9,10 +9,19 @@ from signalframe.operators import quality as Q
 from signalframe.operators import stats as S
 from signalframe.plans.ingest import canonical_bars
 from signalframe.plans.sql_parts import BARS_CTE, CLEAN_CTE, histogram_sql
+from signalframe.session import materialize
 
 _VALUES = ", ".join(VALUE_COLUMNS)
 
 
+def _staged_columns(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """symbol and ``columns`` of the canonical bars, written once below the
+    checkpoint folder: histograms and box plots read their values in several
+    passes (bounds, then bins or whiskers), and each pass would otherwise
+    deduplicate the deliveries again."""
+    return materialize(canonical_bars(spark, data_dir).select("symbol", *columns), "bar-values")
+
+
 def _unpivot_sql(columns: list[str], name: str = "column", value: str = "x") -> str:
     return " UNION ALL ".join(
         f"SELECT symbol, '{c}' AS \"{name}\", CAST({c} AS DOUBLE) AS {value} FROM bars" for c in columns)
@@ -138,7 +147,8 @@ HISTOGRAM_SQL = histogram_sql(
 
 def histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width histograms of daily return and volume per symbol."""
-    return S.histogram(canonical_bars(spark, data_dir), ["pct_change", "vol"], bins=bins)
+    cols = ["pct_change", "vol"]
+    return S.histogram(_staged_columns(spark, data_dir, cols), cols, bins=bins)
 
 
 BOX_COLUMNS = ["pct_change", "vol", "amount", "close"]
@@ -158,9 +168,9 @@ FROM w"""
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of returns, volume, turnover and close."""
-    return S.box_stats(canonical_bars(spark, data_dir), BOX_COLUMNS)
+    return S.box_stats(_staged_columns(spark, data_dir, BOX_COLUMNS), BOX_COLUMNS)
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Box-plot figures from bounded-memory quantile sketches (rank error <= n / accuracy)."""
-    return S.box_stats(canonical_bars(spark, data_dir), BOX_COLUMNS, accuracy=accuracy)
+    return S.box_stats(_staged_columns(spark, data_dir, BOX_COLUMNS), BOX_COLUMNS, accuracy=accuracy)
