@@ -18,14 +18,23 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "signalframe",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the package defaults; on a cluster pass ``master=None``."""
+def build_session(master: str | None = "local[*]", app: str = "signalframe",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with the package defaults; on a cluster pass ``master=None``.
+
+    ``shuffle_partitions`` defaults to 8 on a local master.  On a cluster it
+    is left to the cluster's own setting unless given: adaptive execution
+    merges small shuffle partitions but never splits large ones, so the
+    starting count must suit the data, not a laptop.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is None and master and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf.update(extra or {})
     for k, v in conf.items():
