@@ -69,6 +69,35 @@ def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.evaluate_runs(staged_scored(spark, data_dir))
 
 
+POOLED_EVALUATION_SQL = f"""WITH {SCORED_CTE},
+pc AS (SELECT run_id, model, probability AS p,
+              count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+       FROM sc WHERE probability IS NOT NULL GROUP BY ALL),
+pa AS (SELECT a.run_id, a.model,
+              sum(a.pos * b.neg * CASE WHEN a.p > b.p THEN CAST(1 AS DOUBLE) ELSE CAST(0.5 AS DOUBLE) END) AS num
+       FROM pc a JOIN pc b ON a.run_id = b.run_id AND a.model = b.model AND a.p >= b.p GROUP BY ALL),
+tot AS (SELECT run_id, model, sum(pos) AS P, sum(neg) AS N FROM pc GROUP BY ALL),
+pauc AS (SELECT t.run_id, t.model, CASE WHEN t.P > 0 AND t.N > 0 THEN pa.num / (t.P * t.N) END AS auc
+         FROM tot t LEFT JOIN pa USING (run_id, model)),
+pcm AS (SELECT run_id, model, count(*) AS n, count(probability) AS n_prob,
+               count(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp,
+               count(*) FILTER (WHERE label = 0 AND predicted = 1) AS fp,
+               count(*) FILTER (WHERE label = 1 AND predicted = 0) AS fn,
+               count(*) FILTER (WHERE label = 0 AND predicted = 0) AS tn FROM sc GROUP BY ALL)
+SELECT run_id, model, n, n_prob, auc, tp, fp, fn, tn, {_r('tp + tn', 'n')} AS accuracy,
+       {_P1} AS precision, {_R1} AS recall, {_f(_P1, _R1)} AS f1
+FROM pcm LEFT JOIN pauc USING (run_id, model)"""
+
+
+def pooled_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classification quality of every stored model run pooled over all its instruments.
+
+    The scores of a pooled group grow with the number of instruments, so
+    the exact AUC takes its running totals per score-range bucket.
+    """
+    return EV.evaluate_runs(staged_scored(spark, data_dir), ["run_id", "model"])
+
+
 def write_metric_tables(spark: SparkSession, data_dir: str, path: str) -> None:
     """Write one table per metric kind below ``path``."""
     s = staged_scored(spark, data_dir)

@@ -8,6 +8,7 @@ from tests.helpers import assert_matches_sql
 
 CASES = [
     ("evaluate_runs", P.evaluate_runs, P.EVALUATE_RUNS_SQL),
+    ("pooled_evaluation", P.pooled_evaluation, P.POOLED_EVALUATION_SQL),
     ("roc_auc", P.roc_auc, P.ROC_AUC_SQL),
     ("roc_curve", P.roc_curve, P.ROC_CURVE_SQL),
     ("confusion_matrix", P.confusion_matrix, P.CONFUSION_MATRIX_SQL),
