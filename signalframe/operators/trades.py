@@ -218,9 +218,11 @@ def trade_table(trades: DataFrame, with_fees: bool) -> DataFrame:
 def equity_from_trades(test_bars: DataFrame, trades: DataFrame, params: list[dict]) -> DataFrame:
     """Daily cash, shares and equity rebuilt from the fills of ``trades``.
 
-    Every fill becomes a cash and share change on its fill day; running sums
-    over each series give the position after that day's fills, marked at the
-    close.
+    Every fill becomes a cash and share change on its fill day (a bar day of
+    its series).  Fill rows and day rows go into one window over each series,
+    fills before the day row of the same date, so a running sum gives the
+    position after that day's fills, marked at the close.  No join is
+    needed: the day rows are shuffled once, by series.
     """
     buys = trades.select(*SERIES_KEYS, F.col("buy_fill_date").alias("trade_date"),
                          (-(F.col("size") * F.col("buy_price")) - F.col("buy_fee")).alias("dcash"),
@@ -233,12 +235,17 @@ def equity_from_trades(test_bars: DataFrame, trades: DataFrame, params: list[dic
         F.sum("dcash").alias("dcash"), F.sum("dshares").alias("dshares"))
     days = with_strategies(test_bars.select(*RUN_KEYS, "trade_date", "close"), params,
                            ["strategy_id", "capital"])
-    j = days.join(fills, on=SERIES_KEYS + ["trade_date"], how="left")
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
-    j = j.withColumns({
-        "cash": F.col("capital") + F.sum(F.coalesce("dcash", F.lit(0.0))).over(w),
-        "shares": F.sum(F.coalesce("dshares", F.lit(0))).over(w).cast("bigint"),
-    })
+    rows = days.select(*SERIES_KEYS, "trade_date", "close", "capital", F.lit(1).alias("_day"),
+                       F.lit(None).cast("double").alias("dcash"), F.lit(None).cast("bigint").alias("dshares")
+                       ).unionByName(fills.select(
+                           *SERIES_KEYS, "trade_date", F.lit(None).cast("double").alias("close"),
+                           F.lit(None).cast("double").alias("capital"), F.lit(0).alias("_day"),
+                           "dcash", F.col("dshares").cast("bigint").alias("dshares")))
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("trade_date", "_day").rowsBetween(Window.unboundedPreceding, 0)
+    j = rows.withColumns({
+        "cash": F.col("capital") + F.coalesce(F.sum("dcash").over(w), F.lit(0.0)),
+        "shares": F.coalesce(F.sum("dshares").over(w), F.lit(0)).cast("bigint"),
+    }).where(F.col("_day") == 1)
     return j.select(*SERIES_KEYS, "trade_date", "cash", "shares",
                     (F.col("cash") + F.col("shares") * F.col("close")).alias("equity"))
 

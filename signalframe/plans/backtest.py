@@ -159,6 +159,8 @@ def _every_strategy(spark: SparkSession, data_dir: str, with_trades: bool):
     eq = R.with_capital(eq, st)
     if not with_trades:
         return eq, None
+    # the fee-aware summary reads the equity three times (returns, yearly Sharpe, series list)
+    eq = materialize(eq, "equity")
     trades = T.trade_table(cf_trades, with_fees=True).unionByName(T.trade_table(br_trades, with_fees=True))
     return eq, trades
 
@@ -272,6 +274,9 @@ def backtest_bracket(spark: SparkSession, data_dir: str, trades_path: str | None
         _write(eq, equity_path)
         eq = spark.read.parquet(equity_path)
         table = spark.read.parquet(trades_path)
+    else:
+        # the fee-aware summary reads the equity three times (returns, yearly Sharpe, series list)
+        eq = materialize(eq, "equity")
     return R.net_metrics(R.with_capital(eq, st), table).select(
         *SERIES_KEYS, "total_return", "final_value", "sharpe", "max_drawdown",
         "trades", "won", "lost", "win_rate")
