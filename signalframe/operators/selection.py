@@ -35,23 +35,23 @@ def anova_select(train: DataFrame, features: list[str], k: int = 20,
     order = {f: i for i, f in enumerate(features)}
     long = train.select(*keys, "label", F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.lit(order[f]).alias("pos"), F.col(f).cast("double").alias("x"))
-        for f in features])).alias("u")).select(*keys, "label", "u.*").where(finite("x"))
+        for f in features])).alias("u")).select(*keys, "label", "u.*")
+    # non-finite values become null and drop out of the moments, but every feature
+    # of every key still reaches the result, with a null score when it has no finite values
+    x = F.when(finite("x"), F.col("x"))
     groups = long.groupBy(*keys, "feature", "pos", "label").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x").alias("m"), F.var_pop("x").alias("v"))
+        F.count(x).alias("n"), F.avg(x).alias("m"), F.var_pop(x).alias("v"))
+    present = F.col("n") > 0
     total = groups.groupBy(*keys, "feature", "pos").agg(
-        F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("mu"),
-        F.count(F.lit(1)).alias("c"),
-        F.collect_list(F.struct("n", "m", "v")).alias("g"))
+        F.sum("n").alias("n"),
+        F.try_divide(F.sum(F.when(present, F.col("n") * F.col("m"))), F.sum("n")).alias("mu"),
+        F.count_if(present).alias("c"),
+        F.collect_list(F.when(present, F.struct("n", "m", "v"))).alias("g"))
     ssb = F.aggregate("g", F.lit(0.0), lambda acc, s: acc + s["n"] * (s["m"] - F.col("mu")) ** 2)
     ssw = F.aggregate("g", F.lit(0.0), lambda acc, s: acc + s["n"] * s["v"])
     fval = F.when((F.col("c") >= 2) & (F.col("ssw") != 0),
                   (F.col("ssb") / (F.col("c") - 1)) / (F.col("ssw") / (F.col("n") - F.col("c"))))
-    scored = total.withColumns({"ssb": ssb, "ssw": ssw}).withColumn("f_score", fval)
-    # every feature appears even when it has no finite value
-    all_feats = train.select(*keys).distinct().select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.lit(order[f]).alias("pos")) for f in features])).alias("u")) \
-        .select(*keys, "u.*")
-    out = all_feats.join(scored.select(*keys, "feature", "f_score"), keys + ["feature"], "left")
+    out = total.withColumns({"ssb": ssb, "ssw": ssw}).withColumn("f_score", fval)
     w = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("f_score"), "pos")
     p = len(features)
     return out.select(*keys, "feature", "f_score", F.row_number().over(w).cast("int").alias("rank")) \

@@ -9,6 +9,7 @@ from signalframe.operators import features as FE
 from signalframe.operators import quality as Q
 from signalframe.plans.ingest import canonical_bars
 from signalframe.plans.sql_parts import CLEAN_CTE
+from signalframe.session import materialize
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +167,8 @@ SELECT u.symbol, u.trade_date, u.feature, u.split, (u.x - p.m) / p.s AS z FROM u
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train-fitted z-scores of every feature for every row, in long form."""
-    split = split_table(spark, data_dir)
+    # the scaler is fitted on the split table and then applied to it: stage it once
+    split = materialize(split_table(spark, data_dir), "split")
     scaler = FE.fit_scaler(split, FEATURE_COLUMNS)
     return FE.standardize_long(split, scaler, FEATURE_COLUMNS)
 

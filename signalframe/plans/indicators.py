@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.columns import COMPUTED_COLUMNS
 from signalframe.operators import indicators as I
-from signalframe.plans.ingest import canonical_bars
+from signalframe.plans.ingest import canonical_bars, staged_bars
 from signalframe.plans.sql_parts import BARS_CTE
 
 
@@ -109,7 +109,7 @@ def mfi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered against recomputed indicators, per symbol and column."""
-    bars = canonical_bars(spark, data_dir)
+    bars = staged_bars(spark, data_dir)
     return I.indicator_drift(bars, I.compute_indicators(bars))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalframe.columns import VALUE_COLUMNS
 from signalframe.plans.sql_parts import BARS_CTE, EARLIEST_BARS_CTE, LINES_CTE
+from signalframe.session import materialize
 from signalframe.sources import bars as B
 from signalframe.sources.tables import read_table
 
@@ -22,6 +23,13 @@ def canonical_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.ingest_bar_feed(feed(spark, data_dir))
 
 
+def staged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical bars written once below the checkpoint folder, for jobs
+    that read them in several branches; each branch would otherwise scan
+    and deduplicate the whole delivery table again."""
+    return materialize(canonical_bars(spark, data_dir), "bars")
+
+
 # ------------------------------------------------------------------ jobs
 
 NORMALIZE_BARS_SQL = f"WITH {LINES_CTE} SELECT fetch_id, symbol, trade_date, {_VALUES}, fetched_at FROM vlines"
@@ -164,7 +172,7 @@ WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.symbol = s.symbol AND b.trade_dat
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open trading days with no bar inside each symbol's history."""
-    return B.calendar_gaps(canonical_bars(spark, data_dir),
+    return B.calendar_gaps(staged_bars(spark, data_dir),
                            read_table(spark, data_dir, "trading_calendar"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalframe.columns import PRICE_COLUMNS, VALUE_COLUMNS
 from signalframe.operators import quality as Q
 from signalframe.operators import stats as S
-from signalframe.plans.ingest import canonical_bars
+from signalframe.plans.ingest import canonical_bars, staged_bars
 from signalframe.plans.sql_parts import BARS_CTE, CLEAN_CTE, histogram_sql
 from signalframe.session import materialize
 
@@ -80,7 +80,7 @@ FROM bars b JOIN dups d USING (symbol) GROUP BY b.symbol"""
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, missing cells, duplicate rows and date range per symbol."""
-    return Q.quality_report(canonical_bars(spark, data_dir))
+    return Q.quality_report(staged_bars(spark, data_dir))
 
 
 QUALITY_ISSUES_SQL = f"""WITH {BARS_CTE}, {_DUPS},
@@ -94,7 +94,7 @@ SELECT symbol, issue, "column", n FROM f WHERE n > 0"""
 
 def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-zero quality finding per symbol."""
-    return Q.quality_issues(canonical_bars(spark, data_dir))
+    return Q.quality_issues(staged_bars(spark, data_dir))
 
 
 SERIES_COVERAGE_SQL = f"""WITH {BARS_CTE}
