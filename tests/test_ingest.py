@@ -56,6 +56,24 @@ def test_latest_delivery_wins_and_order_does_not_matter(spark):
     assert sorted(B.ingest_bar_feed(shuffled).collect()) == sorted(out.values())
 
 
+def test_heavily_redelivered_key_is_combined_before_the_shuffle(spark):
+    # one (symbol, day) delivered 600 times over many input partitions, beside a few other keys
+    base = dt.datetime(2020, 1, 1)
+    hot = [_line(i, "HOT.QX", "20200102", 100.0 + i % 7, base + dt.timedelta(hours=i % 50))
+           for i in range(600)]
+    other = [_line(1000 + d, "B.QX", f"2020010{d}", 5.0 + d, base) for d in range(2, 8)]
+    df = spark.createDataFrame(hot + other, BAR_FEED_SCHEMA).repartition(24)
+    out = B.ingest_bar_feed(df)
+    rows = out.collect()
+    assert len(rows) == 1 + 6
+    winner = [r for r in rows if r.symbol == "HOT.QX"][0]
+    latest = max(h for h in hot if h[-1] == max(x[-1] for x in hot))
+    assert winner.fetch_id == latest[0] and winner.close == latest[3 + B.VALUE_COLUMNS.index("close")]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # copies are reduced by a partial aggregate in each input task, before any exchange
+    assert "partial_min" in plan
+
+
 def test_ties_go_to_smallest_values_nulls_first(spark):
     t = dt.datetime(2020, 1, 1)
     rows = [_line(1, "A.QX", "20200102", 10.0, t, vol=5.0),
