@@ -50,6 +50,15 @@ def test_close_fill_by_hand(spark):
     assert m.total_return == pytest.approx(31.7) and m.max_drawdown == 0
 
 
+def test_equity_plan_shuffles_the_day_grid_once_without_a_join(spark):
+    bars = _bars(spark, [(100, 100, 1, 1), (110, 110, 0, 1), (120, 120, 1, 1), (90, 90, 0, 1)])
+    trades = T.close_fill_trades(bars, CLOSE_FILL)
+    eq = T.equity_from_trades(bars, trades, CLOSE_FILL)
+    plan = eq._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert [r.equity for r in eq.orderBy("trade_date").collect()] == pytest.approx([1000, 1100, 1100, 1100 - 9 * 120 + 9 * 90])
+
+
 def test_unaffordable_first_bar_waits_for_next_signal(spark):
     bars = _bars(spark, [(150, 150, 1, 1), (80, 80, 1, 1)])
     params = [{"strategy_id": 1, "capital": 100.0}]
