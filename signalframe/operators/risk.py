@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from signalframe.columns import SERIES_KEYS
 from signalframe.functions import corrected_kurtosis, corrected_skewness
+from signalframe.operators.stats import exact_median
 from signalframe.operators.trades import MAX_STRATEGIES
 from signalframe.session import bounded_broadcast
 
@@ -189,11 +190,18 @@ def compare_strategies(metrics: DataFrame, strategies: DataFrame) -> DataFrame:
 
 
 def strategy_sweep(metrics: DataFrame) -> DataFrame:
-    """Per strategy: series count, mean and median return, share positive, mean drawdown."""
-    return metrics.groupBy("strategy_id").agg(
+    """Per strategy: series count, mean and median return, share positive, mean drawdown.
+
+    A strategy's rows grow with the number of series, so the median is the
+    distributed exact one (:func:`signalframe.operators.stats.exact_median`).
+    """
+    agg = metrics.groupBy("strategy_id").agg(
         F.count(F.lit(1)).alias("series"),
         F.avg("total_return").alias("mean_total_return"),
-        F.percentile("total_return", 0.5).alias("median_total_return"),
         F.avg((F.col("total_return") > 0).cast("double")).alias("share_positive"),
         F.avg("max_drawdown").alias("mean_max_drawdown"),
     )
+    med = exact_median(metrics, ["strategy_id"], "total_return")
+    return agg.join(med, "strategy_id", "left").select(
+        "strategy_id", "series", "mean_total_return", F.col("median").alias("median_total_return"),
+        "share_positive", "mean_max_drawdown")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions import finite
@@ -19,6 +19,45 @@ from signalframe.operators.quality import unpivot_values
 from signalframe.session import spread
 
 
+def exact_median(df: DataFrame, keys: list[str], value: str, ranges: int = 64,
+                 accuracy: int = 10000) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values;
+    nulls left out), without gathering a group in one task.
+
+    A quantile sketch cuts each group into about ``ranges`` value ranges of
+    similar size; counts per range locate the ranges holding the two middle
+    ranks, and only those ranges are ordered, as distinct values with their
+    counts, so ties do not pile up either.  Returns keys and ``median``.
+    """
+    v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("x"))
+    probs = [i / ranges for i in range(1, ranges)]
+    edges = v.groupBy(*keys).agg(F.percentile_approx("x", probs, accuracy).alias("_edges"),
+                                 F.count(F.lit(1)).alias("_n"))
+    cuts = F.coalesce(F.col("_edges"), F.array().cast("array<double>"))
+    rng = F.size(F.filter(cuts, lambda e: e < F.col("x")))
+    values = v.join(edges, on=keys).groupBy(*keys, rng.alias("_r"), "x").agg(
+        F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
+    lo, hi = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    per_range = values.groupBy(*keys, "_r").agg(F.sum("_c").alias("_rc"), F.first("_n").alias("_n"))
+    before = F.coalesce(F.sum("_rc").over(Window.partitionBy(*keys).orderBy("_r").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    per_range = per_range.withColumn("_before", before)
+
+    def holds(r: Column) -> Column:
+        return (F.col("_before") < r) & (r <= F.col("_before") + F.col("_rc"))
+
+    wanted = per_range.where(holds(lo) | holds(hi)).select(*keys, "_r", "_before")
+    cand = values.join(wanted, on=[*keys, "_r"])
+    upto = F.col("_before") + F.sum("_c").over(
+        Window.partitionBy(*keys, "_r").orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = cand.withColumn("_upto", upto)
+
+    def at(r: Column) -> Column:
+        return F.max(F.when((F.col("_upto") - F.col("_c") < r) & (r <= F.col("_upto")), F.col("x")))
+
+    return ranked.groupBy(*keys).agg(((at(lo) + at(hi)) / 2).alias("median"))
+
+
 def histogram_bins(long: DataFrame, keys: list[str], bins: int = 50,
                    value: str = "x") -> DataFrame:
     """Equal-width histogram of ``value`` per group of ``keys``.

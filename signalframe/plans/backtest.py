@@ -226,7 +226,8 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored strategy against every series, summarised per strategy."""
-    return R.strategy_sweep(equity_metrics(spark, data_dir))
+    # the summary reads the metrics in several passes (moments, median ranges)
+    return R.strategy_sweep(materialize(equity_metrics(spark, data_dir), "metrics"))
 
 
 # ------------------------------------------------------------ whole jobs

@@ -159,3 +159,17 @@ def test_trend_vs_hold_compares_both_strategies(spark, sf001):
     for r in rows:
         assert r.trend_wins == (r.trend_total_return > r.hold_total_return)
         assert r.hold_max_drawdown <= 0 and r.trend_max_drawdown <= 0
+
+
+def test_strategy_sweep_matches_pandas(spark, sf001):
+    metrics = P.equity_metrics(spark, sf001).toPandas()
+    got = {r.strategy_id: r for r in R.strategy_sweep(spark.createDataFrame(metrics)).collect()}
+    want = metrics.groupby("strategy_id")
+    assert set(got) == set(want.groups)
+    for sid, g in want:
+        r = got[sid]
+        assert r.series == len(g)
+        assert r.mean_total_return == pytest.approx(g.total_return.mean(), rel=1e-12)
+        assert r.median_total_return == pytest.approx(g.total_return.median(), rel=1e-12)
+        assert r.share_positive == pytest.approx((g.total_return > 0).mean(), rel=1e-12)
+        assert r.mean_max_drawdown == pytest.approx(g.max_drawdown.mean(), rel=1e-12)

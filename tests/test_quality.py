@@ -48,3 +48,26 @@ def test_approx_box_stats_within_rank_error(spark, odd):
             hi = sum(v <= q for v in vals) - 1
             target = p * (n - 1)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+@pytest.mark.parametrize("ranges", [1, 4, 64])
+def test_exact_median_matches_numpy(spark, ranges):
+    import random
+
+    import numpy as np
+
+    from signalframe.operators import stats as S
+    rnd = random.Random(3)
+    rows = []
+    for g in range(6):
+        n = [1, 2, 7, 50, 301, 1000][g]
+        # repeated values (rounded) and a few nulls, which the median leaves out
+        rows += [(g, round(rnd.gauss(0, 10), 0 if g == 5 else 2)) for _ in range(n)]
+        rows += [(g, None)] * (g % 3)
+    rows.append((9, None))
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r.g: r.median for r in S.exact_median(df, ["g"], "x", ranges=ranges).collect()}
+    for g in range(6):
+        vals = [x for k, x in rows if k == g and x is not None]
+        assert got[g] == pytest.approx(float(np.median(vals)), abs=0, rel=1e-15)
+    assert 9 not in got
