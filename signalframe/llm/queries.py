@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.llm import (
-    decontaminate, mixing, piece_counts, quality_rules, secret_ledger, simhash, substring_dedup, token_store, warc,
+    decontaminate, language_model, mixing, piece_counts, quality_rules, secret_ledger, simhash, substring_dedup, token_store, warc,
 )
 from signalframe.session import scratch_path
 
@@ -63,6 +63,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.apply_rules(table(spark, data_dir, "documents"))
 
 
+def language_model_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity and verdict of the quality classifier on each document."""
+    return language_model.classify(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document, scanned once per distinct text through a new ledger."""
     found = secret_ledger.scan_documents(table(spark, data_dir, "documents"), scratch_path(spark, "secret-ledger"))

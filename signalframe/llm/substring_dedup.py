@@ -100,7 +100,7 @@ def repeated_cells(docs: DataFrame, width: int, bits: int) -> np.ndarray:
     merged = (docs.select("text").mapInArrow(sketch, "slice int, cells binary, twice binary")
               .groupBy("slice").applyInPandas(merge, "slice int, bits binary"))
     out = np.zeros(ROWS << (bits - 3), np.uint8)
-    for row in merged.toLocalIterator():
+    for row in merged.toArrow().to_pylist():  # as many bytes as the sketch has
         at = row["slice"] << (own_bits - 3)
         out[at:at + (1 << (own_bits - 3))] = np.frombuffer(row["bits"], np.uint8)
     return out
