@@ -17,8 +17,9 @@ from signalframe.session import materialize, scratch_path
 
 
 def chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is in ``verdicts``."""
-    return docs.join(verdicts.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Rows of ``docs`` whose id, null included, is in ``verdicts``."""
+    ids = verdicts.select(F.struct("doc_id").alias("chosen_id"))
+    return docs.join(ids, F.struct(docs["doc_id"]) == F.col("chosen_id"), "left_semi")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return chosen(docs, simhash.simhash_groups(docs).where("doc_id = component_id"))
+    return chosen(docs, simhash.simhash_groups(docs).where("doc_id <=> component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

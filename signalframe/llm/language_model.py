@@ -104,7 +104,7 @@ class Surprise(dict):
 
 def fit(docs: DataFrame, labels: DataFrame, order: int) -> list[tuple[dict, dict]]:
     """Log probabilities and back-off weights of the trusted (kind 0) and the rejected (kind 1) model."""
-    texts = docs.join(F.broadcast(labels), "doc_id").select("kind", F.explode_outer(F.array_distinct(F.split("text", SPACE))).alias("word"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("kind", F.explode_outer(F.array_distinct(F.split("text", SPACE))).alias("word"))
     words = texts.where("word <> ''").groupBy("kind", "word").count()
     models = [({}, {}), ({}, {})]
     columns = smoothed(top_grams(words, order), order).select("kind", "gram", "log_p", "log_back").toArrow()
