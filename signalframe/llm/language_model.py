@@ -2,7 +2,7 @@
 
 Two character n-gram models of words are fitted on labelled documents: one on
 trusted text, one on rejected text (low quality or toxic).  A document's
-``perplexity`` is that of the trusted model per character.  Its ``contrast`` is
+``perplexity`` is that of the trusted model per byte of its distinct words.  Its ``contrast`` is
 the largest amount, in nats, by which the rejected model expects a single word
 better than the trusted one, so one insult in a long clean text still shows.
 A document is kept if both lie within limits set, for each language, from
@@ -24,6 +24,7 @@ from __future__ import annotations
 from functools import reduce
 from math import exp, log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from signalframe.session import materialize
 
 START, END = "\x02", "\x03"
 MEMO_WORDS = 300_000
+POWERS = np.array([0x9E3779B97F4A7C15, 0xD1342543DE82EF95], np.uint64)
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -74,67 +76,112 @@ def smoothed(top: DataFrame, order: int) -> DataFrame:
     return reduce(DataFrame.union, tables).groupBy("kind", "gram").agg(F.max("log_p").alias("log_p"), F.max("log_back").alias("log_back"))
 
 
-class Surprise(dict):
-    """Maps a word to its surprise in nats under the trusted and the rejected model."""
-
-    def __init__(self, models: list[tuple[dict, dict]], order: int):
-        super().__init__()
-        self.models, self.order = models, order
-
-    def __missing__(self, word: str) -> tuple[float, ...]:
-        text = START + word + END
-        out = []
-        for known, back in self.models:
-            total = 0.0
-            for i in range(1, len(text)):
-                first = max(0, i - self.order + 1)
-                while first <= i:
-                    p = known.get(text[first:i + 1])
-                    if p is not None:
-                        total -= p
-                        break
-                    total -= back.get(text[first:i], 0.0)
-                    first += 1
-                else:
-                    total += log(len(known) + 1)
-            out.append(total)
-        self[word] = out = tuple(out)
+def gram_keys(codes: np.ndarray, most: int) -> list[np.ndarray]:
+    """For sizes 0 to ``most``: a 64-bit key of the last characters up to each place."""
+    keys = [np.zeros(len(codes), np.uint64)]
+    for size in range(1, most + 1):
+        longer = (codes + np.uint64(1)) * POWERS[0]
+        longer[1:] += keys[-1][:-1] * POWERS[1]
+        keys.append(longer)
+    return keys
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+
+
+class Model:
+    """Sorted gram keys with log probabilities (NaN if only a context) and back-off weights."""
+
+    def __init__(self, grams: list[str], log_p: np.ndarray, log_back: np.ndarray):
+        keys = np.array([gram_keys(code_points(g), len(g))[-1][-1] if g else 0 for g in grams], np.uint64)
+        order = np.argsort(keys)
+        self.keys, self.log_p, self.log_back = keys[order], log_p[order], np.nan_to_num(log_back[order])
+        self.unseen = -log(np.count_nonzero(~np.isnan(log_p) & np.array([len(g) == 1 for g in grams])) + 1)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return at, self.keys[at] == keys
+
+    def surprise(self, keys: list[np.ndarray], known: np.ndarray) -> np.ndarray:
+        """Nats for each character, given how many characters of its word are known with it."""
+        out = np.zeros(len(known))
+        open_ = np.flatnonzero(known > 1)
+        for size in range(len(keys) - 1, 0, -1):
+            fits = known[open_] >= size
+            asked = open_[fits]
+            at, there = self.find(keys[size][asked])
+            there &= ~np.isnan(self.log_p[at])
+            out[asked[there]] -= self.log_p[at[there]]
+            missed = asked[~there]
+            at, there = self.find(keys[size - 1][missed - 1])
+            out[missed[there]] -= self.log_back[at[there]]
+            open_ = np.concatenate([open_[~fits], missed])
+        out[open_] -= self.unseen
         return out
 
 
-def fit(docs: DataFrame, labels: DataFrame, order: int) -> list[tuple[dict, dict]]:
+class Surprise:
+    """Surprise of words in nats under the trusted and the rejected model, remembered between batches."""
+
+    def __init__(self, models: list[Model], order: int):
+        self.models, self.order = models, order
+        self.clear()
+
+    def clear(self) -> None:
+        self.place: dict[bytes, int] = {}
+        self.nats = np.zeros((0, 2))
+
+    def learn(self, words: set[bytes]) -> None:
+        if len(self.place) > MEMO_WORDS:
+            self.clear()
+        new = [w for w in words if w not in self.place]
+        if not new:
+            return
+        texts = [START + w.decode() + END for w in new]
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        starts = np.cumsum(sizes) - sizes
+        keys = gram_keys(code_points("".join(texts)), self.order)
+        known = np.minimum(np.arange(len(keys[0])) - np.repeat(starts, sizes) + 1, self.order)
+        nats = np.stack([np.add.reduceat(m.surprise(keys, known), starts) for m in self.models], axis=1)
+        self.place.update(zip(new, range(len(self.nats), len(self.nats) + len(new))))
+        self.nats = np.concatenate([self.nats, nats])
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return self.nats[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))]
+
+
+def fit(docs: DataFrame, labels: DataFrame, order: int) -> list[Model]:
     """Log probabilities and back-off weights of the trusted (kind 0) and the rejected (kind 1) model."""
     texts = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("kind", F.explode_outer(F.array_distinct(F.split("text", SPACE))).alias("word"))
     words = texts.where("word <> ''").groupBy("kind", "word").count()
     models = [({}, {}), ({}, {})]
-    columns = smoothed(top_grams(words, order), order).select("kind", "gram", "log_p", "log_back").toArrow()
-    for kind, gram, log_p, log_back in zip(*(c.to_pylist() for c in columns.columns)):
-        known, back = models[kind]
-        if log_p is not None:
-            known[gram] = log_p
-        if log_back is not None:
-            back[gram] = log_back
-    return models
+    table = smoothed(top_grams(words, order), order).select("kind", "gram", "log_p", "log_back").toArrow()
+    kind, log_p, log_back = (table.column(c).to_numpy() for c in ("kind", "log_p", "log_back"))
+    grams = table.column("gram").to_pylist()
+    rows = [np.flatnonzero(kind == k) for k in (0, 1)]
+    return [Model([grams[i] for i in r], log_p[r], log_back[r]) for r in rows if len(r)]
 
 
-def score(docs: DataFrame, models: list[tuple[dict, dict]], order: int) -> DataFrame:
+def score(docs: DataFrame, models: list[Model], order: int) -> DataFrame:
     """doc_id, lang, perplexity and contrast of every row."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches):
         surprise = Surprise(shared.value, order)
-        for batch in batches:
-            perplexity, contrast = [], []
-            for text in batch.column(2).cast(pa.binary()):
-                words = [w.decode() for w in set((text.as_py() or b"").split())]
-                scores = [surprise[w] for w in words]
-                length = sum(map(len, words)) + len(words)
-                perplexity.append(exp(min(50.0, sum(s[0] for s in scores) / max(1, length))))
-                contrast.append(max((s[0] - s[1] for s in scores), default=0.0))
-                if len(surprise) > MEMO_WORDS:
-                    surprise.clear()
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(perplexity, pa.float64()), pa.array(contrast, pa.float64())],
-                                             ["doc_id", "lang", "perplexity", "contrast"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                texts = [list(set((t.as_py() or b"").split())) for t in batch.column(2).cast(pa.binary())]
+                surprise.learn(set().union(*texts))
+                perplexity, contrast = [], []
+                for words in texts:
+                    nats = surprise.of(words)
+                    length = sum(map(len, words)) + len(words)
+                    perplexity.append(exp(min(50.0, nats[:, 0].sum() / max(1, length))))
+                    contrast.append(float((nats[:, 0] - nats[:, 1]).max(initial=0.0)))
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(perplexity), pa.array(contrast)],
+                                                 ["doc_id", "lang", "perplexity", "contrast"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "lang", "text").mapInArrow(run, f"doc_id {kind}, lang string, perplexity double, contrast double")
@@ -153,7 +200,7 @@ def classify(docs: DataFrame, labels: DataFrame, fit_rows: int = 3000, order: in
     rate = F.when(F.col("kind") == 0, min(0.5, fit_rows / counts.get(0, 1))).otherwise(min(1.0, fit_rows / counts.get(1, 1)))
     split = known.withColumn("fitted", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < rate * (1 << 30))
     models = fit(docs, split.where("fitted").select("doc_id", "kind"), order)
-    if not all(grams for grams, _ in models):
+    if len(models) < 2:
         return docs.select("doc_id", "lang", F.lit(1.0).alias("perplexity"), F.lit(0.0).alias("contrast"), F.lit(True).alias("kept"))
     scored = materialize(score(docs, models, order), "scores")
     trusted = scored.join(split.where("kind = 0 AND NOT fitted").select("doc_id"), "doc_id")

@@ -3,9 +3,10 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
-from signalframe.llm.language_model import Surprise, classify, smoothed, top_grams
+from signalframe.llm.language_model import Model, Surprise, classify, smoothed, top_grams
 
 PARTS = ["ta", "ri", "mo", "le", "sun", "ke"]
 
@@ -28,6 +29,16 @@ def test_probabilities_sum_to_one(spark):
             return math.exp(known[before + c])
         return math.exp(back.get(before, 0.0)) * (p(before[1:], c) if before else 1 / (len(letters) + 1))
 
+    grams = sorted(set(known) | set(back))
+    nan = float("nan")
+    model = Model(grams, np.array([known.get(g, nan) for g in grams]), np.array([back.get(g, nan) for g in grams]))
+    surprise = Surprise([model, model], 3)
+    for word in ["ta", "sunke", "xyz", "t", "é" * 9]:
+        surprise.learn({word.encode()})
+        marked = f"\x02{word}\x03"
+        want = -sum(math.log(p(marked[max(0, i - 2):i], marked[i])) for i in range(1, len(marked)))
+        assert surprise.of([word.encode()])[0].tolist() == pytest.approx([want] * 2), word
+
     for before in ["", "t", "ta", "\x02", "\x02s", "un"]:
         unseen = math.exp(back[""]) / (len(letters) + 1)  # one more letter stands for all unseen ones
         for i in range(len(before)):
