@@ -142,7 +142,9 @@ def _staged_columns(groups: set[str], w) -> list[dict[str, Column]]:
         tp = F.col("_tp")
         stage2["_m14"] = _rolling(tp, 14, w, F.avg)
         stage2["_tp14"] = F.collect_list(tp).over(frame)
-        mad = F.aggregate("_tp14", F.lit(0.0), lambda acc, x: acc + F.abs(x - F.col("_m14"))) / 14
+        # rounding leaves a tiny deviation on flat prices, which must count as none
+        flat = F.array_min("_tp14") == F.array_max("_tp14")
+        mad = F.when(~flat, F.aggregate("_tp14", F.lit(0.0), lambda acc, x: acc + F.abs(x - F.col("_m14"))) / 14)
         stage3["cci_bfq"] = safe_div(tp - F.col("_m14"), F.lit(0.015) * mad)
     if "mfi" in groups:
         tp = (h + lo + c) / 3
@@ -160,19 +162,8 @@ def _staged_columns(groups: set[str], w) -> list[dict[str, Column]]:
 
 def _ew(x: np.ndarray, a: float) -> np.ndarray:
     """y <- y + a (x - y) seeded with the first non-null x; null x gives null."""
-    out = np.full(len(x), np.nan)
-    y = np.nan
-    started = False
-    for i, xi in enumerate(x):
-        if xi != xi:  # NaN stands for a null input
-            continue
-        if not started:
-            y = xi
-            started = True
-        else:
-            y = y + a * (xi - y)
-        out[i] = y
-    return out
+    smooth = pd.Series(x).ewm(alpha=a, adjust=False, ignore_na=True).mean().to_numpy()
+    return np.where(np.isnan(x), np.nan, smooth)
 
 
 def _recurrences(groups: set[str]):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.operators import learners as L
-from signalframe.operators.selection import _prune
+from signalframe.operators.selection import _prune, mean_filled
 from signalframe.session import spread
 
 MAX_CANDIDATES = 10_000
@@ -35,16 +35,16 @@ def _in_date_order(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _train_matrix(pdf: pd.DataFrame, features: list[str]):
+    """Features and labels of all training rows; infinite values count as the feature's mean."""
     tr = pdf[pdf["split"] == "train"]
-    x = tr[features].to_numpy(dtype="float64")
-    ok = np.isfinite(x).all(axis=1)
-    return x[ok], tr["label"].to_numpy(dtype="float64")[ok], tr[ok]
+    return mean_filled(tr[features].to_numpy(dtype="float64")), tr["label"].to_numpy(dtype="float64"), tr
 
 
 def _scaler(x: np.ndarray):
-    mean = x.mean(axis=0) if len(x) else np.zeros(x.shape[1])
-    std = x.std(axis=0) if len(x) else np.ones(x.shape[1])
-    return mean, np.where(std == 0, 1.0, std)
+    if not len(x):
+        return np.zeros(x.shape[1]), np.ones(x.shape[1])
+    constant = x.min(axis=0) == x.max(axis=0)
+    return np.where(constant, x[0], x.mean(axis=0)), np.where(constant, 1.0, x.std(axis=0))
 
 
 # ------------------------------------------------------------------ clustering
@@ -97,10 +97,8 @@ def _cluster_ids(pdf: pd.DataFrame, features: list[str]) -> np.ndarray:
     order = np.lexsort(centres.T[::-1])
     centres = centres[order]
     allx = (pdf[features].to_numpy(dtype="float64") - mean) / scale
-    ok = np.isfinite(allx).all(axis=1)
-    d = ((allx[ok][:, None, :] - centres[None]) ** 2).sum(axis=2)
-    out[ok] = d.argmin(axis=1)
-    return out
+    allx[~np.isfinite(allx)] = 0.0
+    return ((allx[:, None, :] - centres[None]) ** 2).sum(axis=2).argmin(axis=1).astype("float64")
 
 
 def cluster_feature(split: DataFrame, features: list[str], keys: list[str] | None = None) -> DataFrame:
@@ -147,8 +145,7 @@ def _top_by_score(scores: np.ndarray, k: int) -> list[int]:
 
 def _importance_keep(x, y, ratio):
     p = x.shape[1]
-    model = L.BoostedTrees(50, 0.1, 3).fit(x, y)
-    imp = model.importances()
+    imp = L.BoostedTrees(50, 0.1, 3).fit(x, y).importances() if len(x) else np.zeros(p)  # nothing to fit on
     count = min(p, max(3, int(math.floor(p * ratio))))
     order = sorted(range(p), key=lambda i: (-imp[i], i))
     return imp, order[:count]
@@ -264,9 +261,7 @@ def design_matrix(split: DataFrame, features: list[str]) -> DataFrame:
         ids = _cluster_ids(pdf, features)
         full = np.column_stack([pdf[chosen].to_numpy(dtype="float64"), np.nan_to_num(ids, nan=0.0)])
         train = (pdf["split"] == "train").to_numpy()
-        fin = full[train]
-        fin = fin[np.isfinite(fin).all(axis=1)]
-        mean, scale = _scaler(fin) if len(fin) else (np.zeros(full.shape[1]), np.ones(full.shape[1]))
+        mean, scale = _scaler(mean_filled(full[train]))
         z = (full - mean) / scale
         z[~np.isfinite(z)] = 0.0
         names = chosen + ["cluster"]

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from signalframe.columns import SERIES_KEYS
 from signalframe.functions import corrected_kurtosis, corrected_skewness
 from signalframe.operators.stats import exact_median
-from signalframe.operators.trades import MAX_STRATEGIES
-from signalframe.session import bounded_broadcast
 
 
 def _w(keys):
@@ -30,7 +28,7 @@ def _w(keys):
 
 def with_capital(equity: DataFrame, strategies: DataFrame) -> DataFrame:
     """Attach each strategy's starting capital (the strategy table is small and fixed)."""
-    small = bounded_broadcast(strategies.select("strategy_id", "capital"), MAX_STRATEGIES, "strategy table")
+    small = strategies.select("strategy_id", "capital")
     return equity.join(small, "strategy_id")
 
 
@@ -164,7 +162,7 @@ def returns_metrics(equity: DataFrame, keys: list[str] | None = None) -> DataFra
         F.min((F.col("w") - F.col("peak")) / F.col("peak")).alias("mdd"),
     )
     base = equity.select(*keys).distinct().join(agg, keys, "left")
-    n = F.col("n").cast("double")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("double")
     total = F.coalesce(F.col("growth"), F.lit(1.0)) - 1
     sharpe = F.when(F.col("std") == 0, F.lit(0.0)).otherwise(
         F.lit(math.sqrt(252)) * F.col("mean") / F.col("std"))
@@ -182,7 +180,7 @@ def returns_metrics(equity: DataFrame, keys: list[str] | None = None) -> DataFra
 
 def compare_strategies(metrics: DataFrame, strategies: DataFrame) -> DataFrame:
     """One row per strategy and series, best total return first (ties: smaller id)."""
-    names = bounded_broadcast(strategies.select("strategy_id", "name"), MAX_STRATEGIES, "strategy table")
+    names = strategies.select("strategy_id", "name")
     j = metrics.join(names, "strategy_id")
     w = Window.partitionBy("run_id", "model", "symbol").orderBy(F.desc("total_return"), "strategy_id")
     return j.select("run_id", "model", "symbol", F.row_number().over(w).cast("int").alias("position"),

@@ -110,9 +110,17 @@ def _prune(x: np.ndarray, names: list[str], threshold: float) -> dict[str, int |
     return removed
 
 
+def mean_filled(x: np.ndarray) -> np.ndarray:
+    """Every row, with infinite or missing values replaced by the mean of the column's others."""
+    ok = np.isfinite(x)
+    if ok.all():
+        return x
+    mean = np.where(ok, x, 0.0).sum(axis=0) / np.maximum(ok.sum(axis=0), 1)
+    return np.where(ok, x, mean)
+
+
 def _finite_matrix(pdf: pd.DataFrame, features: list[str]) -> np.ndarray:
-    x = pdf[features].to_numpy(dtype="float64")
-    return x[np.isfinite(x).all(axis=1)]
+    return mean_filled(pdf[features].to_numpy(dtype="float64"))
 
 
 def vif_scores(train: DataFrame, features: list[str], threshold: float = 10.0,

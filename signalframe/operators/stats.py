@@ -163,7 +163,7 @@ def _pairwise(values: np.ndarray, fn) -> list[tuple[int, int, int, float | None]
 
 def _pearson(x: np.ndarray, y: np.ndarray) -> float | None:
     n = len(x)
-    if n < 2:
+    if n < 2 or x.min() == x.max() or y.min() == y.max():
         return None
     dx, dy = x - x.mean(), y - y.mean()
     sxx, syy = float(dx @ dx), float(dy @ dy)

@@ -44,9 +44,22 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return MO.select_features(split_table(spark, data_dir), FEATURE_COLUMNS)
 
 
+#: Fewest training rows that form three validation folds.
+LEAST_TRAIN_ROWS = 4
+
+
+def _train_rows(split: DataFrame) -> DataFrame:
+    return split.groupBy("symbol").agg(F.count_if(F.col("split") == "train").alias("train_rows"))
+
+
 def design(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardized selected features plus cluster id, checkpointed for reuse."""
-    return materialize(MO.design_matrix(split_table(spark, data_dir), FEATURE_COLUMNS))
+    """Standardized selected features plus cluster id, checkpointed for reuse.
+
+    Symbols too short for validation folds are left out; ``skipped_symbols`` lists them.
+    """
+    split = split_table(spark, data_dir)
+    enough = _train_rows(split).where(F.col("train_rows") >= LEAST_TRAIN_ROWS)
+    return materialize(MO.design_matrix(split.join(enough, "symbol", "left_semi"), FEATURE_COLUMNS))
 
 
 def candidates(spark: SparkSession, data_dir: str) -> list[dict]:
@@ -91,9 +104,7 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols whose training rows are too few to form three validation folds."""
-    split = split_table(spark, data_dir)
-    counts = split.groupBy("symbol").agg(F.count_if(F.col("split") == "train").alias("train_rows"))
-    return counts.where(F.col("train_rows") < 4)
+    return _train_rows(split_table(spark, data_dir)).where(F.col("train_rows") < LEAST_TRAIN_ROWS)
 
 
 def write_modelling_outputs(spark: SparkSession, data_dir: str, path: str) -> None:
@@ -128,5 +139,5 @@ def run_research(spark: SparkSession, data_dir: str) -> DataFrame:
         T.buy_hold_net_equity(tb, T.strategy_list(st, "buy_hold_net")).select(
             "run_id", "model", "symbol", "strategy_id", "trade_date", "equity"))
     metrics = R.equity_metrics(R.with_capital(eq, st))
-    return SU.run_summary(scored, metrics, st).join(
+    return SU.run_summary(scores, scored, metrics, st).join(
         EV.evaluate_runs(scored, ["run_id"]).select("run_id", F.col("auc").alias("pooled_auc")), "run_id", "left")

@@ -78,14 +78,16 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str, per_core: int = 4) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` into a fixed number of partitions.
+    """Hash-partition ``df`` by ``keys``, at least as finely as other shuffles.
 
-    For CPU-heavy grouped tasks over small inputs (model fits): adaptive
-    execution would merge such tiny shuffle partitions by size into a few
-    tasks; an explicit partition count keeps one group per core busy, and the
-    grouped operator that follows reuses this partitioning.
+    For CPU-heavy grouped tasks (model fits): adaptive execution would merge
+    small shuffle partitions by size into a few tasks; an explicit count keeps
+    every core busy, and the grouped operator that follows reuses this
+    partitioning.  ``spark.sql.shuffle.partitions``, which suits the data, is
+    the lower bound, so large inputs aren't squeezed into a few partitions.
     """
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism * per_core)
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * per_core)
     return df.repartition(n, *keys)
 
 

@@ -5,7 +5,7 @@ bar arrives in several overlapping and sometimes revised deliveries, with
 exact repeats, late arrivals and malformed dates.  These functions parse,
 deduplicate, audit and cache those lines.
 
-Scale notes: deduplication is a hash aggregate on (symbol, trade_date) whose
+Scale notes: deduplication is a sort aggregate on (symbol, trade_date) whose
 partial step runs before the shuffle, so a heavily re-delivered instrument is
 collapsed map-side instead of landing whole in one task.
 """

@@ -173,3 +173,19 @@ def test_strategy_sweep_matches_pandas(spark, sf001):
         assert r.median_total_return == pytest.approx(g.total_return.median(), rel=1e-12)
         assert r.share_positive == pytest.approx((g.total_return > 0).mean(), rel=1e-12)
         assert r.mean_max_drawdown == pytest.approx(g.max_drawdown.mean(), rel=1e-12)
+
+
+def test_one_day_series_has_no_moments(spark):
+    one = spark.createDataFrame([(1, "m", "A.QX", 1, dt.date(2020, 1, 1), 100.0)],
+                                "run_id bigint, model string, symbol string, strategy_id bigint, trade_date date, equity double")
+    got = R.returns_metrics(one).first()
+    assert (got.skewness, got.kurtosis, got.total, got.max_drawdown) == (None, None, 0.0, 0.0)
+
+
+def test_drawdown_and_log_return_by_hand(spark):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(4)]
+    rows = [(1, "m", "A.QX", 1, d, v) for d, v in zip(days, [100.0, 120.0, 90.0, 110.0])]
+    equity = spark.createDataFrame(rows, "run_id bigint, model string, symbol string, strategy_id bigint, trade_date date, equity double")
+    falls = [r[-1] for r in R.drawdown_series(equity).orderBy("trade_date").collect()]
+    assert falls == pytest.approx([0.0, 0.0, -25.0, -100 / 12])
+    assert R.log_return_summary(equity).first().log_return == pytest.approx(math.log(1.1))

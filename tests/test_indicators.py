@@ -93,3 +93,19 @@ def test_indicator_drift_against_pandas(spark, odd):
                 assert r.share_close == pytest.approx((d <= 1e-6 * np.maximum(1, np.abs(w[ok]))).mean())
             else:
                 assert r.mean_abs_diff is None and r.share_close is None
+
+
+def test_flat_prices_have_no_cci(spark):
+    d0 = dt.date(2020, 1, 1)
+    rows = [("A.QX", d0 + dt.timedelta(days=i), *[10.1] * 4, 5.0) for i in range(20)]
+    bars = spark.createDataFrame(rows, "symbol string, trade_date date, open double, high double, low double, close double, vol double")
+    assert {r.cci_bfq for r in I.compute_indicators(bars, ["cci"]).collect()} == {None}
+
+
+def test_smoothing_equals_the_recurrence():
+    x = np.array([np.nan, 3.0, np.nan, 5.0, 4.0, np.nan, 9.0])
+    want, y = [], np.nan
+    for v in x:
+        y = y if np.isnan(v) else v if np.isnan(y) else y + 0.3 * (v - y)
+        want.append(np.nan if np.isnan(v) else y)
+    assert np.allclose(I._ew(x, 0.3), want, equal_nan=True)

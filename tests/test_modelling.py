@@ -101,3 +101,17 @@ def test_modelling_outputs_are_stored(spark, sf001, tmp_path):
         assert all(s > 0 for s in r.scale)
     dup = preds.groupBy("model", "symbol", "trade_date").count().where("count > 1").count()
     assert dup == 0
+
+
+def test_infinite_features_and_missing_training_rows(spark):
+    df = _planted(spark).withColumn("a", F.when(F.dayofmonth("trade_date") == 5, float("inf")).otherwise(F.col("a")))
+    short = _planted(spark, 3, symbol="B.QX").withColumn("split", F.lit("test"))
+    assert MO.cluster_feature(df, FEATS).where("cluster IS NULL").count() == 0
+    got = MO.importance_select(df.union(short), FEATS).groupBy("symbol").agg(F.sum("importance"), F.count_if("selected")).collect()
+    assert {r[0]: (round(r[1], 6), r[2]) for r in got} == {"A.QX": (1.0, 3), "B.QX": (0.0, 3)}
+
+
+def test_constant_features_are_only_centred():
+    x = np.array([[12.34, 1.0]] * 7 + [[12.34, 2.0]])
+    mean, scale = MO._scaler(x)
+    assert ((x - mean) / scale)[:, 0].tolist() == [0.0] * 8

@@ -54,3 +54,8 @@ def test_anova_ranks_signal_first(spark):
     out = {r.feature: r for r in SE.anova_select(df, ["noise", "a", "b"], k=2).collect()}
     assert out["a"].rank == 1 and out["a"].selected
     assert not out["noise"].selected
+
+
+def test_constant_columns_have_no_correlation():
+    from signalframe.operators.stats import _pearson
+    assert _pearson(np.full(7, 12.34), np.arange(7.0)) is None
