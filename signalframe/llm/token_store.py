@@ -21,6 +21,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from signalframe.session import materialize
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 STORED = (np.arange(4) < LENGTHS[:, :, None]).reshape(256, 16)
 NULL_ID = np.iinfo(np.int64).min
-MEMO_WORDS = 400_000
+MEMO_WORDS = 800_000
 BLOCK_BYTES = 8 << 20
 
 
@@ -86,12 +87,18 @@ class WordEncoder:
             yield b"".join([*self.ids([first] if first else []), *map(self.memo.__getitem__, words)])
 
 
+@cache
+def shared_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so later tasks know its words."""
+    return WordEncoder(path)
+
+
 def encode(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
     """(doc_id, ids) of every row; ids are little-endian u32, the end id last."""
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        encoder = WordEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for at in range(0, len(texts), 500):
@@ -121,9 +128,9 @@ def count_ids(encoded: DataFrame) -> DataFrame:
 def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> None:
     """Encode the texts and write them in ascending doc_id order into a new dataset folder."""
     spark = docs.sparkSession
-    encoded = materialize(encode(docs, tokenizer, end_id), "token-ids")
-    # as many rows as the vocabulary has ids
-    ranked = [r[0] for r in count_ids(encoded).orderBy(F.desc("count"), "id").select("id").collect()]
+    # Texts are encoded twice, to count ids and to write them: stored ids would take more room than the texts.
+    # The count has as many rows as the vocabulary has ids.
+    ranked = [r[0] for r in count_ids(encode(docs, tokenizer, end_id)).orderBy(F.desc("count"), "id").select("id").collect()]
     spark.createDataFrame([(r, i) for r, i in enumerate(ranked)], "rank int, id bigint").coalesce(1).write.parquet(f"{folder}/ranks")
     rank_of = np.zeros(max(ranked, default=0) + 1, np.uint32)
     rank_of[ranked] = np.arange(len(ranked))
@@ -156,7 +163,8 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             out.close()
             yield pa.RecordBatch.from_pylist([{"first_id": first, "path": path, "documents": docs_written, "ids": ids_written}])
 
-    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (encode(ordered, tokenizer, end_id)
      .mapInArrow(write, "first_id bigint, path string, documents bigint, ids bigint").write.parquet(f"{folder}/manifest"))
 
 
