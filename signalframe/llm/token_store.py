@@ -37,6 +37,9 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 STORED = (np.arange(4) < LENGTHS[:, :, None]).reshape(256, 16)
 NULL_ID = np.iinfo(np.int64).min
 MEMO_WORDS = 800_000
+#: Words encoded in one piece, and how byte-level vocabularies write a space.
+LINE_WORDS = 200
+SPACE = "\u0120"
 BLOCK_BYTES = 8 << 20
 
 
@@ -59,7 +62,9 @@ class WordEncoder:
 
     The tokenizer never joins ids across a single space between two other
     characters, so a text is cut there and each distinct word encoded once.
-    ``memo`` maps a word after a space to its ids as bytes.
+    ``memo`` maps a word after a space to its ids as bytes.  New words are encoded
+    many at a time, as a call costs more than a word; ``opens`` marks the ids that
+    begin with a space and so show where each word starts.
     """
 
     odd = re.compile(r" \s|\s ")
@@ -70,10 +75,24 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.memo: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn(self, words: list[str]) -> None:
+        plain = [w for w in words if w and " " not in w and not w[-1].isspace()]
+        lines = [plain[at:at + LINE_WORDS] for at in range(0, len(plain), LINE_WORDS)]
+        for line, ids in zip(lines, self.ids(["".join([" " + w for w in line]) for line in lines])):
+            starts = np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")]) * 4
+            if len(starts) == len(line) and starts[0] == 0:
+                cuts = [*starts.tolist(), len(ids)]
+                self.memo.update(zip(line, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
+        rest = [w for w in words if w not in self.memo]
+        self.memo.update(zip(rest, self.ids([" " + w for w in rest])))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian u32."""
         for text in texts:
@@ -83,7 +102,7 @@ class WordEncoder:
                 self.memo.clear()
                 new = list(set(words))
             if new:
-                self.memo.update(zip(new, self.ids([" " + w for w in new])))
+                self.learn(new)
             yield b"".join([*self.ids([first] if first else []), *map(self.memo.__getitem__, words)])
 
 
