@@ -19,7 +19,7 @@ from signalframe.session import materialize, scratch_path
 def chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose id, null included, is in ``verdicts``."""
     ids = verdicts.select(F.struct("doc_id").alias("chosen_id"))
-    return docs.join(ids, F.struct(docs["doc_id"]) == F.col("chosen_id"), "left_semi")
+    return docs.join(ids, F.struct(docs["doc_id"]) == ids["chosen_id"], "left_semi")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,8 +28,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return chosen(docs, simhash.simhash_groups(docs).where("doc_id <=> component_id"))
+    """Keep the document with the smallest id of each group of near duplicates; rows that repeat its id and text go too."""
+    first = materialize(simhash.simhash_groups(docs).where("doc_id <=> component_id").groupBy("doc_id").count(), "first-of-group")
+    once, repeated = first.where("count = 1"), first.where("count > 1")
+    if repeated.isEmpty():
+        return chosen(docs, once)
+    return chosen(docs, once).union(chosen(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,10 +43,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns)
+    """Repeat or leave out documents so that sources reach their target weights; rows of one id get equal copies."""
+    copies = mixing.mix_sources(docs).groupBy(F.struct("doc_id").alias("key")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    whole = docs.select(F.struct("doc_id").alias("key"), F.struct(*docs.columns).alias("row"))
+    return whole.join(copies, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

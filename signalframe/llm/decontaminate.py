@@ -21,13 +21,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalframe.llm.joins import sent_if_small
 from signalframe.session import materialize
 
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CASED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: A side is sent to every executor only up to this many bytes.
-BROADCAST_BYTES = 32 << 20
 
 
 def words_of(text: Column) -> Column:
@@ -58,12 +57,6 @@ def fingerprints(table: DataFrame, widths: list[int]) -> DataFrame:
     return table
 
 
-def sent_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """The stored table, marked for broadcast if its measured bytes allow it; else Spark shuffles the join."""
-    size = table.agg(F.sum(F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
-
-
 def spans(table: DataFrame, widths: list[int], *keep: str) -> DataFrame:
     """One row per window: ``keep``, its first word, width, fingerprint and a 128-bit hash of its words."""
     out = None

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalframe.llm.joins import sent_if_small
 from signalframe.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -74,6 +75,11 @@ def tilted(cells: DataFrame, constraints: dict[str, DataFrame], passes: int = 60
     return now.withColumn("rate", F.round(F.exp("log_rate"), 8)).drop("log_rate")
 
 
+def per_source(table: DataFrame) -> DataFrame:
+    """A table of few rows for each source (``key``), stored and sent to all tasks if small, so no large source fills one task."""
+    return sent_if_small(materialize(table, "per-source"), F.coalesce(F.octet_length("key.source"), F.lit(0)) + 80)
+
+
 def copies_of(docs: DataFrame, most: int = 2) -> DataFrame:
     """Round ``rate`` to ``copies``; docs has doc_id, source, size, rate and target (the source's words)."""
     part = ["source", "class", "part"]
@@ -81,7 +87,7 @@ def copies_of(docs: DataFrame, most: int = 2) -> DataFrame:
         "part", F.pmod(F.xxhash64("doc_id", "size"), F.lit(CLASS_PARTS)))
     counts = dealt.groupBy(*part).agg(F.count("*").alias("count"))
     before = Window.partitionBy("source").orderBy("class", "part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.struct(*part).alias("key"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    offsets = per_source(counts.select(F.struct(*part).alias("key"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")))
     place = F.row_number().over(Window.partitionBy(*part).orderBy(F.xxhash64("doc_id"), "doc_id", "size"))
     ranked = dealt.withColumn("place", place).join(offsets, F.struct(*part) == F.col("key")).withColumn("place", F.col("place") + F.col("offset"))
     whole = F.floor("rate")
@@ -96,7 +102,7 @@ def copies_of(docs: DataFrame, most: int = 2) -> DataFrame:
         F.sum(F.col("size") * copies(p / PHASES)).alias(f"s{p}") for p in range(PHASES)])
     best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"s{p}") - F.col("target")).alias("off"), F.lit(p / PHASES).alias("phase"))
                                  for p in range(PHASES)]))["phase"]
-    phases = sums.select(F.struct("source").alias("key"), best.alias("phase"))
+    phases = per_source(sums.select(F.struct("source").alias("key"), best.alias("phase")))
     return ranked.join(phases, F.struct("source") == F.col("key")).select(
         "doc_id", "source", "size", copies(F.col("phase")).alias("copies"))
 
@@ -107,7 +113,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     cells = materialize(sized.groupBy("source").agg(F.sum("size").alias("size")), "cells")
     targets = materialize(source_targets(cells.withColumnRenamed("size", "source_size"), weights, share, most), "targets")
     rates = tilted(cells, {"source": targets}).select(F.struct("source").alias("key"), "rate")
-    known = targets.select(F.struct("source").alias("own"), "source_size", "target").join(rates, F.col("own") == F.col("key")).drop("own")
+    known = per_source(targets.select(F.struct("source").alias("own"), "source_size", "target").join(rates, F.col("own") == F.col("key")).drop("own"))
     rated = sized.join(known, F.struct("source") == F.col("key")).drop("key")
     chosen = copies_of(rated, most)
     return (chosen.join(known.drop("rate"), F.struct("source") == F.col("key"))

@@ -28,6 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalframe.llm.joins import sent_if_small
 from signalframe.llm.shards import create, opened
 from signalframe.session import materialize
 
@@ -95,9 +96,11 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, sa
             out.close()
             yield pa.RecordBatch.from_pylist([{"path": path, "records": count}])
 
-    first = own.where(F.octet_length("html") >= min_revisit_bytes).groupBy("sha1").agg(F.max("page_id").alias("first"))
-    (own.join(first, "sha1", "left")
-     .select("page_id", "url", "html", F.when(F.octet_length("html") >= min_revisit_bytes, F.col("first")).alias("first"))
+    # few payloads repeat, so this table is mostly small enough to spare the pages a shuffle
+    repeated = materialize(own.where(F.octet_length("html") >= min_revisit_bytes).groupBy("sha1")
+                           .agg(F.max("page_id").alias("first"), F.count("*").alias("pages")).where("pages > 1").drop("pages"), "repeated")
+    (own.join(sent_if_small(repeated, 80), "sha1", "left")
+     .select("page_id", "url", "html", "first")
      .mapInArrow(write, "path string, records bigint").write.parquet(f"{folder}/manifest"))
 
 

@@ -68,5 +68,5 @@ def test_empty_tables(spark):
 
 
 def test_without_broadcasts(spark, monkeypatch):
-    monkeypatch.setattr("signalframe.llm.decontaminate.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("signalframe.llm.joins.BROADCAST_BYTES", 0)
     check(spark, *tables(short=False))
