@@ -5,7 +5,7 @@ curve and the exact AUC first collapse each group to one row per distinct
 probability (with positive and negative counts); running totals in score
 order are then taken per score-range bucket and offset by the buckets
 above, so no ordered window spans a whole group.  The approximate AUC
-collapses further to a fixed number of probability buckets.
+collapses further to buckets cut at quantiles.
 """
 
 from __future__ import annotations
@@ -156,17 +156,22 @@ def roc_auc(scored: DataFrame, keys: list[str] | None = None, buckets: int | Non
     return _groups(scored, keys).join(auc, on=keys, how="left")
 
 
-def approx_roc_auc(scored: DataFrame, keys: list[str] | None = None, buckets: int = 1 << 16) -> DataFrame:
-    """AUC from probabilities bucketed into ``buckets`` equal-width bins of [0, 1].
+def approx_roc_auc(scored: DataFrame, keys: list[str] | None = None, cuts: int = 200) -> DataFrame:
+    """AUC from probabilities bucketed at quantiles of each group's positives.
 
-    Pairs in one bucket count as ties, so the error is at most
-    sum_b pos_b neg_b / (2 P N): exact when distinct scores fall in distinct
-    buckets, and at most 1 / (2 buckets) per unit of score density.  The
-    memory per group is bounded by the bucket count.
+    A bucket is either one of the ``cuts`` + 1 quantile scores alone or the open
+    range between two of them, which holds about 1 / ``cuts`` of the positives at
+    most.  Pairs in one bucket count as ties, so the error stays near
+    1 / (2 ``cuts``) however close the scores lie, and a group has at most
+    2 ``cuts`` + 3 buckets.
     """
     keys = keys or RUN_KEYS
-    b = F.least(F.floor(F.col("probability") * buckets), F.lit(buckets - 1))
-    auc = _auc_from_counts(_score_counts(scored, keys, b), keys)
+    at = [i / cuts for i in range(cuts + 1)]
+    marks = scored.where(F.col("label") == 1).groupBy(*keys).agg(
+        F.array_distinct(F.percentile_approx("probability", at, 100 * cuts)).alias("_cuts"))
+    s = F.col("probability")
+    bucket = 2 * F.size(F.filter("_cuts", lambda c: c < s)) + F.array_contains("_cuts", s).cast("int")
+    auc = _auc_from_counts(_score_counts(scored.join(marks, on=keys), keys, bucket), keys, 1)
     return _groups(scored, keys).join(auc, on=keys, how="left")
 
 

@@ -12,7 +12,7 @@ from signalframe.operators import risk as R
 from signalframe.operators import trades as T
 from signalframe.plans.ingest import canonical_bars
 from signalframe.plans.sql_parts import BARS_CTE
-from signalframe.session import materialize
+from signalframe.session import materialize, stored_by_symbol
 from signalframe.sources.tables import read_table
 
 
@@ -232,36 +232,29 @@ def strategy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ whole jobs
 
-def _write(df: DataFrame, path: str | None) -> None:
-    if path:
-        df.write.mode("overwrite").partitionBy("symbol").parquet(path)
-
-
 def backtest_close_fill(spark: SparkSession, data_dir: str, trades_path: str | None = None,
                         equity_path: str | None = None) -> DataFrame:
     """Close-fill and buy-and-hold backtests: trades, equity and percent metrics.
 
-    With paths given, trades and equity are written partitioned by symbol
-    and the metrics are computed from the written equity table.
+    Trades and equity are written partitioned by symbol, below the checkpoint
+    folder unless paths are given, and the metrics come from the written equity.
     """
     bars = staged_test_bars(spark, data_dir)
     st = strategies(spark, data_dir)
     cf = T.strategy_list(st, "close_fill")
-    trades = T.close_fill_trades(bars, cf)
-    if trades_path and equity_path:
-        trades = materialize(trades, "close-fill-trades")
+    trades = materialize(T.close_fill_trades(bars, cf), "close-fill-trades")
+    stored_by_symbol(T.trade_table(trades, with_fees=False), trades_path, "trades")
     eq = T.equity_from_trades(bars, trades, cf).select(*SERIES_KEYS, "trade_date", "equity").unionByName(
         T.buy_hold_equity(bars, T.strategy_list(st, "buy_hold")).select(*SERIES_KEYS, "trade_date", "equity"))
-    if trades_path and equity_path:
-        _write(T.trade_table(trades, with_fees=False), trades_path)
-        _write(eq, equity_path)
-        eq = spark.read.parquet(equity_path)
-    return R.equity_metrics(R.with_capital(eq, st))
+    return R.equity_metrics(R.with_capital(stored_by_symbol(eq, equity_path, "equity"), st))
 
 
 def backtest_bracket(spark: SparkSession, data_dir: str, trades_path: str | None = None,
                      equity_path: str | None = None) -> DataFrame:
-    """Bracket and fee-paying buy-and-hold backtests: trades, equity and net metrics."""
+    """Bracket and fee-paying buy-and-hold backtests: trades, equity and net metrics.
+
+    Trades and equity are written as in :func:`backtest_close_fill`.
+    """
     bars = staged_test_bars(spark, data_dir)
     st = strategies(spark, data_dir)
     br = T.strategy_list(st, "bracket")
@@ -269,15 +262,8 @@ def backtest_bracket(spark: SparkSession, data_dir: str, trades_path: str | None
     eq = T.equity_from_trades(bars, trades, br).select(*SERIES_KEYS, "trade_date", "equity").unionByName(
         T.buy_hold_net_equity(bars, T.strategy_list(st, "buy_hold_net"))
         .select(*SERIES_KEYS, "trade_date", "equity"))
-    table = T.trade_table(trades, with_fees=True)
-    if trades_path and equity_path:
-        _write(table, trades_path)
-        _write(eq, equity_path)
-        eq = spark.read.parquet(equity_path)
-        table = spark.read.parquet(trades_path)
-    else:
-        # the fee-aware summary reads the equity three times (returns, yearly Sharpe, series list)
-        eq = materialize(eq, "equity")
+    table = stored_by_symbol(T.trade_table(trades, with_fees=True), trades_path, "trades")
+    eq = stored_by_symbol(eq, equity_path, "equity")
     return R.net_metrics(R.with_capital(eq, st), table).select(
         *SERIES_KEYS, "total_return", "final_value", "sharpe", "max_drawdown",
         "trades", "won", "lost", "win_rate")

@@ -101,10 +101,10 @@ def pooled_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_metric_tables(spark: SparkSession, data_dir: str, path: str) -> None:
     """Write one table per metric kind below ``path``."""
     s = staged_scored(spark, data_dir)
-    EV.evaluate_runs(s).write.mode("overwrite").parquet(f"{path}/summary")
-    EV.roc_curve(s).write.mode("overwrite").parquet(f"{path}/roc_curve")
-    EV.confusion_matrix(s).write.mode("overwrite").parquet(f"{path}/confusion_matrix")
-    EV.classification_report(s).write.mode("overwrite").parquet(f"{path}/classification_report")
+    EV.evaluate_runs(s).write.mode("errorifexists").parquet(f"{path}/summary")
+    EV.roc_curve(s).write.mode("errorifexists").parquet(f"{path}/roc_curve")
+    EV.confusion_matrix(s).write.mode("errorifexists").parquet(f"{path}/confusion_matrix")
+    EV.classification_report(s).write.mode("errorifexists").parquet(f"{path}/classification_report")
 
 
 ROC_AUC_SQL = f"WITH {SCORED_CTE} SELECT run_id, model, symbol, auc FROM auc"

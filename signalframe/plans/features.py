@@ -9,7 +9,7 @@ from signalframe.operators import features as FE
 from signalframe.operators import quality as Q
 from signalframe.plans.ingest import canonical_bars
 from signalframe.plans.sql_parts import CLEAN_CTE
-from signalframe.session import materialize
+from signalframe.session import materialize, stored_by_symbol
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +52,13 @@ FEATURE_TABLE_CTE = _STEPS_CTE
 BUILD_FEATURE_TABLE_SQL = f"WITH {_STEPS_CTE} SELECT * FROM ft"
 
 
-def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled feature table used for training, per symbol."""
-    return feature_table(spark, data_dir)
+def build_feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The labelled feature table used for training, per symbol.
 
-
-def write_feature_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Write the feature table partitioned by symbol; returns rows lost per step and symbol."""
-    feature_table(spark, data_dir).write.mode("overwrite").partitionBy("symbol").parquet(path)
-    return FE.feature_steps_lost(clean(spark, data_dir))
+    It is written partitioned by symbol, below the checkpoint folder unless a path
+    is given; ``feature_steps_lost`` reports the rows that each step leaves out.
+    """
+    return stored_by_symbol(feature_table(spark, data_dir), path, "features")
 
 
 LOG_TRANSFORM_SQL = f"WITH {CLEAN_CTE} SELECT symbol, trade_date, ln(1 + vol) AS vol_log, ln(1 + amount) AS amount_log FROM clean"

@@ -8,6 +8,7 @@ from signalframe.columns import COMPUTED_COLUMNS
 from signalframe.operators import indicators as I
 from signalframe.plans.ingest import canonical_bars, staged_bars
 from signalframe.plans.sql_parts import BARS_CTE
+from signalframe.session import stored_by_symbol
 
 
 def _job(groups: list[str]):
@@ -16,15 +17,12 @@ def _job(groups: list[str]):
     return job
 
 
-def compute_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 25 indicator columns and the daily return, recomputed per symbol."""
-    return I.compute_indicators(canonical_bars(spark, data_dir))
+def compute_indicators(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """All 25 indicator columns and the daily return, recomputed per symbol.
 
-
-def write_indicator_table(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write the recomputed indicators partitioned by symbol (overwrite)."""
-    (compute_indicators(spark, data_dir)
-     .write.mode("overwrite").partitionBy("symbol").parquet(path))
+    The table is written partitioned by symbol, below the checkpoint folder unless a path is given.
+    """
+    return stored_by_symbol(I.compute_indicators(canonical_bars(spark, data_dir)), path, "indicators")
 
 
 def pct_change_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,11 +111,11 @@ def write_modelling_outputs(spark: SparkSession, data_dir: str, path: str) -> No
     """Store predictions, fitted selections and scalers, and the chosen model settings."""
     d, cands, folds = _grid(spark, data_dir)
     summary = MO.cv_summary(folds)
-    MO.score_models(d, summary, cands).write.mode("overwrite").partitionBy("symbol").parquet(f"{path}/predictions")
+    MO.score_models(d, summary, cands).write.mode("errorifexists").partitionBy("symbol").parquet(f"{path}/predictions")
     d.select("symbol", "names", "mean", "scale").dropDuplicates(["symbol"]) \
-        .write.mode("overwrite").parquet(f"{path}/scalers_and_selections")
-    summary.write.mode("overwrite").parquet(f"{path}/model_settings")
-    folds.where(F.col("auc").isNull()).write.mode("overwrite").parquet(f"{path}/failed_fits")
+        .write.mode("errorifexists").parquet(f"{path}/scalers_and_selections")
+    summary.write.mode("errorifexists").parquet(f"{path}/model_settings")
+    folds.where(F.col("auc").isNull()).write.mode("errorifexists").parquet(f"{path}/failed_fits")
 
 
 def run_research(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,18 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_by_symbol(df: DataFrame, path: str | None = None, name: str = "table") -> DataFrame:
+    """Write ``df`` partitioned by symbol and continue from the written table.
+
+    Without a ``path`` it goes to a fresh folder below the checkpoint folder; a
+    path that exists already raises.  The schema is kept for reading, which
+    would otherwise take a symbol such as 000300 for a number.
+    """
+    path = path or scratch_path(df.sparkSession, name)
+    df.repartition("symbol").write.mode("errorifexists").partitionBy("symbol").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def spread(df: DataFrame, *keys: str, per_core: int = 4) -> DataFrame:
     """Hash-partition ``df`` by ``keys``, at least as finely as other shuffles.
 

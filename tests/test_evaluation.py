@@ -59,6 +59,14 @@ def test_approx_auc_within_error(spark):
     assert abs(EV.approx_roc_auc(s).first().auc - exact) <= 0.005
 
 
+def test_approx_auc_of_scores_that_lie_close(spark):
+    labels = [i % 2 for i in range(2000)]
+    s = _scored(spark, labels, [0.5 + 1e-8 * (lab + i / 1500) for i, lab in enumerate(labels)])
+    exact = EV.roc_auc(s).first().auc
+    assert 0.6 < exact < 1
+    assert abs(EV.approx_roc_auc(s).first().auc - exact) <= 0.005
+
+
 def test_published_counts_reproduce_metrics(spark):
     # confusion counts that reproduce a published precision / recall / F1 triple
     tp, fp, fn, tn = 27, 30, 341, 580
