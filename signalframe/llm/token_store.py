@@ -25,6 +25,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,7 +37,7 @@ from signalframe.session import materialize
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 STORED = (np.arange(4) < LENGTHS[:, :, None]).reshape(256, 16)
 NULL_ID = np.iinfo(np.int64).min
-MEMO_WORDS = 800_000
+MEMO_WORDS = 1_200_000
 #: Words encoded in one piece, and how byte-level vocabularies write a space.
 LINE_WORDS = 200
 SPACE = "\u0120"
@@ -67,7 +68,7 @@ class WordEncoder:
     begin with a space and so show where each word starts.
     """
 
-    odd = re.compile(r" \s|\s ")
+    odd = re.compile(r"\s\s")
     between = re.compile(r"(?<=\S) (?=\S)")
 
     def __init__(self, path: str):
@@ -94,16 +95,18 @@ class WordEncoder:
         self.memo.update(zip(rest, self.ids([" " + w for w in rest])))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text as little-endian u32."""
-        for text in texts:
-            first, *words = (self.between.split(text) if self.odd.search(text) else text.split(" "))
-            new = list(set(words).difference(self.memo))
-            if len(self.memo) + len(new) > MEMO_WORDS:
-                self.memo.clear()
-                new = list(set(words))
-            if new:
-                self.learn(new)
-            yield b"".join([*self.ids([first] if first else []), *map(self.memo.__getitem__, words)])
+        """Ids of each text as little-endian u32; the new words of all texts are learned together."""
+        cut = [self.between.split(t) if self.odd.search(t) else t.split(" ") for t in texts]
+        heads = self.ids([words.pop(0) for words in cut])
+        words = set().union(*cut)
+        new = words.difference(self.memo)
+        if len(self.memo) + len(new) > MEMO_WORDS:
+            self.memo.clear()
+            new = words
+        if new:
+            self.learn(list(new))
+        for head, rest in zip(heads, cut):
+            yield head + b"".join(map(self.memo.__getitem__, rest))
 
 
 @cache
@@ -113,28 +116,34 @@ def shared_encoder(path: str) -> WordEncoder:
 
 
 def encode(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
-    """(doc_id, ids) of every row; ids are little-endian u32, the end id last."""
+    """(doc_id, ids) of every row: little-endian u32, the end id last, split into byte planes and compressed."""
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        encoder = shared_encoder(tokenizer)
+        encoder, press = shared_encoder(tokenizer), zstandard.ZstdCompressor(level=1)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for at in range(0, len(texts), 500):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, 500), pa.array([i + end for i in encoder.encode(texts[at:at + 500])], pa.binary())],
-                    ["doc_id", "ids"])
+                rows = [press.compress(np.frombuffer(i + end, np.uint8).reshape(-1, 4).T.tobytes()) for i in encoder.encode(texts[at:at + 500])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 500), pa.array(rows, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
 
 
+def staged_ids(rows: pa.Array) -> Iterator[np.ndarray]:
+    """The ids of each row that ``encode`` made."""
+    plain = zstandard.ZstdDecompressor()
+    for row in rows:
+        yield np.frombuffer(plain.decompress(row.as_py()), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def count_ids(encoded: DataFrame) -> DataFrame:
     """(id, count) over all documents, summed per task before the shuffle."""
     def run(batches):
         counts = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                own = np.bincount(np.frombuffer(ids, "<u4"))
+            for at in range(0, batch.num_rows, 500):
+                own = np.bincount(np.concatenate(list(staged_ids(batch.column(0).slice(at, 500)))))
                 if len(own) > len(counts):
                     counts = np.pad(counts, (0, len(own) * 2 - len(counts)))
                 counts[:len(own)] += own
@@ -144,12 +153,27 @@ def count_ids(encoded: DataFrame) -> DataFrame:
     return encoded.select("ids").mapInArrow(run, "id bigint, count bigint").groupBy("id").agg(F.sum("count").alias("count"))
 
 
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """doc_ids and ids of neighbouring rows, up to ``BLOCK_BYTES`` or one row at a time."""
+    keys, rows, size = [], [], 0
+    for batch in batches:
+        for key, ids in zip(batch.column(0).fill_null(NULL_ID).to_pylist(), staged_ids(batch.column(1))):
+            if rows and size + ids.nbytes > BLOCK_BYTES:
+                yield keys, rows
+                keys, rows, size = [], [], 0
+            keys.append(key)
+            rows.append(ids)
+            size += ids.nbytes
+    if rows:
+        yield keys, rows
+
+
 def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> None:
     """Encode the texts and write them in ascending doc_id order into a new dataset folder."""
     spark = docs.sparkSession
-    # Texts are encoded twice, to count ids and to write them: stored ids would take more room than the texts.
-    # The count has as many rows as the vocabulary has ids.
-    ranked = [r[0] for r in count_ids(encode(docs, tokenizer, end_id)).orderBy(F.desc("count"), "id").select("id").collect()]
+    encoded = materialize(encode(docs, tokenizer, end_id), "encoded")
+    # the count has as many rows as the vocabulary has ids
+    ranked = [r[0] for r in count_ids(encoded).orderBy(F.desc("count"), "id").select("id").collect()]
     spark.createDataFrame([(r, i) for r, i in enumerate(ranked)], "rank int, id bigint").coalesce(1).write.parquet(f"{folder}/ranks")
     rank_of = np.zeros(max(ranked, default=0) + 1, np.uint32)
     rank_of[ranked] = np.arange(len(ranked))
@@ -159,31 +183,21 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         path = out = None
         docs_written = ids_written = 0
         first = None
-        for batch in batches:
-            keys = batch.column(0).fill_null(NULL_ID).to_numpy()
-            rows = batch.column(1).to_pylist()
-            at = 0
-            while at < len(rows):
-                end, size = at, 0
-                while end < len(rows) and (end == at or size + len(rows[end]) <= BLOCK_BYTES):
-                    size += len(rows[end])
-                    end += 1
-                ids = np.frombuffer(b"".join(rows[at:end]), "<u4")
-                control, data = pack(shared.value[ids])
-                if out is None:
-                    first = int(keys[0])
-                    path, out = create(folder, ".ids")
-                out.write(np.array([end - at, len(ids), len(data)], "<u4").tobytes() + keys[at:end].astype("<i8").tobytes()
-                          + np.array([len(r) // 4 for r in rows[at:end]], "<u4").tobytes() + control + data)
-                docs_written += end - at
-                ids_written += len(ids)
-                at = end
+        for keys, rows in blocks(batches):
+            ids = np.concatenate(rows)
+            control, data = pack(shared.value[ids])
+            if out is None:
+                first = int(keys[0])
+                path, out = create(folder, ".ids")
+            out.write(np.array([len(rows), len(ids), len(data)], "<u4").tobytes() + np.array(keys, "<i8").tobytes()
+                      + np.array([len(r) for r in rows], "<u4").tobytes() + control + data)
+            docs_written += len(rows)
+            ids_written += len(ids)
         if out is not None:
             out.close()
             yield pa.RecordBatch.from_pylist([{"first_id": first, "path": path, "documents": docs_written, "ids": ids_written}])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    (encode(ordered, tokenizer, end_id)
+    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(write, "first_id bigint, path string, documents bigint, ids bigint").write.parquet(f"{folder}/manifest"))
 
 
