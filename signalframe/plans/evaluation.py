@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalframe.operators import evaluation as EV
 from signalframe.plans.ingest import canonical_bars
 from signalframe.plans.sql_parts import BARS_CTE, histogram_sql
-from signalframe.session import materialize
+from signalframe.session import materialize, scratch_path
 from signalframe.sources.tables import read_table
 
 
@@ -64,9 +64,17 @@ SELECT run_id, model, symbol, n, n_prob, auc, tp, fp, fn, tn, {_r('tp + tn', 'n'
 FROM cm JOIN auc USING (run_id, model, symbol)"""
 
 
-def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classification quality of every stored model run per symbol."""
-    return EV.evaluate_runs(staged_scored(spark, data_dir))
+def evaluate_runs(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Classification quality of every stored model run per symbol.
+
+    Writes one table per kind of metric below ``path``, or below the checkpoint folder.
+    """
+    s = staged_scored(spark, data_dir)
+    path = path or scratch_path(spark, "metrics")
+    for name, table in (("roc_curve", EV.roc_curve), ("confusion_matrix", EV.confusion_matrix),
+                        ("classification_report", EV.classification_report)):
+        table(s).write.mode("errorifexists").parquet(f"{path}/{name}")
+    return materialize(EV.evaluate_runs(s), path=f"{path}/summary")
 
 
 POOLED_EVALUATION_SQL = f"""WITH {SCORED_CTE},
@@ -98,15 +106,6 @@ def pooled_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.evaluate_runs(staged_scored(spark, data_dir), ["run_id", "model"])
 
 
-def write_metric_tables(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write one table per metric kind below ``path``."""
-    s = staged_scored(spark, data_dir)
-    EV.evaluate_runs(s).write.mode("errorifexists").parquet(f"{path}/summary")
-    EV.roc_curve(s).write.mode("errorifexists").parquet(f"{path}/roc_curve")
-    EV.confusion_matrix(s).write.mode("errorifexists").parquet(f"{path}/confusion_matrix")
-    EV.classification_report(s).write.mode("errorifexists").parquet(f"{path}/classification_report")
-
-
 ROC_AUC_SQL = f"WITH {SCORED_CTE} SELECT run_id, model, symbol, auc FROM auc"
 
 
@@ -181,7 +180,7 @@ SELECT run_id, symbol, CAST(row_number() OVER (PARTITION BY run_id, symbol
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models side by side per run and symbol, best AUC first."""
-    return EV.compare_models(evaluate_runs(spark, data_dir))
+    return EV.compare_models(EV.evaluate_runs(staged_scored(spark, data_dir)))
 
 
 BEST_MODEL_SQL = f"""WITH c AS ({COMPARE_MODELS_SQL})

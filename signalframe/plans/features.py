@@ -163,11 +163,14 @@ p AS (SELECT symbol, feature, avg(x) AS m, CASE WHEN stddev_pop(x) = 0 THEN 1.0
 SELECT u.symbol, u.trade_date, u.feature, u.split, (u.x - p.m) / p.s AS z FROM u JOIN p USING (symbol, feature)"""
 
 
-def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train-fitted z-scores of every feature for every row, in long form."""
+def standardize(spark: SparkSession, data_dir: str, scaler_path: str | None = None) -> DataFrame:
+    """Train-fitted z-scores of every feature for every row, in long form.
+
+    The means and scales are written as a table, for scoring later rows.
+    """
     # the scaler is fitted on the split table and then applied to it: stage it once
     split = materialize(split_table(spark, data_dir), "split")
-    scaler = FE.fit_scaler(split, FEATURE_COLUMNS)
+    scaler = materialize(FE.fit_scaler(split, FEATURE_COLUMNS), "scaler", scaler_path)
     return FE.standardize_long(split, scaler, FEATURE_COLUMNS)
 
 

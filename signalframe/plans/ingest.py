@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalframe.columns import VALUE_COLUMNS
 from signalframe.plans.sql_parts import BARS_CTE, EARLIEST_BARS_CTE, LINES_CTE
-from signalframe.session import materialize
+from signalframe.session import materialize, scratch_path, stored_by_symbol
 from signalframe.sources import bars as B
 from signalframe.sources.tables import read_table
 
@@ -43,17 +43,17 @@ def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_BAR_FEED_SQL = f"WITH {BARS_CTE} SELECT * FROM bars"
 
 
-def ingest_bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One canonical bar per (symbol, trade_date), latest delivery winning."""
-    return canonical_bars(spark, data_dir)
+def ingest_bar_feed(spark: SparkSession, data_dir: str, bars_path: str | None = None,
+                    quarantine_path: str | None = None) -> DataFrame:
+    """One canonical bar per (symbol, trade_date), latest delivery winning.
 
-
-def ingest_to_table(spark: SparkSession, data_dir: str, bars_path: str,
-                    quarantine_path: str) -> None:
-    """Write the bars table (partitioned by symbol) and the invalid-date quarantine."""
+    Writes the bars table by symbol, and the lines with unusable dates with
+    their raw values.  Without paths both go below the checkpoint folder; a
+    path that exists already raises, so no earlier table is replaced.
+    """
     raw = feed(spark, data_dir)
-    B.write_bars(B.ingest_bar_feed(raw), bars_path)
-    B.write_quarantine(raw, quarantine_path)
+    materialize(B.invalid_date_lines(raw), "unusable-dates", quarantine_path)
+    return stored_by_symbol(B.ingest_bar_feed(raw), bars_path, "bars")
 
 
 SCAN_BARS_SQL = f"WITH {BARS_CTE} SELECT symbol, trade_date, {_VALUES} FROM bars"
@@ -88,12 +88,18 @@ def default_cutoff(raw: DataFrame) -> str:
     return mid.strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
-def refresh_bar_cache(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
-    """The cache as of ``cutoff`` refreshed with the keys delivered later."""
+def refresh_bar_cache(spark: SparkSession, data_dir: str, cutoff: str | None = None,
+                      path: str | None = None) -> DataFrame:
+    """Write the cache as of ``cutoff``, append the keys delivered later and return it whole.
+
+    Without a ``path`` the cache goes below the checkpoint folder.
+    """
     raw = feed(spark, data_dir)
     cutoff = cutoff or default_cutoff(raw)
-    cache = B.initial_cache(raw, cutoff)
-    return B.refresh_bar_cache(cache, raw, cutoff)
+    path = path or scratch_path(spark, "bar-cache")
+    stored_by_symbol(B.initial_cache(raw, cutoff), path)
+    B.append_missing_to_cache(path, raw, cutoff)
+    return spark.read.schema(B.earliest_bars(raw).schema).parquet(path).select(*B.BAR_OUTPUT)
 
 
 def _raw_value(c: str) -> str:
@@ -117,9 +123,9 @@ WITH x AS (
 """
 
 
-def quarantine_bad_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw line that cannot enter a clean series, once per reason."""
-    return B.quarantine_bad_bars(feed(spark, data_dir))
+def quarantine_bad_bars(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write every raw line that cannot enter a clean series, once per reason."""
+    return materialize(B.quarantine_bad_bars(feed(spark, data_dir)), "bad-bars", path)
 
 
 FETCH_REQUEST_AUDIT_SQL = """

@@ -15,7 +15,7 @@ from signalframe.operators import trades as T
 from signalframe.plans import backtest as BT
 from signalframe.plans.features import split_table
 from signalframe.plans.ingest import canonical_bars
-from signalframe.session import materialize
+from signalframe.session import materialize, scratch_path, stored_by_symbol
 from signalframe.sources.tables import read_table
 
 
@@ -97,9 +97,13 @@ def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return MO.score_models(d, MO.cv_summary(folds), cands)
 
 
-def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole modelling job from raw deliveries to stored test-set predictions."""
-    return score_models(spark, data_dir)
+def train_and_score(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Whole modelling job from raw deliveries to stored test-set predictions.
+
+    Writes predictions, selections with their scalers, model settings, failed
+    fits and skipped symbols below ``path``, or below the checkpoint folder.
+    """
+    return write_modelling_outputs(spark, data_dir, path or scratch_path(spark, "modelling"))
 
 
 def skipped_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,15 +111,16 @@ def skipped_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_rows(split_table(spark, data_dir)).where(F.col("train_rows") < LEAST_TRAIN_ROWS)
 
 
-def write_modelling_outputs(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Store predictions, fitted selections and scalers, and the chosen model settings."""
+def write_modelling_outputs(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Store the outputs of the modelling job below ``path`` and return the stored predictions."""
     d, cands, folds = _grid(spark, data_dir)
     summary = MO.cv_summary(folds)
-    MO.score_models(d, summary, cands).write.mode("errorifexists").partitionBy("symbol").parquet(f"{path}/predictions")
     d.select("symbol", "names", "mean", "scale").dropDuplicates(["symbol"]) \
         .write.mode("errorifexists").parquet(f"{path}/scalers_and_selections")
     summary.write.mode("errorifexists").parquet(f"{path}/model_settings")
     folds.where(F.col("auc").isNull()).write.mode("errorifexists").parquet(f"{path}/failed_fits")
+    skipped_symbols(spark, data_dir).write.mode("errorifexists").parquet(f"{path}/skipped_symbols")
+    return stored_by_symbol(MO.score_models(d, summary, cands), f"{path}/predictions")
 
 
 def run_research(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,15 +64,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Compute ``df`` once into a Parquet table below the shared checkpoint folder
-    and continue from that table, cutting the lineage.
+def materialize(df: DataFrame, name: str = "stage", path: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a Parquet table and continue from that table, cutting the lineage.
+
+    Without a ``path`` it goes to a fresh folder below the shared checkpoint
+    folder; a path that exists already raises.
 
     Unlike an unpersisted ``checkpoint()``, the plan runs a single time, and
     the table survives the loss of any executor.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = path or scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from signalframe.columns import FETCH_COLUMNS, KEY, PRICE_COLUMNS, VALUE_COLUMNS
 from signalframe.functions import nan_to_null, parse_trade_date
+from signalframe.session import materialize
 
 BAR_OUTPUT = ["symbol", "trade_date"] + VALUE_COLUMNS + FETCH_COLUMNS
 
@@ -92,17 +93,6 @@ def invalid_date_lines(feed: DataFrame) -> DataFrame:
     return feed.where(parse_trade_date("trade_date").isNull())
 
 
-def write_bars(bars: DataFrame, path: str) -> None:
-    """Write the bars table partitioned by symbol; a rerun overwrites it whole."""
-    (bars.repartition("symbol")
-     .write.mode("overwrite").partitionBy("symbol").parquet(path))
-
-
-def write_quarantine(feed: DataFrame, path: str) -> None:
-    """Write the lines with unusable dates, raw text kept for chasing the vendor."""
-    invalid_date_lines(feed).write.mode("overwrite").parquet(path)
-
-
 class EmptyScanError(ValueError):
     """Raised when a bar scan matches no rows."""
 
@@ -142,16 +132,6 @@ def initial_cache(feed: DataFrame, cutoff: str) -> DataFrame:
     return earliest_bars(feed.where(F.col("fetched_at") <= F.to_timestamp(F.lit(cutoff))))
 
 
-def refresh_bar_cache(cache: DataFrame, feed: DataFrame, cutoff: str) -> DataFrame:
-    """Read-through refresh: append, for each key the cache lacks, its earliest
-    valid line delivered after ``cutoff``.  Cached rows never change, so a
-    second refresh adds nothing.  Returns the whole refreshed cache.
-    """
-    fresh = earliest_bars(feed.where(F.col("fetched_at") > F.to_timestamp(F.lit(cutoff))))
-    missing = fresh.join(cache.select(*KEY), on=KEY, how="left_anti")
-    return cache.select(*BAR_OUTPUT).unionByName(missing.select(*BAR_OUTPUT))
-
-
 def append_missing_to_cache(cache_path: str, feed: DataFrame, cutoff: str) -> int:
     """Append the missing keys to a cache table stored at ``cache_path``.
 
@@ -159,10 +139,9 @@ def append_missing_to_cache(cache_path: str, feed: DataFrame, cutoff: str) -> in
     them at the end, so a failed write leaves the existing cache readable.
     Returns the number of rows appended.
     """
-    spark = feed.sparkSession
-    cache = spark.read.parquet(cache_path)
-    fresh = earliest_bars(feed.where(F.col("fetched_at") > F.to_timestamp(F.lit(cutoff))))
-    missing = fresh.join(cache.select(*KEY), on=KEY, how="left_anti").select(*BAR_OUTPUT)
+    fresh = earliest_bars(feed.where(F.col("fetched_at") > F.to_timestamp(F.lit(cutoff)))).select(*BAR_OUTPUT)
+    cache = feed.sparkSession.read.schema(fresh.schema).parquet(cache_path)  # else a symbol such as 000300 reads as a number
+    missing = materialize(fresh.join(cache.select(*KEY), on=KEY, how="left_anti"), "missing-bars")
     n = missing.count()
     if n:
         missing.write.mode("append").partitionBy("symbol").parquet(cache_path)

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from signalframe.plans import ingest as P
@@ -107,13 +108,23 @@ def test_cache_refresh_appends_only_missing_keys(spark, sf001, tmp_path):
     assert full.count() == B.earliest_bars(raw).count()
 
 
-def test_ingest_writes_partitioned_table_idempotently(spark, sf001, tmp_path):
-    bars_path, q_path = str(tmp_path / "bars"), str(tmp_path / "quarantine")
-    P.ingest_to_table(spark, sf001, bars_path, q_path)
-    P.ingest_to_table(spark, sf001, bars_path, q_path)
-    written = spark.read.parquet(bars_path)
-    assert written.count() == P.canonical_bars(spark, sf001).count()
-    assert spark.read.parquet(q_path).count() == B.invalid_date_lines(P.feed(spark, sf001)).count()
+def test_ingest_writes_the_same_tables_again_and_replaces_none(spark, odd, tmp_path):
+    first, second = [P.ingest_bar_feed(spark, odd, str(tmp_path / f"bars{i}"), str(tmp_path / f"dates{i}")) for i in (1, 2)]
+    bars = P.canonical_bars(spark, odd)
+    for written in (first, second):
+        assert written.exceptAll(bars).isEmpty() and bars.exceptAll(written).isEmpty()
+    assert any(p.name.startswith("symbol=") for p in (tmp_path / "bars1").iterdir())
+    bad = B.invalid_date_lines(P.feed(spark, odd))
+    assert spark.read.parquet(str(tmp_path / "dates2")).exceptAll(bad).isEmpty() and bad.count() > 0
+    with pytest.raises(AnalysisException, match="exists"):
+        P.ingest_bar_feed(spark, odd, str(tmp_path / "bars1"))
+
+
+def test_jobs_leave_their_tables(spark, sf001, tmp_path):
+    cache = P.refresh_bar_cache(spark, sf001, path=str(tmp_path / "cache"))
+    assert cache.count() == spark.read.parquet(str(tmp_path / "cache")).count() > 0
+    bad = P.quarantine_bad_bars(spark, sf001, str(tmp_path / "bad"))
+    assert bad.count() == spark.read.parquet(str(tmp_path / "bad")).count() > 0
 
 
 def test_scan_with_pushed_down_bounds_equals_filtered_ingest(spark, odd):
