@@ -1,17 +1,18 @@
 """Quality classifier from interpolated modified Kneser-Ney models.
 
-Two character n-gram models of words are fitted on labelled documents: one on
-trusted text, one on rejected text (low quality or toxic).  A document's
-``perplexity`` is that of the trusted model per byte of its distinct words.  Its ``contrast`` is
-the largest amount, in nats, by which the rejected model expects a single word
-better than the trusted one, so one insult in a long clean text still shows.
-A document is kept if both lie within limits set, for each language, from
-quantiles of trusted documents outside the fit.
-
-Counting and smoothing are Spark joins of count tables, split by context.  Each
-word counts once per document, so no long document rules the model.  The fit
-reads at most about ``fit_rows`` documents of each kind, which bounds the model
-that is sent to the executors; every document is scored whole.
+Two character n-gram models of running text are fitted on labelled documents:
+one on trusted text, one on rejected text (low quality or toxic).  Repeats
+count, and n-grams cross the edges of words.  A document's ``perplexity`` is that
+of the trusted model per character.  Its ``contrast`` is the largest amount, in
+nats, by which the rejected model expects any one passage better than the
+trusted one: one insult in a long clean text shows, and so do repeated words,
+which add up.  A document is kept if both lie within limits set, for each
+language, from quantiles of trusted documents held out of the fit.
+
+Documents are packed into parts of a few megabytes, and each part is reduced to
+its distinct n-grams with their counts.  All labelled text is counted, and the counts
+are summed, smoothed and sent back to the parts by joins of tables that are
+split by n-gram, so the model can grow with the corpus.
 
 Defined cases: a null or blank text has perplexity 1 and contrast 0 and is kept;
 languages without trusted documents, null included, use the limits over all
@@ -22,188 +23,152 @@ repeat their scores; other columns are ignored.
 from __future__ import annotations
 
 from functools import reduce
-from math import exp, log
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.session import materialize
+from signalframe.llm import shards
+from signalframe.llm.hashing import window_hashes
+from signalframe.llm.joins import sent_if_small
+from signalframe.session import materialize, scratch_path
 
 START, END = "\x02", "\x03"
-MEMO_WORDS = 300_000
-POWERS = np.array([0x9E3779B97F4A7C15, 0xD1342543DE82EF95], np.uint64)
-SPACE = r"[\x20\x09-\x0D]+"
-
-
-def top_grams(words: DataFrame, order: int) -> DataFrame:
-    """(kind, gram, count): for each character of each word, it and up to ``order`` - 1 before it."""
-    marked = F.concat(F.lit(START), "word", F.lit(END))
-    at = words.select("kind", "count", marked.alias("w"), F.explode_outer(F.sequence(F.lit(2), F.length(marked))).alias("i"))
-    first = F.greatest(F.lit(1), F.col("i") - order + 1)
-    return (at.select("kind", "count", F.substring(F.col("w"), first, F.col("i") - first + 1).alias("gram"))
-            .groupBy("kind", "gram").agg(F.sum("count").alias("count")))
-
-
-def smoothed(top: DataFrame, order: int) -> DataFrame:
-    """(kind, gram, log_p, log_back): interpolated probability, and the weight left to shorter grams after it."""
-    top = materialize(top, "grams")
-    levels = {order: top.where(F.length("gram") == order)}
-    for size in range(order - 1, 0, -1):  # shorter grams count the characters seen before them, or words they begin
-        shorter = levels[size + 1].groupBy("kind", F.substring("gram", 2, size).alias("gram")).agg(F.count("*").alias("count"))
-        levels[size] = shorter.union(top.where(F.length("gram") == size))
-    levels = {size: materialize(level, "grams") for size, level in levels.items()}
-    sizes = {r.kind: r.n for r in levels[1].groupBy("kind").agg(F.count("*").alias("n")).collect()}
-    shorter = levels[1].select("kind").distinct().withColumn("gram", F.lit("")).withColumn(
-        "p", reduce(lambda c, k: c.when(F.col("kind") == k, 1.0 / (sizes[k] + 1)), sizes, F.when(F.lit(False), 1.0)))
-    tables = []
+PART_CHARS = 4_000_000
+KINDS = ("trusted", "rejected")
+
+
+def windows(texts: list[str | None], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Code points of all texts, and of each n-gram its start and number; last the n-grams in each text.
+
+    Every character and the end of a text close one n-gram; a blank text has none.
+    Numbers follow first appearance, so equal texts always give equal numbers.
+    """
+    lines = [" ".join((t or "").split()) for t in texts]
+    marked = [START * (order - 1) + line + END if line else "" for line in lines]
+    codes = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4")
+    sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+    counts = np.maximum(0, sizes - order + 1)
+    starts = np.arange(counts.sum()) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts)
+    numbers, _ = pd.factorize(window_hashes(codes.astype(np.uint64), order)[starts])
+    return codes, starts, numbers, counts
+
+
+def packed(docs: DataFrame, order: int) -> DataFrame:
+    """(part, path, grams, trusted, rejected): parts of the documents in files, their distinct n-grams and counts by kind."""
+    folder = scratch_path(docs.sparkSession, "text-parts")
+
+    def pack(rows: pa.RecordBatch) -> pa.RecordBatch:
+        codes, starts, numbers, counts = windows(rows.column("text").to_pylist(), order)
+        first = np.zeros(numbers.max(initial=-1) + 1, np.int64)
+        first[numbers[::-1]] = starts[::-1]
+        line = codes[first[:, None] + np.arange(order)].tobytes().decode("utf-32-le")
+        kind = np.repeat(rows.column("fitted").fill_null(-1).to_numpy(zero_copy_only=False), counts)
+        found = [np.bincount(numbers[kind == k], minlength=len(first)) for k in range(len(KINDS))]
+        path, file = shards.create(folder, ".arrow")
+        with file, pa.ipc.new_stream(file, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_batch(rows)
+        grams = [line[i:i + order] for i in range(0, len(line), order)]
+        return pa.RecordBatch.from_arrays([pa.array([path]), pa.array([grams], pa.list_(pa.string())), *[pa.array([n], pa.list_(pa.int64())) for n in found]],
+                                          ["path", "grams", *KINDS])
+
+    def run(batches):
+        for batch in batches:
+            part = np.cumsum([len(t or "") for t in batch.column("text").to_pylist()]) // PART_CHARS
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+            for a, b in zip(cuts, cuts[1:]):
+                if b > a:
+                    yield pack(batch.slice(a, b - a))
+
+    parts = docs.mapInArrow(run, "path string, grams array<string>, trusted array<bigint>, rejected array<bigint>")
+    return materialize(parts.withColumn("part", F.monotonically_increasing_id()), "parts")
+
+
+def smoothed(grams: DataFrame, order: int) -> DataFrame:
+    """(gram, trusted, rejected) with the counts of each n-gram, 0 included, replaced by its log probabilities."""
+    levels = {order: materialize(grams, "grams")}
+    for size in range(order - 1, 0, -1):  # shorter grams count the characters seen before them
+        levels[size] = materialize(levels[size + 1].groupBy(F.substring("gram", 2, size).alias("gram")).agg(
+            *[F.sum((F.col(k) > 0).cast("bigint")).alias(k) for k in KINDS]), "grams")
+    letters = levels[1].agg(*[F.sum((F.col(k) > 0).cast("bigint")).alias(k) for k in KINDS]).first()
+    shorter = None
     for size in range(1, order + 1):
-        often = levels[size].groupBy("kind").agg(*[F.sum((F.col("count") == i).cast("int")).alias(f"n{i}") for i in (1, 2, 3, 4)])
-        y = F.col("n1") / F.greatest(F.col("n1") + 2 * F.col("n2"), F.lit(1))
-        taken = [F.greatest(F.lit(0.1), i - (i + 1) * y * F.col(f"n{i + 1}") / F.greatest(F.col(f"n{i}"), F.lit(1))) for i in (1, 2, 3)]
-        off = often.select("kind", *[F.least(F.lit(float(i)), t).alias(f"d{i}") for i, t in zip((1, 2, 3), taken)])
-        cut = F.when(F.col("count") == 1, F.col("d1")).when(F.col("count") == 2, F.col("d2")).otherwise(F.col("d3"))
-        rows = levels[size].join(F.broadcast(off), "kind").select(  # one row per kind
-            "kind", "gram", "count", F.least(cut, F.col("count")).alias("cut"), F.substring("gram", 1, size - 1).alias("before"))
-        context = rows.groupBy("kind", "before").agg(F.sum("count").alias("total"), F.sum("cut").alias("left"))
-        inner = shorter.select("kind", F.col("gram").alias("inner"), F.col("p").alias("inner_p"))
-        level = rows.withColumn("inner", F.substring("gram", 2, size - 1)).join(context, ["kind", "before"]).join(inner, ["kind", "inner"]).select(
-            "kind", "gram", ((F.col("count") - F.col("cut")) / F.col("total") + F.col("left") / F.col("total") * F.col("inner_p")).alias("p"))
-        shorter = materialize(level, "smoothed")
-        tables += [shorter.select("kind", "gram", F.log("p").alias("log_p"), F.lit(None).cast("double").alias("log_back")),
-                   context.select("kind", F.col("before").alias("gram"), F.lit(None).cast("double"), F.log(F.col("left") / F.col("total")))]
-    return reduce(DataFrame.union, tables).groupBy("kind", "gram").agg(F.max("log_p").alias("log_p"), F.max("log_back").alias("log_back"))
-
-
-def gram_keys(codes: np.ndarray, most: int) -> list[np.ndarray]:
-    """For sizes 0 to ``most``: a 64-bit key of the last characters up to each place."""
-    keys = [np.zeros(len(codes), np.uint64)]
-    for size in range(1, most + 1):
-        longer = (codes + np.uint64(1)) * POWERS[0]
-        longer[1:] += keys[-1][:-1] * POWERS[1]
-        keys.append(longer)
-    return keys
-
-
-def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-
-
-class Model:
-    """Sorted gram keys with log probabilities (NaN if only a context) and back-off weights."""
-
-    def __init__(self, grams: list[str], log_p: np.ndarray, log_back: np.ndarray):
-        keys = np.array([gram_keys(code_points(g), len(g))[-1][-1] if g else 0 for g in grams], np.uint64)
-        order = np.argsort(keys)
-        self.keys, self.log_p, self.log_back = keys[order], log_p[order], np.nan_to_num(log_back[order])
-        self.unseen = -log(np.count_nonzero(~np.isnan(log_p) & np.array([len(g) == 1 for g in grams])) + 1)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return at, self.keys[at] == keys
-
-    def surprise(self, keys: list[np.ndarray], known: np.ndarray) -> np.ndarray:
-        """Nats for each character, given how many characters of its word are known with it."""
-        out = np.zeros(len(known))
-        open_ = np.flatnonzero(known > 1)
-        for size in range(len(keys) - 1, 0, -1):
-            fits = known[open_] >= size
-            asked = open_[fits]
-            at, there = self.find(keys[size][asked])
-            there &= ~np.isnan(self.log_p[at])
-            out[asked[there]] -= self.log_p[at[there]]
-            missed = asked[~there]
-            at, there = self.find(keys[size - 1][missed - 1])
-            out[missed[there]] -= self.log_back[at[there]]
-            open_ = np.concatenate([open_[~fits], missed])
-        out[open_] -= self.unseen
-        return out
-
-
-class Surprise:
-    """Surprise of words in nats under the trusted and the rejected model, remembered between batches."""
-
-    def __init__(self, models: list[Model], order: int):
-        self.models, self.order = models, order
-        self.clear()
-
-    def clear(self) -> None:
-        self.place: dict[bytes, int] = {}
-        self.nats = np.zeros((0, 2))
-
-    def learn(self, words: set[bytes]) -> None:
-        if len(self.place) > MEMO_WORDS:
-            self.clear()
-        new = [w for w in words if w not in self.place]
-        if not new:
-            return
-        texts = [START + w.decode() + END for w in new]
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        starts = np.cumsum(sizes) - sizes
-        keys = gram_keys(code_points("".join(texts)), self.order)
-        known = np.minimum(np.arange(len(keys[0])) - np.repeat(starts, sizes) + 1, self.order)
-        nats = np.stack([np.add.reduceat(m.surprise(keys, known), starts) for m in self.models], axis=1)
-        self.place.update(zip(new, range(len(self.nats), len(self.nats) + len(new))))
-        self.nats = np.concatenate([self.nats, nats])
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return self.nats[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))]
-
-
-def fit(docs: DataFrame, labels: DataFrame, order: int) -> list[Model]:
-    """Log probabilities and back-off weights of the trusted (kind 0) and the rejected (kind 1) model."""
-    texts = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("kind", F.explode_outer(F.array_distinct(F.split("text", SPACE))).alias("word"))
-    words = texts.where("word <> ''").groupBy("kind", "word").count()
-    models = [({}, {}), ({}, {})]
-    table = smoothed(top_grams(words, order), order).select("kind", "gram", "log_p", "log_back").toArrow()
-    kind, log_p, log_back = (table.column(c).to_numpy() for c in ("kind", "log_p", "log_back"))
-    grams = table.column("gram").to_pylist()
-    rows = [np.flatnonzero(kind == k) for k in (0, 1)]
-    return [Model([grams[i] for i in r], log_p[r], log_back[r]) for r in rows if len(r)]
-
-
-def score(docs: DataFrame, models: list[Model], order: int) -> DataFrame:
-    """doc_id, lang, perplexity and contrast of every row."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+        often = levels[size].agg(*[F.sum((F.col(k) == i).cast("bigint")).alias(f"{k}{i}") for k in KINDS for i in (1, 2, 3, 4)]).first()
+        rows = levels[size].withColumn("before", F.substring("gram", 1, size - 1))
+        for k in KINDS:
+            n = [often[f"{k}{i}"] or 0 for i in (1, 2, 3, 4)]
+            y = n[0] / max(1, n[0] + 2 * n[1])
+            off = [min(float(i), max(0.1, i - (i + 1) * y * n[i] / max(1, n[i - 1]))) for i in (1, 2, 3)]
+            cut = F.when(F.col(k) == 0, 0.0).when(F.col(k) == 1, off[0]).when(F.col(k) == 2, off[1]).otherwise(off[2])
+            rows = rows.withColumn(f"{k}_cut", cut)
+        context = rows.groupBy("before").agg(*[F.sum(c).alias(f"{c}_all") for k in KINDS for c in (k, f"{k}_cut")])
+        rows = rows.join(context, "before")
+        if shorter is None:  # one more letter stands for all unseen ones
+            rows = rows.select("*", *[F.lit(1.0 / ((letters[k] or 0) + 1)).alias(f"{k}_p") for k in KINDS])
+        else:
+            inner = shorter.select(F.col("gram").alias("inner"), *[F.col(k).alias(f"{k}_p") for k in KINDS])
+            rows = rows.withColumn("inner", F.substring("gram", 2, size - 1)).join(inner, "inner")
+        p = [F.when(F.col(f"{k}_all") == 0, F.col(f"{k}_p")).otherwise(
+            (F.col(k) - F.col(f"{k}_cut") + F.col(f"{k}_cut_all") * F.col(f"{k}_p")) / F.col(f"{k}_all")).alias(k) for k in KINDS]
+        shorter = materialize(rows.select("gram", *p), "smoothed")
+    return shorter.select("gram", *[F.log(k).alias(k) for k in KINDS])
+
+
+def largest_rise(steps: np.ndarray) -> float:
+    """The largest sum of neighbouring steps, 0 if none is positive."""
+    height = np.concatenate(([0.0], np.cumsum(steps)))
+    return float((height - np.minimum.accumulate(height)).max())
+
+
+def score(parts: DataFrame, log_p: DataFrame, order: int, kind: str) -> DataFrame:
+    """doc_id, lang, held_out, perplexity and contrast of every row in the parts."""
+    asked = parts.select("part", F.posexplode("grams").alias("number", "gram"))
+    known = asked.join(log_p, "gram").groupBy("part").agg(F.collect_list(F.struct(
+        "number", *[F.col(k).cast("float").alias(k) for k in KINDS])).alias("known"))
 
     def run(batches):
-        surprise = Surprise(shared.value, order)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                texts = [list(set((t.as_py() or b"").split())) for t in batch.column(2).cast(pa.binary())]
-                surprise.learn(set().union(*texts))
-                perplexity, contrast = [], []
-                for words in texts:
-                    nats = surprise.of(words)
-                    length = sum(map(len, words)) + len(words)
-                    perplexity.append(exp(min(50.0, nats[:, 0].sum() / max(1, length))))
-                    contrast.append(float((nats[:, 0] - nats[:, 1]).max(initial=0.0)))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(perplexity), pa.array(contrast)],
-                                                 ["doc_id", "lang", "perplexity", "contrast"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "lang", "text").mapInArrow(run, f"doc_id {kind}, lang string, perplexity double, contrast double")
-
-
-def classify(docs: DataFrame, labels: DataFrame, fit_rows: int = 3000, order: int = 4, quantile: float = 0.99,
+        for batch in batches:
+            for path, values in zip(batch.column("path").to_pylist(), batch.column("known")):
+                with shards.opened(path) as file:
+                    rows = pa.ipc.open_stream(file).read_all().combine_chunks().to_batches()[0]
+                _, _, numbers, counts = windows(rows.column("text").to_pylist(), order)
+                nats = np.zeros((len(KINDS), numbers.max(initial=-1) + 1))
+                if values.is_valid:
+                    at, *log_ps = (values.values.field(i).to_numpy(zero_copy_only=False) for i in range(1 + len(KINDS)))
+                    nats[:, at] = -np.stack(log_ps)
+                ends = np.cumsum(counts)
+                surprise, gain = nats[0][numbers], (nats[0] - nats[1])[numbers]
+                spans = list(zip((ends - counts).tolist(), ends.tolist()))
+                perplexity = [float(np.exp(surprise[a:b].mean())) if b > a else 1.0 for a, b in spans]
+                contrast = [largest_rise(gain[a:b]) for a, b in spans]
+                yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in ("doc_id", "lang", "held_out")], pa.array(perplexity), pa.array(contrast)],
+                                                 ["doc_id", "lang", "held_out", "perplexity", "contrast"])
+
+    return parts.select("part", "path").join(known, "part", "left").select("path", "known").mapInArrow(
+        run, f"doc_id {kind}, lang string, held_out boolean, perplexity double, contrast double")
+
+
+def classify(docs: DataFrame, labels: DataFrame, held_out: float = 0.2, order: int = 4, quantile: float = 0.99,
              perplexity_room: float = 2.0, contrast_room: float = 2.5) -> DataFrame:
     """doc_id, lang, perplexity, contrast and kept of every row.
 
-    ``labels`` has doc_id, quality (1 good) and toxic (1 toxic).  A limit is the
-    language's ``quantile`` of trusted documents times the room given.
+    ``labels`` has doc_id, quality (1 good) and toxic (1 toxic).  The share
+    ``held_out`` of trusted documents sets the limits, all others are fitted.  A limit is the
+    language's ``quantile`` of held-out documents times the room given.
     """
     kind = F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), 0).otherwise(1)
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", kind.alias("kind")).groupBy("doc_id").agg(F.max("kind").alias("kind"))
-    counts = {r["kind"]: r["count"] for r in known.groupBy("kind").count().collect()}
-    rate = F.when(F.col("kind") == 0, min(0.5, fit_rows / counts.get(0, 1))).otherwise(min(1.0, fit_rows / counts.get(1, 1)))
-    split = known.withColumn("fitted", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < rate * (1 << 30))
-    models = fit(docs, split.where("fitted").select("doc_id", "kind"), order)
-    if len(models) < 2:
+    held = (F.col("kind") == 0) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(held_out * (1 << 30)))
+    split = materialize(known.select("doc_id", held.alias("held_out"), F.when(~held, F.col("kind")).alias("fitted")), "labels")
+    if split.agg(F.count_distinct("fitted")).first()[0] < 2:
         return docs.select("doc_id", "lang", F.lit(1.0).alias("perplexity"), F.lit(0.0).alias("contrast"), F.lit(True).alias("kept"))
-    scored = materialize(score(docs, models, order), "scores")
-    trusted = scored.join(split.where("kind = 0 AND NOT fitted").select("doc_id"), "doc_id")
+    texts = docs.select("doc_id", "lang", "text").join(sent_if_small(split, 16), "doc_id", "left")
+    parts = packed(texts, order)
+    grams = parts.select(F.explode(F.arrays_zip("grams", *KINDS)).alias("g")).groupBy(F.col("g.grams").alias("gram")).agg(*[F.sum(f"g.{k}").alias(k) for k in KINDS])
+    scored = materialize(score(parts, smoothed(grams, order), order, docs.schema["doc_id"].dataType.simpleString()), "scores")
+    trusted = scored.where("held_out")
     at = [F.percentile_approx(c, quantile, 10_000).alias(c) for c in ("perplexity", "contrast")]
     limits = [r.asDict() for r in trusted.groupBy("lang").agg(*at).union(trusted.agg(F.lit("").alias("lang"), *at)).collect()]  # a row per language
     rest = limits.pop() if limits and limits[-1]["lang"] == "" else {}
@@ -214,4 +179,4 @@ def classify(docs: DataFrame, labels: DataFrame, fit_rows: int = 3000, order: in
         limit = reduce(lambda c, r: c.when(F.col("lang") == r["lang"], max(least, r[column]) * room[column]), limits, F.when(F.lit(False), 0.0))
         return F.col(column) <= limit.otherwise(float("inf") if rest.get(column) is None else max(least, rest[column]) * room[column])
 
-    return scored.withColumn("kept", within("perplexity") & within("contrast"))
+    return scored.select("doc_id", "lang", "perplexity", "contrast", (within("perplexity") & within("contrast")).alias("kept"))

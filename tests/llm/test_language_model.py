@@ -3,10 +3,9 @@
 import math
 import random
 
-import numpy as np
 import pytest
 
-from signalframe.llm.language_model import Model, Surprise, classify, smoothed, top_grams
+from signalframe.llm.language_model import classify, smoothed
 
 PARTS = ["ta", "ri", "mo", "le", "sun", "ke"]
 
@@ -17,33 +16,34 @@ def text(pick, words=60):
 
 def test_probabilities_sum_to_one(spark):
     pick = random.Random(1)
-    words = {w for _ in range(20) for w in text(pick).split()}
-    frame = spark.createDataFrame([(0, w, pick.randrange(1, 6)) for w in sorted(words)], "kind int, word string, count bigint")
-    rows = smoothed(top_grams(frame, 3), 3).collect()
-    known = {r.gram: r.log_p for r in rows if r.log_p is not None}
-    back = {r.gram: r.log_back for r in rows if r.log_back is not None}
-    letters = {g for g in known if len(g) == 1}
+    seen = {}
+    for _ in range(20):
+        line = "\x02\x02" + text(pick) + "\x03"
+        for i in range(len(line) - 2):
+            seen[line[i:i + 3]] = seen.get(line[i:i + 3], 0) + 1
+    letters = sorted({g[-1] for g in seen})
+    asked = {before + c: seen.get(before + c, 0) for before in ["ta", "un", "\x02\x02", "zz", "n ", "xs"] for c in letters}
+    rows = [(g, n, 0) for g, n in (asked | seen).items()]
+    got = {r.gram: r for r in smoothed(spark.createDataFrame(rows, "gram string, trusted bigint, rejected bigint"), 3).collect()}
+    assert got.keys() == {g for g, _, _ in rows}
+    unseen = 1 / (len(letters) + 1)  # at most what one more letter, which stands for all unseen ones, can take
+    for before in {g[:2] for g in asked}:
+        total = sum(math.exp(got[before + c].trusted) for c in letters)
+        assert 1 - unseen <= total <= 1 + 1e-9, repr(before)
+    assert all(r.rejected == pytest.approx(0) for r in got.values())  # without counts, the one letter for all unseen ones has all
 
-    def p(before, c):
-        if before + c in known:
-            return math.exp(known[before + c])
-        return math.exp(back.get(before, 0.0)) * (p(before[1:], c) if before else 1 / (len(letters) + 1))
 
-    grams = sorted(set(known) | set(back))
-    nan = float("nan")
-    model = Model(grams, np.array([known.get(g, nan) for g in grams]), np.array([back.get(g, nan) for g in grams]))
-    surprise = Surprise([model, model], 3)
-    for word in ["ta", "sunke", "xyz", "t", "é" * 9]:
-        surprise.learn({word.encode()})
-        marked = f"\x02{word}\x03"
-        want = -sum(math.log(p(marked[max(0, i - 2):i], marked[i])) for i in range(1, len(marked)))
-        assert surprise.of([word.encode()])[0].tolist() == pytest.approx([want] * 2), word
-
-    for before in ["", "t", "ta", "\x02", "\x02s", "un"]:
-        unseen = math.exp(back[""]) / (len(letters) + 1)  # one more letter stands for all unseen ones
-        for i in range(len(before)):
-            unseen *= math.exp(back.get(before[i:], 0.0))
-        assert sum(p(before, c) for c in letters) + unseen == pytest.approx(1, abs=1e-6), repr(before)
+def test_repeated_words_are_rejected(spark):
+    pick = random.Random(3)
+    sentences = lambda: " ".join(text(pick, 6).capitalize() + "." for _ in range(10))
+    rows = [(i, sentences(), "aa") for i in range(400)]
+    again = lambda: " ".join(w for w in text(pick, 4).title().split() for _ in range(40))  # made up, like "The The The"
+    rows += [(i, again(), "aa") for i in range(400, 460)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < 400), 0) for i in [*range(300), *range(400, 430)]], "doc_id bigint, quality int, toxic int")
+    kept = {r.doc_id for r in classify(docs, labels).where("kept").collect()}
+    assert len(kept & set(range(300, 400))) >= 98
+    assert not kept & set(range(430, 460))
 
 
 def test_held_out_accuracy(spark):
