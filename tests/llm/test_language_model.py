@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from signalframe.llm.language_model import classify, smoothed
 
@@ -46,6 +47,17 @@ def test_repeated_words_are_rejected(spark):
     assert not kept & set(range(430, 460))
 
 
+def test_all_labelled_text_is_learnt(spark):
+    pick = random.Random(4)
+    rude = ["".join(pick.choice("bdfgjpvw") for _ in range(9)) for _ in range(20)]  # made-up insults, each in one labelled document
+    rows = [(i, text(pick, 12), int(i < 2000), 0) for i in range(9000)]
+    rows += [(9000 + i, f"{text(pick, 6)} {w} {text(pick, 6)}", 1, 1) for i, w in enumerate(rude)]
+    rows += [(9100 + i, f"{text(pick, 6)} {w} {text(pick, 6)}", None, None) for i, w in enumerate(rude)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, quality int, toxic int").withColumn("lang", F.lit("aa"))
+    got = classify(table, table.where("quality IS NOT NULL")).where("doc_id >= 9100").collect()
+    assert len(got) == 20 and min(r.contrast for r in got) > 10
+
+
 def test_held_out_accuracy(spark):
     pick = random.Random(2)
     rows, labels = [], []
