@@ -8,7 +8,7 @@ executor never sends the job back past the last finished stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.llm import decontaminate, language_model, mixing, simhash, token_store
@@ -16,20 +16,30 @@ from signalframe.llm.queries import table, tokenizer_file
 from signalframe.session import materialize, scratch_path
 
 
+def row_key() -> Column:
+    """Tells rows apart whose id is null or repeated; filled ids sort first, by id."""
+    return F.struct(F.isnull("doc_id").alias("missing"), "doc_id", F.xxhash64("text", "lang", "source").alias("content"))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row key as their id, for operators that judge by id."""
+    return docs.withColumn("doc_id", row_key())
+
+
 def chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id, null included, is in ``verdicts``."""
-    ids = verdicts.select(F.struct("doc_id").alias("chosen_id"))
-    return docs.join(ids, F.struct(docs["doc_id"]) == ids["chosen_id"], "left_semi")
+    """Rows of ``docs`` whose row key is a doc_id in ``verdicts``."""
+    return docs.join(verdicts.select(F.col("doc_id").alias("chosen_key")), row_key() == F.col("chosen_key"), "left_semi")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the language models reject."""
-    return chosen(docs, language_model.classify(docs, table(spark, data_dir, "labels")).where("kept"))
+    judged = language_model.classify(docs.withColumn("row_key", row_key()), table(spark, data_dir, "labels"), also=("row_key",))
+    return chosen(docs, judged.where("kept").select(F.col("row_key").alias("doc_id")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates; rows that repeat its id and text go too."""
-    first = materialize(simhash.simhash_groups(docs).where("doc_id <=> component_id").groupBy("doc_id").count(), "first-of-group")
+    first = materialize(simhash.simhash_groups(keyed(docs)).where("doc_id <=> component_id").groupBy("doc_id").count(), "first-of-group")
     once, repeated = first.where("count = 1"), first.where("count > 1")
     if repeated.isEmpty():
         return chosen(docs, once)
@@ -38,14 +48,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that share a passage with a benchmark item."""
-    marked = decontaminate.mark_contamination(docs, table(spark, data_dir, "benchmark"))
+    marked = decontaminate.mark_contamination(keyed(docs), table(spark, data_dir, "benchmark"))
     return chosen(docs, materialize(marked, "marked").where("n_hit = 0"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights; rows of one id get equal copies."""
-    copies = mixing.mix_sources(docs).groupBy(F.struct("doc_id").alias("key")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    whole = docs.select(F.struct("doc_id").alias("key"), F.struct(*docs.columns).alias("row"))
+    """Repeat or leave out documents so that sources reach their target weights; rows that repeat an id and its content get equal copies."""
+    copies = mixing.mix_sources(keyed(docs)).groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    whole = docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row"))
     return whole.join(copies, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -122,8 +122,8 @@ def largest_rise(steps: np.ndarray) -> float:
     return float((height - np.minimum.accumulate(height)).max())
 
 
-def score(parts: DataFrame, log_p: DataFrame, order: int, kind: str) -> DataFrame:
-    """doc_id, lang, held_out, perplexity and contrast of every row in the parts."""
+def score(parts: DataFrame, log_p: DataFrame, order: int, own: dict[str, str]) -> DataFrame:
+    """The columns ``own`` (name to type), perplexity and contrast of every row in the parts."""
     asked = parts.select("part", F.posexplode("grams").alias("number", "gram"))
     known = asked.join(log_p, "gram").groupBy("part").agg(F.collect_list(F.struct(
         "number", *[F.col(k).cast("float").alias(k) for k in KINDS])).alias("known"))
@@ -143,16 +143,16 @@ def score(parts: DataFrame, log_p: DataFrame, order: int, kind: str) -> DataFram
                 spans = list(zip((ends - counts).tolist(), ends.tolist()))
                 perplexity = [float(np.exp(surprise[a:b].mean())) if b > a else 1.0 for a, b in spans]
                 contrast = [largest_rise(gain[a:b]) for a, b in spans]
-                yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in ("doc_id", "lang", "held_out")], pa.array(perplexity), pa.array(contrast)],
-                                                 ["doc_id", "lang", "held_out", "perplexity", "contrast"])
+                yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in own], pa.array(perplexity), pa.array(contrast)],
+                                                 [*own, "perplexity", "contrast"])
 
     return parts.select("part", "path").join(known, "part", "left").select("path", "known").mapInArrow(
-        run, f"doc_id {kind}, lang string, held_out boolean, perplexity double, contrast double")
+        run, ", ".join([*[f"{c} {kind}" for c, kind in own.items()], "perplexity double, contrast double"]))
 
 
 def classify(docs: DataFrame, labels: DataFrame, held_out: float = 0.2, order: int = 4, quantile: float = 0.99,
-             perplexity_room: float = 2.0, contrast_room: float = 2.5) -> DataFrame:
-    """doc_id, lang, perplexity, contrast and kept of every row.
+             perplexity_room: float = 2.0, contrast_room: float = 2.5, also: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, lang, the columns ``also``, perplexity, contrast and kept of every row.
 
     ``labels`` has doc_id, quality (1 good) and toxic (1 toxic).  The share
     ``held_out`` of trusted documents sets the limits, all others are fitted.  A limit is the
@@ -163,11 +163,12 @@ def classify(docs: DataFrame, labels: DataFrame, held_out: float = 0.2, order: i
     held = (F.col("kind") == 0) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(held_out * (1 << 30)))
     split = materialize(known.select("doc_id", held.alias("held_out"), F.when(~held, F.col("kind")).alias("fitted")), "labels")
     if split.agg(F.count_distinct("fitted")).first()[0] < 2:
-        return docs.select("doc_id", "lang", F.lit(1.0).alias("perplexity"), F.lit(0.0).alias("contrast"), F.lit(True).alias("kept"))
-    texts = docs.select("doc_id", "lang", "text").join(sent_if_small(split, 16), "doc_id", "left")
+        return docs.select("doc_id", "lang", *also, F.lit(1.0).alias("perplexity"), F.lit(0.0).alias("contrast"), F.lit(True).alias("kept"))
+    texts = docs.select("doc_id", "lang", "text", *also).join(sent_if_small(split, 16), "doc_id", "left")
     parts = packed(texts, order)
     grams = parts.select(F.explode(F.arrays_zip("grams", *KINDS)).alias("g")).groupBy(F.col("g.grams").alias("gram")).agg(*[F.sum(f"g.{k}").alias(k) for k in KINDS])
-    scored = materialize(score(parts, smoothed(grams, order), order, docs.schema["doc_id"].dataType.simpleString()), "scores")
+    own = {c: texts.schema[c].dataType.simpleString() for c in ("doc_id", "lang", *also, "held_out")}
+    scored = materialize(score(parts, smoothed(grams, order), order, own), "scores")
     trusted = scored.where("held_out")
     at = [F.percentile_approx(c, quantile, 10_000).alias(c) for c in ("perplexity", "contrast")]
     limits = [r.asDict() for r in trusted.groupBy("lang").agg(*at).union(trusted.agg(F.lit("").alias("lang"), *at)).collect()]  # a row per language
@@ -179,4 +180,4 @@ def classify(docs: DataFrame, labels: DataFrame, held_out: float = 0.2, order: i
         limit = reduce(lambda c, r: c.when(F.col("lang") == r["lang"], max(least, r[column]) * room[column]), limits, F.when(F.lit(False), 0.0))
         return F.col(column) <= limit.otherwise(float("inf") if rest.get(column) is None else max(least, rest[column]) * room[column])
 
-    return scored.select("doc_id", "lang", "perplexity", "contrast", (within("perplexity") & within("contrast")).alias("kept"))
+    return scored.select("doc_id", "lang", *also, "perplexity", "contrast", (within("perplexity") & within("contrast")).alias("kept"))
