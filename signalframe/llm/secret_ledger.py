@@ -41,7 +41,7 @@ RULES = (
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", 1, r"[0-9a-f]+", 0, 32),
     Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
-    Rule("url_login", 1, r"://[^\s/:@]{1,100}:[^\s/:@]{1,200}@"),
+    Rule("url_login", 2, r"://[^\s/:@]++:[^\s/:@]++@"),
 )
 FINDINGS = "array<struct<start:int,rule:string,end:int>>"
 
