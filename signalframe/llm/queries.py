@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.llm import (
-    decontaminate, language_model, mixing, piece_counts, quality_rules, secret_ledger, simhash, substring_dedup, token_store, warc,
+    decontaminate, language_model, lexical_search, line_dedup, mixing, piece_counts, quality_rules, secret_ledger, simhash, substring_dedup, token_store, warc,
 )
 from signalframe.session import scratch_path
 
@@ -85,3 +85,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     return simhash.simhash_groups(table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document after the removal of lines that three or more documents share."""
+    return line_dedup.remove_repeated_lines(table(spark, data_dir, "documents"), digest_only=True)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
