@@ -187,12 +187,12 @@ def fit_scaler(split: DataFrame, features: list[str], keys: list[str] | None = N
 
 def standardize_long(split: DataFrame, scaler: DataFrame, features: list[str],
                      keys: list[str] | None = None) -> DataFrame:
-    """z = (x - mean) / scale for every row and feature, in long form."""
+    """z = (x - mean) / scale for every row and feature, in long form; null for keys without a scaler."""
     keys = keys or ["symbol"]
     long = split.select(*keys, "trade_date", "split", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in features
     ])).alias("u")).select(*keys, "trade_date", "split", "u.*")
-    j = long.join(scaler, on=keys + ["feature"], how="inner")
+    j = long.join(scaler, on=keys + ["feature"], how="left")
     return j.select(*keys, "trade_date", "feature", "split",
                     ((F.col("x") - F.col("mean")) / F.col("scale")).alias("z"))
 

@@ -91,7 +91,7 @@ def trade_stats(series: DataFrame, trades: DataFrame, keys: list[str] | None = N
     """Trades opened (open one included), won (net profit >= 0), lost, win rate in percent.
 
     ``series`` lists the series keys (every series gets a row, zeros when it
-    never traded); ``trades`` needs ``net_profit`` (null while open).
+    never traded); ``trades`` needs ``sell_date`` and ``net_profit`` (null while open).
     """
     keys = keys or SERIES_KEYS
     t = trades.groupBy(*keys).agg(
@@ -107,7 +107,11 @@ def trade_stats(series: DataFrame, trades: DataFrame, keys: list[str] | None = N
 
 
 def net_metrics(equity: DataFrame, trades: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Return, final value, yearly Sharpe, drawdown as a positive percent, trade counts."""
+    """Return, final value, yearly Sharpe, drawdown as a positive percent, trade counts.
+
+    ``trades`` is as for :func:`trade_stats`; a position bought and held is a trade
+    that never closes (:func:`signalframe.operators.trades.held_positions`).
+    """
     keys = keys or SERIES_KEYS
     em = equity_metrics(equity, keys)
     ys = yearly_sharpe(equity, keys)

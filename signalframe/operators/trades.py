@@ -5,17 +5,19 @@ size, confidence threshold, stop-loss, take-profit, exit-on-signal), so one
 job backtests every strategy against every (run_id, model, symbol) series.
 
 Whole-share sizes depend on earlier cash and exits depend on the entry
-price, so the trade rules are a fold over each series in date order.  The
-fold runs as one grouped pandas task per series (a series is one model's
-test period of one instrument, bounded by the calendar) and emits only the
+price, so one trade follows from the last.  A grouped pandas task takes one
+series (one model's test period of one instrument, bounded by the calendar),
+searches its day arrays for the next entry and the next exit, and emits the
 trades.  Daily cash, shares and equity are then rebuilt with Spark: fills
-are joined back to the bars and accumulated with running-sum windows.
+and days go through one running-sum window.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +26,7 @@ from signalframe.columns import RUN_KEYS, SERIES_KEYS
 from signalframe.functions import finite
 from signalframe.session import spread
 
-# A strategy table is a parameter list; this bound keeps it small enough to ship with each task.
-MAX_STRATEGIES = 10_000
+SETTING_TYPES = {"strategy_id": "bigint", "exit_on_signal": "boolean"}
 
 TRADE_SCHEMA = (
     "run_id bigint, model string, symbol string, strategy_id bigint, trade_no int, "
@@ -50,21 +51,14 @@ def attach_signals(scores: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def strategy_list(strategies: DataFrame, kind: str) -> list[dict]:
-    """The parameter rows of one strategy kind (a small, fixed-size table)."""
-    rows = strategies.where(F.col("kind") == kind).orderBy("strategy_id").limit(MAX_STRATEGIES + 1).collect()
-    if len(rows) > MAX_STRATEGIES:
-        raise ValueError(f"more than {MAX_STRATEGIES} strategies of kind {kind}")
-    return [r.asDict() for r in rows]
+    """The settings of one strategy kind, which every series is traded with."""
+    return [r.asDict() for r in strategies.where(F.col("kind") == kind).orderBy("strategy_id").collect()]
 
 
 def _strategy_array(params: list[dict], fields: list[str]) -> Column:
-    """The strategies as an array literal, to pair every bar with every setting."""
-    if not params:
-        return F.array().cast("array<struct<strategy_id:bigint>>")
-    def lit(p, f):
-        v = F.lit(p[f])
-        return (v.cast("bigint") if f == "strategy_id" else v).alias(f)
-    return F.array(*[F.struct(*[lit(p, f) for f in fields]) for p in params])
+    """The strategies as one array literal, to pair every bar with every setting."""
+    rows = json.dumps([{f: p[f] for f in fields} for p in params])
+    return F.from_json(F.lit(rows), "array<struct<" + ", ".join(f"{f}: {SETTING_TYPES.get(f, 'double')}" for f in fields) + ">>")
 
 
 def with_strategies(bars: DataFrame, params: list[dict], fields: list[str]) -> DataFrame:
@@ -95,32 +89,39 @@ def whole_shares_col(cash: Column, price: Column) -> Column:
 
 # ------------------------------------------------------------ close-fill rule
 
+def _first(condition: np.ndarray, start: int) -> int | None:
+    """The first index from ``start`` on where ``condition`` holds; it covers these indexes only."""
+    at = int(condition.argmax()) if len(condition) else 0
+    return start + at if len(condition) and condition[at] else None
+
+
+def _trade_frame(rows: list) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=[f.split()[0] for f in TRADE_SCHEMA.split(", ")])
+
+
 def _close_fill_trades(params: list[dict]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("trade_date", kind="mergesort")
-        dates = pdf["trade_date"].tolist()
-        closes = pdf["close"].to_numpy(dtype="float64")
-        sig = pdf["signal"].tolist()
+        dates, close = pdf["trade_date"].tolist(), pdf["close"].to_numpy(dtype="float64")
+        buy, sell = (pdf["signal"] == 1).to_numpy(), (pdf["signal"] == 0).to_numpy()
         head = (pdf["run_id"].iloc[0], pdf["model"].iloc[0], pdf["symbol"].iloc[0])
         out = []
         for p in params:
-            cash, shares, no, open_trade = float(p["capital"]), 0, 0, None
-            for d, c, s in zip(dates, closes, sig):
-                if shares == 0 and s == 1:
-                    n = whole_shares(cash, c)
-                    if n > 0:
-                        cash -= n * c
-                        shares = n
-                        no += 1
-                        open_trade = [*head, p["strategy_id"], no, d, d, c, n, None, None, 0.0, 0.0]
-                elif shares > 0 and s == 0:
-                    cash += shares * c
-                    open_trade[9], open_trade[10] = d, c
-                    out.append(open_trade)
-                    shares, open_trade = 0, None
-            if open_trade is not None:
-                out.append(open_trade)
-        return pd.DataFrame(out, columns=[f.split()[0] for f in TRADE_SCHEMA.split(", ")])
+            cash, no = float(p["capital"]), 0
+            i = _first(buy & (close <= cash), 0)
+            while i is not None:
+                no += 1
+                size = whole_shares(cash, close[i])
+                trade = [*head, p["strategy_id"], no, dates[i], dates[i], close[i], size, None, None, 0.0, 0.0]
+                out.append(trade)
+                cash -= size * close[i]
+                j = _first(sell[i + 1:], i + 1)
+                if j is None:
+                    break
+                cash += size * close[j]
+                trade[9:11] = dates[j], close[j]
+                i = _first(buy[j + 1:] & (close[j + 1:] <= cash), j + 1)
+        return _trade_frame(out)
     return run
 
 
@@ -138,53 +139,34 @@ def _bracket_trades(params: list[dict]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("trade_date", kind="mergesort")
         dates = pdf["trade_date"].tolist()
-        opens = pdf["open"].to_numpy(dtype="float64")
-        closes = pdf["close"].to_numpy(dtype="float64")
-        sig = pdf["signal"].tolist()
-        conf = pdf["confidence"].to_numpy(dtype="float64")
+        open_, close, sure = (pdf[c].to_numpy(dtype="float64") for c in ("open", "close", "confidence"))
+        rise, fall = (pdf["signal"] == 1).to_numpy(), (pdf["signal"] == 0).to_numpy()
         head = (pdf["run_id"].iloc[0], pdf["model"].iloc[0], pdf["symbol"].iloc[0])
-        out = []
-        last = len(dates) - 1
+        out, last = [], len(dates) - 1  # orders placed on one day fill at the next day's open
         for p in params:
-            f, q = float(p["commission"]), float(p["position_size"])
-            t = float(p["confidence_threshold"]) if p["confidence_threshold"] is not None else 0.5
-            sl, tp = float(p["stop_loss"]), float(p["take_profit"])
-            exit_on_signal = bool(p["exit_on_signal"])
-            cash, shares, no = float(p["capital"]), 0, 0
-            pending, trade = None, None  # pending: ("buy", size, decision_date) or ("sell",)
-            for i, d in enumerate(dates):
-                o, c = opens[i], closes[i]
-                if pending is not None:
-                    if pending[0] == "buy":
-                        size = pending[1]
-                        cost, fee = size * o, f * size * o
-                        if cost + fee <= cash:
-                            cash -= cost + fee
-                            shares = size
-                            no += 1
-                            trade = [*head, p["strategy_id"], no, pending[2], d, o, size,
-                                     None, None, fee, 0.0]
-                    else:
-                        fee = f * shares * o
-                        cash += shares * o - fee
-                        trade[9], trade[10], trade[12] = d, o, fee
-                        out.append(trade)
-                        shares, trade = 0, None
-                    pending = None
-                if i == last:
+            fee, share = float(p["commission"]), float(p["position_size"])
+            wanted = rise & (sure >= (0.5 if p["confidence_threshold"] is None else float(p["confidence_threshold"])))
+            cash, no, day = float(p["capital"]), 0, 0
+            while day < last:
+                size = np.floor(cash * share / close[day:last])
+                cost = size * open_[day + 1:]
+                i = _first(wanted[day:last] & (size > 0) & (cost + fee * size * open_[day + 1:] <= cash), day)
+                if i is None:
                     break
-                if shares == 0:
-                    if sig[i] == 1 and conf[i] >= t:
-                        size = int(math.floor(cash * q / c))
-                        if size > 0:
-                            pending = ("buy", size, d)
-                else:
-                    move = (c - trade[7]) / trade[7]
-                    if move <= sl or move >= tp or (exit_on_signal and sig[i] == 0):
-                        pending = ("sell",)
-            if trade is not None:
+                n, price = int(size[i - day]), open_[i + 1]
+                cash -= n * price + fee * n * price
+                no += 1
+                trade = [*head, p["strategy_id"], no, dates[i], dates[i + 1], price, n, None, None, fee * n * price, 0.0]
                 out.append(trade)
-        return pd.DataFrame(out, columns=[f.split()[0] for f in TRADE_SCHEMA.split(", ")])
+                move = (close[i + 1:last] - price) / price
+                leave = (move <= float(p["stop_loss"])) | (move >= float(p["take_profit"]))
+                j = _first(leave | fall[i + 1:last] if p["exit_on_signal"] else leave, i + 1)
+                if j is None:
+                    break
+                day = j + 1
+                trade[9], trade[10], trade[12] = dates[day], open_[day], fee * n * open_[day]
+                cash += n * open_[day] - trade[12]
+        return _trade_frame(out)
     return run
 
 
@@ -283,3 +265,9 @@ def buy_hold_net_equity(test_bars: DataFrame, params: list[dict]) -> DataFrame:
     x = x.withColumn("shares", held).withColumn("_cash", F.col("capital") - spent)
     return x.select(*SERIES_KEYS, "trade_date", "shares",
                     (F.col("_cash") + F.col("shares") * F.col("close")).alias("equity"))
+
+
+def held_positions(equity: DataFrame) -> DataFrame:
+    """One trade that never closes for each series of a buy-and-hold ``equity`` table that holds shares."""
+    return equity.where(F.col("shares") > 0).groupBy(*SERIES_KEYS).agg(
+        F.lit(None).cast("date").alias("sell_date"), F.lit(None).cast("double").alias("net_profit"))

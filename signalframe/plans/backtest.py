@@ -10,14 +10,16 @@ from signalframe.operators import features as FE
 from signalframe.operators import indicators as IND
 from signalframe.operators import risk as R
 from signalframe.operators import trades as T
-from signalframe.plans.ingest import canonical_bars
+from signalframe.plans.ingest import bars_of_days, canonical_bars
 from signalframe.plans.sql_parts import BARS_CTE
 from signalframe.session import materialize, stored_by_symbol
 from signalframe.sources.tables import read_table
 
 
 def test_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.attach_signals(read_table(spark, data_dir, "model_scores"), canonical_bars(spark, data_dir))
+    """Stored predictions with open and close; only deliveries of scored days are deduplicated."""
+    scores = read_table(spark, data_dir, "model_scores")
+    return T.attach_signals(scores, bars_of_days(spark, data_dir, scores, ["open", "close"]))
 
 
 def staged_test_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,15 +138,17 @@ def buy_hold_net_equity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _every_strategy(spark: SparkSession, data_dir: str, with_trades: bool):
     """Daily equity (with capital) of every strategy of the table against every
-    series and, with ``with_trades``, the close-fill and bracket trade table.
+    series and, with ``with_trades``, the close-fill and bracket trade table and
+    the positions that fee-paying buy-and-hold strategies keep.
 
-    The test bars are staged once; so are the trade folds when both the
+    The test bars are staged once; so are the trades when both the
     equity and the trade table read them.
     """
     bars = staged_test_bars(spark, data_dir)
     st = strategies(spark, data_dir)
     cf = T.strategy_list(st, "close_fill")
     br = T.strategy_list(st, "bracket")
+    held = T.buy_hold_net_equity(bars, T.strategy_list(st, "buy_hold_net"))
     cf_trades = T.close_fill_trades(bars, cf)
     br_trades = T.bracket_trades(bars, br)
     if with_trades:
@@ -153,16 +157,15 @@ def _every_strategy(spark: SparkSession, data_dir: str, with_trades: bool):
     cols = SERIES_KEYS + ["trade_date", "equity"]
     eq = T.equity_from_trades(bars, cf_trades, cf).select(*cols)
     for p in (T.equity_from_trades(bars, br_trades, br),
-              T.buy_hold_equity(bars, T.strategy_list(st, "buy_hold")),
-              T.buy_hold_net_equity(bars, T.strategy_list(st, "buy_hold_net"))):
+              T.buy_hold_equity(bars, T.strategy_list(st, "buy_hold")), held):
         eq = eq.unionByName(p.select(*cols))
     eq = R.with_capital(eq, st)
     if not with_trades:
-        return eq, None
+        return eq, None, None
     # the fee-aware summary reads the equity three times (returns, yearly Sharpe, series list)
     eq = materialize(eq, "equity")
     trades = T.trade_table(cf_trades, with_fees=True).unionByName(T.trade_table(br_trades, with_fees=True))
-    return eq, trades
+    return eq, trades, T.held_positions(held)
 
 
 def all_equity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,12 +199,14 @@ def yearly_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades opened, won and lost and win rate of every strategy series."""
-    return R.trade_stats(*_every_strategy(spark, data_dir, with_trades=True))
+    equity, trades, _ = _every_strategy(spark, data_dir, with_trades=True)
+    return R.trade_stats(equity, trades)
 
 
 def net_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fee-aware summary of every strategy series."""
-    return R.net_metrics(*_every_strategy(spark, data_dir, with_trades=True))
+    equity, trades, held = _every_strategy(spark, data_dir, with_trades=True)
+    return R.net_metrics(equity, trades.unionByName(held, allowMissingColumns=True))
 
 
 def log_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,12 +264,13 @@ def backtest_bracket(spark: SparkSession, data_dir: str, trades_path: str | None
     st = strategies(spark, data_dir)
     br = T.strategy_list(st, "bracket")
     trades = materialize(T.bracket_trades(bars, br), "bracket-trades")
+    held = T.buy_hold_net_equity(bars, T.strategy_list(st, "buy_hold_net"))
     eq = T.equity_from_trades(bars, trades, br).select(*SERIES_KEYS, "trade_date", "equity").unionByName(
-        T.buy_hold_net_equity(bars, T.strategy_list(st, "buy_hold_net"))
-        .select(*SERIES_KEYS, "trade_date", "equity"))
+        held.select(*SERIES_KEYS, "trade_date", "equity"))
     table = stored_by_symbol(T.trade_table(trades, with_fees=True), trades_path, "trades")
     eq = stored_by_symbol(eq, equity_path, "equity")
-    return R.net_metrics(R.with_capital(eq, st), table).select(
+    opened = table.unionByName(T.held_positions(held), allowMissingColumns=True)
+    return R.net_metrics(R.with_capital(eq, st), opened).select(
         *SERIES_KEYS, "total_return", "final_value", "sharpe", "max_drawdown",
         "trades", "won", "lost", "win_rate")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.operators import evaluation as EV
-from signalframe.plans.ingest import canonical_bars
+from signalframe.plans.ingest import bar_values
 from signalframe.plans.sql_parts import BARS_CTE, histogram_sql
 from signalframe.session import materialize, scratch_path
 from signalframe.sources.tables import read_table
@@ -14,7 +14,7 @@ from signalframe.sources.tables import read_table
 def scored(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
     """Stored predictions with next-bar labels."""
     return EV.scored_rows(read_table(spark, data_dir, "model_scores"),
-                          canonical_bars(spark, data_dir), threshold)
+                          bar_values(spark, data_dir, ["pct_change"]), threshold)
 
 
 def staged_scored(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:

@@ -160,7 +160,7 @@ STANDARDIZE_SQL = f"""WITH {_STEPS_CTE},
 u AS (UNPIVOT (SELECT symbol, trade_date, split, {_FEATS} FROM sp) ON {_FEATS} INTO NAME feature VALUE x),
 p AS (SELECT symbol, feature, avg(x) AS m, CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS s
       FROM u WHERE split = 'train' GROUP BY ALL)
-SELECT u.symbol, u.trade_date, u.feature, u.split, (u.x - p.m) / p.s AS z FROM u JOIN p USING (symbol, feature)"""
+SELECT u.symbol, u.trade_date, u.feature, u.split, (u.x - p.m) / p.s AS z FROM u LEFT JOIN p USING (symbol, feature)"""
 
 
 def standardize(spark: SparkSession, data_dir: str, scaler_path: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalframe.columns import VALUE_COLUMNS
 from signalframe.plans.sql_parts import BARS_CTE, EARLIEST_BARS_CTE, LINES_CTE
-from signalframe.session import materialize, scratch_path, stored_by_symbol
+from signalframe.session import is_stored, materialize, scratch_path, stored_by_symbol
 from signalframe.sources import bars as B
 from signalframe.sources.tables import read_table
 
@@ -23,6 +23,21 @@ def canonical_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.ingest_bar_feed(feed(spark, data_dir))
 
 
+def bar_values(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Chosen values of the canonical bars, reading no more columns than these need."""
+    return B.bar_values(feed(spark, data_dir), columns)
+
+
+def bars_of_days(spark: SparkSession, data_dir: str, days: DataFrame, columns: list[str]) -> DataFrame:
+    """Chosen values of the canonical bars on the (symbol, trade_date) pairs in ``days``.
+
+    Lines of other days leave before the deduplication.  A valid date's text is its
+    ``yyyyMMdd`` form, so lines and days meet on the text as delivered.
+    """
+    wanted = days.select("symbol", F.date_format("trade_date", "yyyyMMdd").alias("trade_date")).distinct()
+    return B.bar_values(feed(spark, data_dir).join(wanted, ["symbol", "trade_date"], "left_semi"), columns)
+
+
 def staged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical bars written once below the checkpoint folder, for jobs
     that read them in several branches; each branch would otherwise scan
@@ -90,15 +105,18 @@ def default_cutoff(raw: DataFrame) -> str:
 
 def refresh_bar_cache(spark: SparkSession, data_dir: str, cutoff: str | None = None,
                       path: str | None = None) -> DataFrame:
-    """Write the cache as of ``cutoff``, append the keys delivered later and return it whole.
+    """Append the keys that the cache at ``path`` lacks and return it whole.
 
+    Where no cache is stored yet, it is first written as of ``cutoff``.  A stored
+    cache is only ever added to, so running the job again adds nothing.
     Without a ``path`` the cache goes below the checkpoint folder.
     """
     raw = feed(spark, data_dir)
-    cutoff = cutoff or default_cutoff(raw)
     path = path or scratch_path(spark, "bar-cache")
-    stored_by_symbol(B.initial_cache(raw, cutoff), path)
-    B.append_missing_to_cache(path, raw, cutoff)
+    if not is_stored(spark, path):
+        cutoff = cutoff or default_cutoff(raw)
+        stored_by_symbol(B.initial_cache(raw, cutoff), path)
+    B.append_missing_to_cache(path, raw)
     return spark.read.schema(B.earliest_bars(raw).schema).parquet(path).select(*B.BAR_OUTPUT)
 
 

@@ -24,14 +24,14 @@ from signalframe.session import materialize
 BAR_OUTPUT = ["symbol", "trade_date"] + VALUE_COLUMNS + FETCH_COLUMNS
 
 
-def normalize_bars(feed: DataFrame) -> DataFrame:
+def normalize_bars(feed: DataFrame, values: list[str] = VALUE_COLUMNS) -> DataFrame:
     """Typed lines: valid ``yyyyMMdd`` dates only, NaN as null, repeats kept."""
     return (
         feed.select(
             "fetch_id",
             "symbol",
             parse_trade_date("trade_date").alias("trade_date"),
-            *[nan_to_null(c).alias(c) for c in VALUE_COLUMNS],
+            *[nan_to_null(c).alias(c) for c in values],
             "fetched_at",
         )
         .where(F.col("trade_date").isNotNull())
@@ -58,18 +58,17 @@ def _earliest_first_key() -> list[Column]:
     ]
 
 
-def _pick_per_key(lines: DataFrame, order_key: list[Column]) -> DataFrame:
+def _pick_per_key(lines: DataFrame, order_key: list[Column], values: list[str] = VALUE_COLUMNS) -> DataFrame:
     """One line per (symbol, trade_date): the minimum of ``order_key`` + values.
 
     ``min`` over a struct is an ordinary aggregate, so Spark combines
     partial minima on the map side before shuffling on the key.
     """
-    ranked = F.struct(*order_key, *[F.col(c) for c in VALUE_COLUMNS],
-                      F.col("fetch_id"), F.col("fetched_at"))
+    ranked = F.struct(*order_key, *[F.col(c) for c in values], F.col("fetch_id"), F.col("fetched_at"))
     return (
         lines.groupBy(*KEY)
         .agg(F.min(ranked).alias("w"))
-        .select(*KEY, *[F.col(f"w.{c}").alias(c) for c in VALUE_COLUMNS + FETCH_COLUMNS])
+        .select(*KEY, *[F.col(f"w.{c}").alias(c) for c in values + FETCH_COLUMNS])
     )
 
 
@@ -83,6 +82,16 @@ def ingest_bar_feed(feed: DataFrame) -> DataFrame:
     return _pick_per_key(normalize_bars(feed), _latest_first_key())
 
 
+def bar_values(feed: DataFrame, columns: list[str]) -> DataFrame:
+    """Chosen values of the canonical bars.
+
+    Ties between deliveries go by the values in column order, so the columns after
+    the last chosen one cannot change the chosen values and are not read.
+    """
+    upto = VALUE_COLUMNS[:1 + max(map(VALUE_COLUMNS.index, columns))]
+    return _pick_per_key(normalize_bars(feed, upto), _latest_first_key(), upto).select(*KEY, *columns)
+
+
 def earliest_bars(feed: DataFrame) -> DataFrame:
     """One bar per key carrying its earliest valid delivery (first values stay)."""
     return _pick_per_key(normalize_bars(feed), _earliest_first_key())
@@ -132,14 +141,15 @@ def initial_cache(feed: DataFrame, cutoff: str) -> DataFrame:
     return earliest_bars(feed.where(F.col("fetched_at") <= F.to_timestamp(F.lit(cutoff))))
 
 
-def append_missing_to_cache(cache_path: str, feed: DataFrame, cutoff: str) -> int:
-    """Append the missing keys to a cache table stored at ``cache_path``.
+def append_missing_to_cache(cache_path: str, feed: DataFrame, cutoff: str | None = None) -> int:
+    """Append the missing keys, of lines delivered after ``cutoff`` if given, to a cache table stored at ``cache_path``.
 
     Only new files are added (append mode); Spark's job commit publishes
     them at the end, so a failed write leaves the existing cache readable.
     Returns the number of rows appended.
     """
-    fresh = earliest_bars(feed.where(F.col("fetched_at") > F.to_timestamp(F.lit(cutoff)))).select(*BAR_OUTPUT)
+    late = feed if cutoff is None else feed.where(F.col("fetched_at") > F.to_timestamp(F.lit(cutoff)))
+    fresh = earliest_bars(late).select(*BAR_OUTPUT)
     cache = feed.sparkSession.read.schema(fresh.schema).parquet(cache_path)  # else a symbol such as 000300 reads as a number
     missing = materialize(fresh.join(cache.select(*KEY), on=KEY, how="left_anti"), "missing-bars")
     n = missing.count()

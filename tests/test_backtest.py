@@ -189,3 +189,74 @@ def test_drawdown_and_log_return_by_hand(spark):
     falls = [r[-1] for r in R.drawdown_series(equity).orderBy("trade_date").collect()]
     assert falls == pytest.approx([0.0, 0.0, -25.0, -100 / 12])
     assert R.log_return_summary(equity).first().log_return == pytest.approx(math.log(1.1))
+
+
+def _simulate_bracket(rows, p):
+    """The rule day by day: orders fill at the next open, before that day's decision."""
+    cash, shares, order, out = p["capital"], 0, None, []
+    for i, (o, c, signal, confidence) in enumerate(rows):
+        if order == "sell":
+            cash += shares * o - p["commission"] * shares * o
+            out[-1] += (i,)
+            shares = 0
+        elif order and order * o + p["commission"] * order * o <= cash:
+            cash -= order * o + p["commission"] * order * o
+            shares, paid = order, o
+            out.append((i, order))
+        order = None
+        if i == len(rows) - 1:
+            break
+        if shares:
+            move = (c - paid) / paid
+            if move <= p["stop_loss"] or move >= p["take_profit"] or (p["exit_on_signal"] and signal == 0):
+                order = "sell"
+        elif signal == 1 and confidence >= p["confidence_threshold"]:
+            order = math.floor(cash * p["position_size"] / c) or None
+    return out
+
+
+def test_searched_bracket_trades_equal_a_daily_simulation(spark):
+    rng = np.random.default_rng(8)
+    for case in range(6):
+        close = 100 * np.exp(np.cumsum(rng.normal(0, 0.04, 160)))
+        rows = [(float(c * (1 + rng.normal(0, 0.02))), float(c), int(rng.integers(0, 2)), float(rng.random())) for c in close]
+        p = BRACKET[0] | {"exit_on_signal": case % 2 == 0, "capital": [300.0, 10000.0, 90.0][case % 3], "position_size": [0.95, 1.0][case // 3]}
+        got = T.bracket_trades(_bars(spark, rows), [p]).orderBy("trade_no").collect()
+        day = lambda d: (d - dt.date(2024, 1, 1)).days
+        assert [(day(r.buy_fill_date), r.size) + ((day(r.sell_date),) if r.sell_date else ()) for r in got] == _simulate_bracket(rows, p)
+
+
+def test_any_number_of_strategies(spark):
+    bars = _bars(spark, [(100, 100, 1, 1), (110, 110, 0, 1)])
+    table = spark.range(1, 10_002).selectExpr("id AS strategy_id", "'close_fill' AS kind", "100.0 * id AS capital")
+    params = T.strategy_list(table.withColumn("capital", table.capital.cast("double")), "close_fill")
+    trades = T.close_fill_trades(bars, params)
+    assert trades.count() == 10_001
+    equity = T.equity_from_trades(bars, trades, params)
+    assert equity.count() == 20_002
+    assert equity.where("strategy_id = 10001").orderBy("trade_date").collect()[-1].equity == pytest.approx(1_100_110.0)
+
+
+def test_a_held_position_is_one_open_trade(spark, sf001):
+    got = P.backtest_bracket(spark, sf001).collect()
+    held = {r.strategy_id for r in P.strategies(spark, sf001).where("kind = 'buy_hold_net'").collect()}
+    invested = {tuple(r)[:4] for r in P.buy_hold_net_equity(spark, sf001).where("shares > 0").collect()}
+    assert invested
+    for r in got:
+        if r.strategy_id in held:
+            assert (r.trades, r.won, r.lost, r.win_rate) == (int(tuple(r)[:4] in invested), 0, 0, 0.0)
+    assert sorted(got) == sorted(r for r in P.net_metrics(spark, sf001).collect() if r.strategy_id in {g.strategy_id for g in got})
+
+
+def test_strategies_compared_by_hand(spark):
+    rows = [(1, "m", "A.QX", i, r, 0.0, 0.0, 100.0 + r) for i, r in ((1, 5.0), (2, 9.0), (3, 5.0))]
+    metrics = spark.createDataFrame(rows, "run_id bigint, model string, symbol string, strategy_id bigint, total_return double, "
+                                          "sharpe double, max_drawdown double, final_value double")
+    names = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "strategy_id bigint, name string")
+    got = R.compare_strategies(metrics, names).orderBy("position").collect()
+    assert [(r.position, r.name, r.total_return) for r in got] == [(1, "two", 9.0), (2, "one", 5.0), (3, "three", 5.0)]
+
+
+def test_test_bars_read_only_the_columns_they_need(spark, sf001):
+    plan = P.attach_signals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ma_bfq_5" not in plan and "vol" not in plan

@@ -127,6 +127,20 @@ def test_jobs_leave_their_tables(spark, sf001, tmp_path):
     assert bad.count() == spark.read.parquet(str(tmp_path / "bad")).count() > 0
 
 
+def test_refreshing_a_stored_cache_again_adds_nothing(spark, odd, tmp_path):
+    path = str(tmp_path / "cache")
+    first = sorted(P.refresh_bar_cache(spark, odd, path=path).collect(), key=str)
+    files = sorted(f.name for f in (tmp_path / "cache").rglob("*.parquet"))
+    assert sorted(P.refresh_bar_cache(spark, odd, path=path).collect(), key=str) == first
+    assert sorted(f.name for f in (tmp_path / "cache").rglob("*.parquet")) == files
+
+
+def test_chosen_values_are_those_of_the_whole_bars(spark, odd):
+    for columns in (["open", "close"], ["pct_change"], ["mfi_bfq", "open"]):
+        assert sorted(P.bar_values(spark, odd, columns).collect(), key=str) == \
+            sorted(P.canonical_bars(spark, odd).select("symbol", "trade_date", *columns).collect(), key=str)
+
+
 def test_scan_with_pushed_down_bounds_equals_filtered_ingest(spark, odd):
     bars = P.canonical_bars(spark, odd)
     syms = [r.symbol for r in bars.select("symbol").distinct().limit(3).collect()]
