@@ -34,28 +34,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalframe.llm.batches import text_slices, texts_of
 from signalframe.llm.hashing import MIX_A, joined, sliding_max, sliding_min, window_hashes, word_hashes
 
 SLICE_BITS = 22
 ROWS = 2
 #: Bytes of text for each bucket of the exact grouping.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20
+#: Bytes of text whose windows a task holds at a time.
+SLICE_BYTES = 8 << 20
 PACK = "bucket int, known binary, hashes binary, keys binary, starts binary, lengths binary"
 
 
 class Batch:
     """Windows of a batch of documents, numbered by their first word."""
 
-    def __init__(self, texts: list[bytes | None], width: int):
+    def __init__(self, texts: list[bytes], width: int):
         span = 1 << max(0, (width // 2).bit_length() - 1)
-        words = [(t or b"").split() for t in texts]
-        self.sizes = np.fromiter(map(len, words), np.int64, len(words))
+        own = [word_hashes(t.split()) for t in texts]  # the words themselves are let go text by text
+        self.sizes = np.fromiter(map(len, own), np.int64, len(own))
         self.ends = np.cumsum(self.sizes)
-        hashes = word_hashes([w for doc in words for w in doc])
+        hashes = np.concatenate([np.empty(0, np.uint64), *own])
         runs = window_hashes(hashes, width - span + 1)
         self.anchors = sliding_min(runs, span) if len(hashes) >= width else np.empty(0, np.uint64)
         self.windows = window_hashes(hashes, width)
-        self.doc = np.repeat(np.arange(len(words)), self.sizes)
+        self.doc = np.repeat(np.arange(len(own)), self.sizes)
         count = len(self.windows)
         self.inside = np.arange(count) + width <= self.ends[self.doc[:count]]
         self.runs, self.span = runs, span
@@ -80,8 +83,8 @@ def repeated_cells(docs: DataFrame, width: int, bits: int) -> np.ndarray:
     own_bits = min(bits, SLICE_BITS)
 
     def sketch(batches):
-        for batch in batches:
-            places = Batch(batch.column(0).cast(pa.binary()).to_pylist(), width).places()
+        for batch in text_slices(batches, size=SLICE_BYTES):
+            places = Batch(texts_of(batch), width).places()
             found, counts = np.unique(np.concatenate(cells(places, bits)), return_counts=True)
             part = found >> own_bits
             cuts = np.flatnonzero(np.diff(part)) + 1
@@ -192,7 +195,7 @@ def cut_texts(docs: pa.Table, runs: pa.Table, width: int):
         yield b" ".join(words), total, total - len(words)
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 35, max_sketch_bits: int = 31,
+def remove_repeated_passages(docs: DataFrame, width: int = 35, max_sketch_bits: int = 30,
                              digest_only: bool = False) -> DataFrame:
     """doc_id, text (kept words joined by one space), n_words, n_removed and kept_sha256 of every row.
 
@@ -206,9 +209,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, max_sketch_bits:
 
     def find(batches):
         kinds = [("bucket", pa.int32()), *((n, pa.binary()) for n in ("known", "hashes", "keys", "starts", "lengths"))]
-        for batch in batches:
-            rows = candidates(batch.column(1).to_numpy(zero_copy_only=False),
-                              Batch(batch.column(0).cast(pa.binary()).to_pylist(), width), sketch.value, bits, buckets)
+        for batch in text_slices(batches, size=SLICE_BYTES):
+            rows = candidates(batch.column("key").to_numpy(zero_copy_only=False), Batch(texts_of(batch), width), sketch.value, bits, buckets)
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, (_, k) in enumerate(kinds)],
                                              [n for n, _ in kinds])
 
