@@ -69,17 +69,27 @@ def next_bar_label(df: DataFrame, threshold: float = 0.2, keys: list[str] | None
     return out.withColumn("label", (F.col("next_return") > F.lit(float(threshold))).cast("int"))
 
 
-def build_feature_table(clean: DataFrame, threshold: float = 0.2) -> DataFrame:
-    """Labelled feature table from cleaned bars, per symbol in date order.
+def feature_rows(clean: DataFrame) -> DataFrame:
+    """Every complete row of features from cleaned bars, the newest of each symbol included.
 
-    log volume and turnover, OBV change, the four interactions, a drop of
-    incomplete rows, then the next-row return and its label; prices are not
-    output.
+    log volume and turnover, OBV change, the four interactions, then a drop of
+    incomplete rows; prices are not output.
     """
     steps = first_difference(log_transform(clean)).withColumns(interaction_columns())
-    complete = drop_incomplete(steps)
-    labelled = next_bar_label(complete, threshold)
-    return labelled.select(*KEY, *FEATURE_COLUMNS, "next_return", "label")
+    return drop_incomplete(steps).select(*KEY, *FEATURE_COLUMNS)
+
+
+def build_feature_table(clean: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """Labelled feature table from cleaned bars, per symbol in date order: the
+    feature rows with the next row's return and its label."""
+    return next_bar_label(feature_rows(clean), threshold).select(*KEY, *FEATURE_COLUMNS, "next_return", "label")
+
+
+def newest_rows(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The last row of each key, whose next return isn't known yet."""
+    keys = keys or ["symbol"]
+    later = F.lead("trade_date").over(_w(keys))
+    return rows.withColumn("_later", later).where(F.col("_later").isNull()).drop("_later")
 
 
 def feature_steps_lost(clean: DataFrame) -> DataFrame:

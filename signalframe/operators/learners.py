@@ -226,6 +226,19 @@ class BoostedTrees:
             f = f + self._tree_output(tree, xb)
         return _sigmoid(f)
 
+    def state(self) -> dict:
+        """Everything that predictions need, as plain lists."""
+        return {"base": self.base, "edges": [e.tolist() for e in self.edges],
+                **{name: [t[i].tolist() for t in self.trees] for i, name in enumerate(("splits", "cuts", "leaves"))}}
+
+    @classmethod
+    def restored(cls, state: dict) -> "BoostedTrees":
+        """The model that gave ``state``; it predicts the same probabilities."""
+        model = cls()
+        model.base, model.edges = state["base"], [np.asarray(e, dtype="float64") for e in state["edges"]]
+        model.trees = [tuple(map(np.asarray, t)) for t in zip(state["splits"], state["cuts"], state["leaves"])]
+        return model
+
     def importances(self) -> np.ndarray:
         total = self.gain.sum()
         return self.gain / total if total > 0 else np.zeros_like(self.gain)

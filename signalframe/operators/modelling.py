@@ -3,8 +3,12 @@
 Every step is fitted on a symbol's training rows only and runs as a grouped
 pandas task keyed by symbol (or symbol and validation fold).  Spark does the
 distribution: the split feature table is shuffled by symbol, validation folds
-are expanded with a join, candidate settings come from the fixed-size tuning
-table, and the fold scores are summarised with ordinary aggregates.
+are expanded with a join, candidate settings come from the tuning table, and the
+fold scores are summarised with ordinary aggregates.
+
+What is fitted is itself a table: preparations (scalers, selected features, cluster
+centres) by symbol, and models (trees) by symbol and family.  Test rows, new rows
+and streamed rows are all scored from these tables.
 """
 
 from __future__ import annotations
@@ -20,7 +24,6 @@ from signalframe.operators import learners as L
 from signalframe.operators.selection import _prune, mean_filled
 from signalframe.session import spread
 
-MAX_CANDIDATES = 10_000
 K_RANGE = list(range(2, 11))
 
 
@@ -83,22 +86,31 @@ def elbow_k(split: DataFrame, features: list[str], keys: list[str] | None = None
         .groupBy(*keys).applyInPandas(run, schema)
 
 
+def _centres(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scaler and sorted cluster centres of the training rows; no centres where rows are too few."""
+    mean, scale = _scaler(x)
+    centres = None
+    if len(x) > 5:
+        _, chosen, models = _sweep((x - mean) / scale)
+        centres = models.get(chosen)
+    if centres is None:
+        return mean, scale, np.empty((0, x.shape[1]))
+    return mean, scale, centres[np.lexsort(centres.T[::-1])]
+
+
+def _nearest(x: np.ndarray, mean: np.ndarray, scale: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Cluster id of every row (nan without centres)."""
+    if not len(centres):
+        return np.full(len(x), np.nan)
+    z = (x - mean) / scale
+    z[~np.isfinite(z)] = 0.0
+    return ((z[:, None, :] - centres[None]) ** 2).sum(axis=2).argmin(axis=1).astype("float64")
+
+
 def _cluster_ids(pdf: pd.DataFrame, features: list[str]) -> np.ndarray:
     """Cluster id of every row (nan where unavailable); ids numbered by sorted centre."""
     x, _, _ = _train_matrix(pdf, features)
-    out = np.full(len(pdf), np.nan)
-    if len(x) <= 5:
-        return out
-    mean, scale = _scaler(x)
-    _, chosen, models = _sweep((x - mean) / scale)
-    centres = models.get(chosen)
-    if centres is None:
-        return out
-    order = np.lexsort(centres.T[::-1])
-    centres = centres[order]
-    allx = (pdf[features].to_numpy(dtype="float64") - mean) / scale
-    allx[~np.isfinite(allx)] = 0.0
-    return ((allx[:, None, :] - centres[None]) ** 2).sum(axis=2).argmin(axis=1).astype("float64")
+    return _nearest(pdf[features].to_numpy(dtype="float64"), *_centres(x))
 
 
 def cluster_feature(split: DataFrame, features: list[str], keys: list[str] | None = None) -> DataFrame:
@@ -246,42 +258,63 @@ def select_features(split: DataFrame, features: list[str], keys: list[str] | Non
 
 # ------------------------------------------------------------------ design matrix
 
-DESIGN_SCHEMA = ("symbol string, trade_date date, split string, label int, "
-                 "names array<string>, x array<double>, mean array<double>, scale array<double>")
+PREPARATION_SCHEMA = ("symbol string, names array<string>, mean array<double>, scale array<double>, "
+                      "cluster_mean array<double>, cluster_scale array<double>, centres array<array<double>>")
 
 
-def design_matrix(split: DataFrame, features: list[str]) -> DataFrame:
-    """Per row: the selected features plus the cluster id, standardized with
-    training means and population deviations (non-finite values become 0)."""
+def fit_preparation(split: DataFrame, features: list[str]) -> DataFrame:
+    """One row per symbol: how its model inputs are made from feature rows.
+
+    The selected features plus the cluster id, with training means and population
+    deviations, and the scaler and centres that give the cluster id.
+    """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = _in_date_order(pdf)
         x, y, _ = _train_matrix(pdf, features)
         removed = select_chain(x, y, features)
-        chosen = [f for f in features if removed[f] is None]
-        ids = _cluster_ids(pdf, features)
-        full = np.column_stack([pdf[chosen].to_numpy(dtype="float64"), np.nan_to_num(ids, nan=0.0)])
-        train = (pdf["split"] == "train").to_numpy()
-        mean, scale = _scaler(mean_filled(full[train]))
-        z = (full - mean) / scale
-        z[~np.isfinite(z)] = 0.0
-        names = chosen + ["cluster"]
-        out = pdf[["symbol", "trade_date", "split", "label"]].copy()
-        out["names"] = [names] * len(out)
-        out["x"] = list(z)
-        out["mean"] = [list(map(float, mean))] * len(out)
-        out["scale"] = [list(map(float, scale))] * len(out)
-        return out
+        chosen = [i for i, f in enumerate(features) if removed[f] is None]
+        cluster = _centres(x)
+        raw = pdf.loc[pdf["split"] == "train", features].to_numpy(dtype="float64")
+        inputs = np.column_stack([x[:, chosen], np.nan_to_num(_nearest(raw, *cluster), nan=0.0)])
+        mean, scale = _scaler(inputs)
+        values = [[features[i] for i in chosen] + ["cluster"], *(v.tolist() for v in (mean, scale, *cluster))]
+        return pd.DataFrame({"symbol": pdf["symbol"].iloc[:1], **{n.split()[0]: [v] for n, v in zip(PREPARATION_SCHEMA.split(", ")[1:], values)}})
 
     rows = split.select("symbol", "trade_date", "split", "label", *features)
-    return spread(rows, "symbol").groupBy("symbol").applyInPandas(run, DESIGN_SCHEMA)
+    return spread(rows, "symbol").groupBy("symbol").applyInPandas(run, PREPARATION_SCHEMA)
+
+
+def prepare(rows: DataFrame, preparation: DataFrame, features: list[str]) -> DataFrame:
+    """The model inputs ``x`` of feature rows, with their other columns; non-finite inputs become 0.
+
+    Rows of symbols without a preparation are left out.
+    """
+    kept = [c for c in rows.columns if c not in features]
+    schema = _key_schema(rows, kept) + ", x array<double>"
+
+    def run(pdf: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty or fitted.empty:
+            return pd.DataFrame(columns=[*kept, "x"])
+        f = fitted.iloc[0]
+        centres = np.array([list(c) for c in f["centres"]]).reshape(-1, len(features))
+        ids = _nearest(pdf[features].to_numpy(dtype="float64"), f["cluster_mean"], f["cluster_scale"], centres)
+        x = np.column_stack([pdf[list(f["names"][:-1])].to_numpy(dtype="float64"), np.nan_to_num(ids, nan=0.0)])
+        x = (x - f["mean"]) / f["scale"]
+        x[~np.isfinite(x)] = 0.0
+        return pdf[kept].assign(x=list(x))
+
+    return spread(rows, "symbol").groupBy("symbol").cogroup(preparation.groupBy("symbol")).applyInPandas(run, schema)
+
+
+def design_matrix(split: DataFrame, features: list[str]) -> DataFrame:
+    """Per row of the split feature table: its model inputs, fitted on the training rows."""
+    rows = split.select("symbol", "trade_date", "split", "label", *features)
+    return prepare(rows, fit_preparation(split, features), features)
 
 
 def candidate_list(grid: DataFrame) -> list[dict]:
-    """The tuning candidates (a small, fixed-size table)."""
-    rows = grid.orderBy("candidate_id").limit(MAX_CANDIDATES + 1).collect()
-    if len(rows) > MAX_CANDIDATES:
-        raise ValueError(f"more than {MAX_CANDIDATES} tuning candidates")
-    return [r.asDict() for r in rows]
+    """The settings that every symbol is tuned with."""
+    return [r.asDict() for r in grid.orderBy("candidate_id").collect()]
 
 
 def _model(c: dict) -> L.BoostedTrees:
@@ -332,59 +365,115 @@ def cv_summary(folds: DataFrame) -> DataFrame:
         .withColumn("best", F.col("rank") == 1)
 
 
-def score_models(design: DataFrame, summary: DataFrame, candidates: list[dict]) -> DataFrame:
-    """Refit each family's best candidate on all training rows; score the test rows."""
+MODEL_SCHEMA = ("symbol string, family string, candidate_id bigint, base double, edges array<array<double>>, "
+                "splits array<array<int>>, cuts array<array<int>>, leaves array<array<double>>")
+
+
+def refit_models(design: DataFrame, summary: DataFrame, candidates: list[dict]) -> DataFrame:
+    """Each family's best candidate fitted on all training rows, one row per symbol and family.
+
+    A family that cannot be fitted has no row.
+    """
     by_id = {int(c["candidate_id"]): c for c in candidates}
-    best = summary.where("best").groupBy("symbol").agg(
-        F.collect_list(F.struct("family", "candidate_id")).alias("best"))
-    j = design.join(best, "symbol", "inner")
-    schema = "model string, symbol string, trade_date date, label int, probability double, prediction int"
+    best = summary.where("best").select("symbol", "family", "candidate_id")
+    rows = design.where(F.col("split") == "train").select("symbol", "trade_date", "label", "x").join(best, "symbol")
+    names = [c.split()[0] for c in MODEL_SCHEMA.split(", ")]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("trade_date")
-        x = np.vstack(pdf["x"].to_numpy())
-        y = pdf["label"].to_numpy(dtype="float64")
-        tr = (pdf["split"] == "train").to_numpy()
-        test = pdf[~tr]
+        pdf = _in_date_order(pdf)
+        key = {c: pdf[c].iloc[0] for c in ("symbol", "family", "candidate_id")}
+        try:
+            model = _model(by_id[int(key["candidate_id"])]).fit(np.vstack(pdf["x"].to_numpy()), pdf["label"].to_numpy(dtype="float64"))
+        except Exception:  # the family stays without a model
+            return pd.DataFrame(columns=names)
+        return pd.DataFrame({c: [v] for c, v in (key | model.state()).items()})[names]
+
+    return spread(rows, "symbol", "family").groupBy("symbol", "family").applyInPandas(run, MODEL_SCHEMA)
+
+
+def score_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Probability and class of prepared rows (symbol, trade_date, x and others) under each model of their symbol."""
+    kept = [c for c in rows.columns if c not in ("x", "split")]
+    columns = ["model", *kept, "probability", "prediction"]
+
+    def run(pdf: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
         parts = []
-        for entry in pdf["best"].iloc[0]:
-            fam, cid = entry["family"], entry["candidate_id"]
-            try:
-                prob = _model(by_id[int(cid)]).fit(x[tr], y[tr]).predict_proba(x[~tr])
-            except Exception:  # a family that cannot be refitted gives no predictions
-                continue
-            parts.append(pd.DataFrame({
-                "model": fam, "symbol": test["symbol"].to_numpy(), "trade_date": test["trade_date"].to_numpy(),
-                "label": test["label"].to_numpy(), "probability": prob,
-                "prediction": (prob > 0.5).astype("int32")}))
-        if not parts:
-            return pd.DataFrame(columns=["model", "symbol", "trade_date", "label", "probability", "prediction"])
-        return pd.concat(parts, ignore_index=True)
+        if len(pdf) and len(fitted):
+            x = np.vstack(pdf["x"].to_numpy())
+            for _, row in fitted.iterrows():
+                p = L.BoostedTrees.restored(row).predict_proba(x)
+                parts.append(pdf[kept].assign(model=row["family"], probability=p, prediction=(p > 0.5).astype("int32")))
+        return pd.concat(parts)[columns] if parts else pd.DataFrame(columns=columns)
+
+    schema = f"model string, {_key_schema(rows, kept)}, probability double, prediction int"
+    return spread(rows, "symbol").groupBy("symbol").cogroup(models.groupBy("symbol")).applyInPandas(run, schema)
+
 
-    rows = j.select("symbol", "trade_date", "split", "label", "x", "best")
-    return spread(rows, "symbol").groupBy("symbol").applyInPandas(run, schema)
+def score_models(design: DataFrame, summary: DataFrame, candidates: list[dict]) -> DataFrame:
+    """Refit each family's best candidate on all training rows; score the test rows."""
+    return score_rows(design.where(F.col("split") == "test"), refit_models(design, summary, candidates))
 
 
 def fit_boosted(design: DataFrame, candidates: list[dict]) -> DataFrame:
     """One fit per symbol and candidate on the training rows, with its training AUC."""
     schema = ("symbol string, candidate_id bigint, family string, train_rows bigint, "
               "n_features int, train_auc double")
+    by_id = {int(c["candidate_id"]): c for c in candidates}
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        tr = pdf[pdf["split"] == "train"].sort_values("trade_date")
-        x = np.vstack(tr["x"].to_numpy()) if len(tr) else np.zeros((0, 0))
-        y = tr["label"].to_numpy(dtype="float64")
-        rows = []
-        for c in candidates:
-            try:
-                m = _model(c).fit(x, y)
-                score = L.auc(y, m.predict_proba(x))
-            except Exception:  # recorded as a failed fit
-                score = None
-            rows.append((pdf["symbol"].iloc[0], int(c["candidate_id"]), c["family"], len(tr),
-                         int(x.shape[1]) if x.size else 0, score))
-        return pd.DataFrame(rows, columns=["symbol", "candidate_id", "family", "train_rows",
-                                           "n_features", "train_auc"])
+        pdf = _in_date_order(pdf)
+        x, y = np.vstack(pdf["x"].to_numpy()), pdf["label"].to_numpy(dtype="float64")
+        c = by_id[int(pdf["candidate_id"].iloc[0])]
+        try:
+            score = L.auc(y, _model(c).fit(x, y).predict_proba(x))
+        except Exception:  # recorded as a failed fit
+            score = None
+        return pd.DataFrame([(pdf["symbol"].iloc[0], int(c["candidate_id"]), c["family"], len(x), x.shape[1], score)],
+                            columns=[f.split()[0] for f in schema.split(", ")])
+
+    rows = design.where(F.col("split") == "train").select("symbol", "trade_date", "label", "x").withColumn(
+        "candidate_id", F.explode(F.lit(list(by_id))))
+    return spread(rows, "symbol", "candidate_id").groupBy("symbol", "candidate_id").applyInPandas(run, schema)
+
+
+# ------------------------------------------------------------------ walking forward
+
+def yearly_histories(table: DataFrame) -> DataFrame:
+    """Every row once for its own year (``predicted``) and once for each later year of its symbol, which learns from it."""
+    last = F.max(F.year("trade_date")).over(Window.partitionBy("symbol"))
+    return table.withColumn("_last", last).withColumn("year", F.explode(F.sequence(F.year("trade_date"), "_last"))) \
+        .withColumn("predicted", F.year("trade_date") == F.col("year")).drop("_last")
 
-    rows = design.select("symbol", "trade_date", "split", "label", "x")
-    return spread(rows, "symbol").groupBy("symbol").applyInPandas(run, schema)
+
+def unlearnable_years(table: DataFrame) -> DataFrame:
+    """Symbols and years with rows to predict whose earlier rows lack either label."""
+    own = yearly_histories(table.select("symbol", "trade_date", "label")).groupBy("symbol", "year").agg(
+        F.count_if("predicted").alias("rows"), F.count_if(~F.col("predicted")).alias("train_rows"),
+        F.count_if(~F.col("predicted") & (F.col("label") == 1)).alias("rises"))
+    return own.where("rows > 0 AND (rises = 0 OR rises = train_rows)").drop("rises")
+
+
+def walk_forward_scores(table: DataFrame, features: list[str], n_trees: int = 50, learning_rate: float = 0.1,
+                        max_depth: int = 3) -> DataFrame:
+    """Out-of-sample predictions of whole histories: each symbol and year has a model of its own,
+    fitted on the symbol's rows before that year.
+
+    Years whose earlier rows lack either label give no rows (:func:`unlearnable_years`).
+    """
+    schema = "symbol string, trade_date date, label int, train_rows bigint, probability double, prediction int"
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = _in_date_order(pdf)
+        now = pdf["predicted"].to_numpy()
+        x, y = pdf[features].to_numpy(dtype="float64"), pdf["label"].to_numpy(dtype="float64")
+        past = y[~now]
+        out = pdf.loc[now, ["symbol", "trade_date", "label"]]
+        if not now.any() or not len(past) or past.min() == past.max():
+            return pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
+        # trees only compare values, so the ends of the range stand for infinite ones
+        x = np.nan_to_num(x, nan=0.0)
+        p = L.BoostedTrees(n_trees, learning_rate, max_depth).fit(x[~now], past).predict_proba(x[now])
+        return out.assign(train_rows=len(past), probability=p, prediction=(p > 0.5).astype("int32"))
+
+    rows = yearly_histories(table.select("symbol", "trade_date", "label", *features))
+    return spread(rows, "symbol", "year").groupBy("symbol", "year").applyInPandas(run, schema)

@@ -136,16 +136,14 @@ def buy_hold_net_equity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ equity of every strategy
 
-def _every_strategy(spark: SparkSession, data_dir: str, with_trades: bool):
+def every_strategy(bars: DataFrame, st: DataFrame, with_trades: bool):
     """Daily equity (with capital) of every strategy of the table against every
     series and, with ``with_trades``, the close-fill and bracket trade table and
     the positions that fee-paying buy-and-hold strategies keep.
 
-    The test bars are staged once; so are the trades when both the
-    equity and the trade table read them.
+    ``bars`` are stored test bars and ``st`` the strategy table.  Trades are stored
+    when both the equity and the trade table read them.
     """
-    bars = staged_test_bars(spark, data_dir)
-    st = strategies(spark, data_dir)
     cf = T.strategy_list(st, "close_fill")
     br = T.strategy_list(st, "bracket")
     held = T.buy_hold_net_equity(bars, T.strategy_list(st, "buy_hold_net"))
@@ -168,6 +166,10 @@ def _every_strategy(spark: SparkSession, data_dir: str, with_trades: bool):
     return eq, trades, T.held_positions(held)
 
 
+def _every_strategy(spark: SparkSession, data_dir: str, with_trades: bool):
+    return every_strategy(staged_test_bars(spark, data_dir), strategies(spark, data_dir), with_trades)
+
+
 def all_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily equity of every strategy of the table against every series, with capital."""
     return _every_strategy(spark, data_dir, with_trades=False)[0]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from signalframe.operators import learners as L
 from signalframe.operators import modelling as MO
+from signalframe.plans import modelling as PM
 
 
 def _planted(spark, n=400, seed=5, symbol="A.QX"):
@@ -91,10 +92,9 @@ def test_tuning_scores_and_no_fold_sees_the_future(spark):
 
 
 def test_modelling_outputs_are_stored(spark, sf001, tmp_path):
-    from signalframe.plans import modelling as PM
     PM.write_modelling_outputs(spark, sf001, str(tmp_path))
     preds = spark.read.parquet(str(tmp_path / "predictions"))
-    fitted = spark.read.parquet(str(tmp_path / "scalers_and_selections")).collect()
+    fitted = spark.read.parquet(str(tmp_path / "preparations")).collect()
     assert preds.count() > 0 and fitted
     for r in fitted:
         assert r.names[-1] == "cluster" and len(r.names) == len(r.mean) == len(r.scale)
@@ -115,3 +115,52 @@ def test_constant_features_are_only_centred():
     x = np.array([[12.34, 1.0]] * 7 + [[12.34, 2.0]])
     mean, scale = MO._scaler(x)
     assert ((x - mean) / scale)[:, 0].tolist() == [0.0] * 8
+
+
+def test_stored_models_score_as_they_did_and_nothing_is_fitted_again(spark, sf001, tmp_path, monkeypatch):
+    path = str(tmp_path / "training")
+    scored = {(r.model, r.symbol, r.trade_date): r.probability for r in PM.train_and_score(spark, sf001, path).collect()}
+    assert scored and PM.stored_training(spark, sf001) == path
+    for fitting in ("fit_preparation", "grid_search", "refit_models"):
+        monkeypatch.delattr(MO, fitting)
+    rows = MO.prepare(PM.split_table(spark, sf001).where("split = 'test'").select("symbol", "trade_date", *PM.FEATURE_COLUMNS),
+                      spark.read.parquet(f"{path}/preparations"), PM.FEATURE_COLUMNS)
+    again = MO.score_rows(rows, spark.read.parquet(f"{path}/models")).collect()
+    assert {(r.model, r.symbol, r.trade_date): r.probability for r in again} == scored
+    new = PM.predict_next_day(spark, sf001).collect()
+    assert sorted(new) == sorted(PM.predict_next_day(spark, sf001, path).collect())
+    assert {(r.model, r.symbol) for r in new} == {k[:2] for k in scored} and len(new) == len({k[:2] for k in scored})
+    assert all(r.trade_date > max(d for _, s, d in scored if s == r.symbol) and 0 <= r.probability <= 1 for r in new)
+    without = {r.symbol for r in PM.symbols_without_model(spark, sf001).collect()}
+    assert without.isdisjoint(r.symbol for r in new)
+    assert without | {r.symbol for r in new} == {r.symbol for r in PM.newest_features(spark, sf001).collect()}
+
+
+def test_later_years_change_no_earlier_prediction(spark):
+    df = _planted(spark, 1500).union(_planted(spark, 500, seed=6, symbol="B.QX")).drop("split")
+    got = {(r.symbol, r.trade_date): r for r in MO.walk_forward_scores(df, FEATS).collect()}
+    assert {d.year for _, d in got} == {2016, 2017, 2018, 2019}
+    assert all(r.train_rows == (dt.date(r.trade_date.year, 1, 1) - dt.date(2015, 1, 1)).days for r in got.values())
+    own = [r for r in got.values() if r.symbol == "A.QX"]
+    assert L.auc(np.array([r.label for r in own]), np.array([r.probability for r in own])) > 0.85
+    changed = df.where("symbol = 'A.QX'").withColumn("a", F.when(F.year("trade_date") >= 2018, -F.col("a")).otherwise(F.col("a")))
+    for r in MO.walk_forward_scores(changed, FEATS).where("year(trade_date) < 2018").collect():
+        assert r == got[(r.symbol, r.trade_date)]
+    flat = df.withColumn("label", F.when(F.year("trade_date") == 2015, 1).otherwise(F.col("label")))
+    assert {(r.symbol, r.year) for r in MO.unlearnable_years(flat).collect()} == {(s, y) for s in ("A.QX", "B.QX") for y in (2015, 2016)}
+    assert MO.walk_forward_scores(flat, FEATS).where("year(trade_date) < 2017").isEmpty()
+
+
+def test_one_fit_per_symbol_and_candidate(spark):
+    cands = [{"candidate_id": i, "family": "f", "n_trees": 5 * i, "learning_rate": 0.2, "max_depth": 2, "subsample": None} for i in (1, 2, 3)]
+    got = {r.candidate_id: r for r in MO.fit_boosted(MO.design_matrix(_planted(spark), FEATS), cands).collect()}
+    assert {i: r.train_rows for i, r in got.items()} == {1: 320, 2: 320, 3: 320}
+    assert 0.6 < got[1].train_auc < got[3].train_auc <= 1
+
+
+def test_a_research_run_saves_its_summary(spark, sf001, tmp_path):
+    got = PM.run_research(spark, sf001, str(tmp_path / "summary")).collect()
+    assert len(got) == 1 and 0 <= got[0].pooled_auc <= 1
+    assert set(got[0].strategies) == {r.name for r in PM.BT.strategies(spark, sf001).collect()}
+    saved = [line for f in (tmp_path / "summary").rglob("*.json") for line in f.read_text().splitlines()]
+    assert len(saved) == 1 and f'"run_id":{got[0].run_id}' in saved[0]
