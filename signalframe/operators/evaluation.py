@@ -328,3 +328,45 @@ def residual_histogram(res: DataFrame, keys: list[str] | None = None, bins: int
     """30-bin count histogram of residuals per group."""
     keys = keys or RUN_KEYS
     return histogram_bins(res.withColumnRenamed("residual", "x"), keys, bins)
+
+
+def _placements(side: str, keys: list[str]) -> Column:
+    """Share of the other label's rows that a row stands on the right side of, ties counting half."""
+    w = Window.partitionBy(*keys).orderBy(side)
+    upto, ties = w.rangeBetween(Window.unboundedPreceding, 0), w.rangeBetween(0, 0)
+    whole = Window.partitionBy(*keys)
+    rises, falls = F.col("label"), 1 - F.col("label")
+    above = F.sum(falls).over(upto) - F.sum(falls).over(ties) / 2
+    below = F.sum(rises).over(whole) - F.sum(rises).over(upto) + F.sum(rises).over(ties) / 2
+    return F.when(F.col("label") == 1, F.try_divide(above, F.sum(falls).over(whole))).otherwise(F.try_divide(below, F.sum(rises).over(whole)))
+
+
+def auc_significance(scored: DataFrame) -> DataFrame:
+    """AUC difference of every two models on their common days, in standard errors.
+
+    The error comes from how much the placements of single days differ between the
+    two models (DeLong's estimate).  ``chance`` is a further model that always says 0.5.
+    A day's models, which are few, are paired within one row, so nothing is joined.
+    """
+    valid = scored.where(F.col("probability").isNotNull() & ~F.isnan("probability"))
+    days = valid.groupBy("run_id", "symbol", "trade_date").agg(
+        F.first("label").alias("label"), F.array_sort(F.collect_list(F.struct("model", F.col("probability").alias("p")))).alias("models"))
+    chance = F.struct(F.lit("chance").alias("model"), F.lit(0.5).alias("p"))
+    pairs = F.transform("models", lambda a: F.transform(
+        F.concat(F.filter("models", lambda b: b["model"] > a["model"]), F.array(chance)), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    keys = ["run_id", "symbol", "model_a", "model_b"]
+    rows = days.select("run_id", "symbol", "label", F.explode(F.flatten(pairs)).alias("m")).select(
+        "run_id", "symbol", F.col("m.a.model").alias("model_a"), F.col("m.b.model").alias("model_b"), "label",
+        F.col("m.a.p").alias("p_a"), F.col("m.b.p").alias("p_b"))
+    placed = rows.select(*keys, "label", _placements("p_a", keys).alias("a"), _placements("p_b", keys).alias("b"))
+    rise, fall = F.col("label") == 1, F.col("label") == 0
+    d = F.col("a") - F.col("b")
+    found = placed.groupBy(*keys).agg(
+        F.count_if(rise).alias("positives"), F.count_if(fall).alias("negatives"),
+        F.avg(F.when(rise, F.col("a"))).alias("auc_a"), F.avg(F.when(rise, F.col("b"))).alias("auc_b"),
+        F.var_samp(F.when(rise, d)).alias("of_rises"), F.var_samp(F.when(fall, d)).alias("of_falls"))
+    error = F.when((F.col("positives") > 1) & (F.col("negatives") > 1),
+                   F.sqrt(F.col("of_rises") / F.col("positives") + F.col("of_falls") / F.col("negatives")))
+    return found.withColumn("std_error", error).select(
+        *keys, "positives", "negatives", "auc_a", "auc_b", "std_error",
+        F.when(F.col("std_error") >= 1e-12, (F.col("auc_a") - F.col("auc_b")) / F.col("std_error")).alias("z"))

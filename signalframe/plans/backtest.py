@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from signalframe.columns import SERIES_KEYS
 from signalframe.operators import features as FE
 from signalframe.operators import indicators as IND
+from signalframe.operators import portfolio as PF
 from signalframe.operators import risk as R
 from signalframe.operators import trades as T
-from signalframe.plans.ingest import bars_of_days, canonical_bars
+from signalframe.plans.ingest import bar_values, bars_of_days, canonical_bars
 from signalframe.plans.sql_parts import BARS_CTE
 from signalframe.session import materialize, stored_by_symbol
 from signalframe.sources.tables import read_table
@@ -304,3 +305,27 @@ def trend_vs_hold(spark: SparkSession, data_dir: str, capital: float = 100_000.0
     h = m.where("strategy_id = 2").select("symbol", *[F.col(c).alias(f"hold_{c}") for c in (
         "total_return", "sharpe", "max_drawdown", "final_value")])
     return t.join(h, "symbol").withColumn("trend_wins", F.col("trend_total_return") > F.col("hold_total_return"))
+
+
+PORTFOLIO_BACKTEST_SQL = f"""WITH {TEST_BARS_CTE},
+nx AS (SELECT symbol, trade_date, lead(close) OVER (PARTITION BY symbol ORDER BY trade_date) / close - 1 AS r
+       FROM bars WHERE isfinite(close) AND close > 0),
+x AS (SELECT tb.run_id, tb.model, tb.symbol, tb.trade_date, tb.signal, nx.r FROM tb JOIN nx USING (symbol, trade_date) WHERE nx.r IS NOT NULL),
+dy AS (SELECT run_id, model, trade_date, count(*) AS scored, count(*) FILTER (WHERE signal = 1) AS held,
+              coalesce(avg(r) FILTER (WHERE signal = 1), 0.0) AS gross, avg(r) AS market_return FROM x GROUP BY ALL),
+dn AS (SELECT *, lag(trade_date) OVER (PARTITION BY run_id, model ORDER BY trade_date) AS before FROM dy),
+wt AS (SELECT run_id, model, trade_date, symbol, CAST(1 AS DOUBLE) / held AS w FROM x JOIN dy USING (run_id, model, trade_date) WHERE signal = 1),
+sy AS (SELECT DISTINCT run_id, model, symbol FROM x),
+tn AS (SELECT dn.run_id, dn.model, dn.trade_date, sum(abs(coalesce(a.w, 0) - coalesce(b.w, 0))) AS turnover
+       FROM dn JOIN sy USING (run_id, model)
+       LEFT JOIN wt a ON a.run_id = dn.run_id AND a.model = dn.model AND a.symbol = sy.symbol AND a.trade_date = dn.trade_date
+       LEFT JOIN wt b ON b.run_id = dn.run_id AND b.model = dn.model AND b.symbol = sy.symbol AND b.trade_date = dn.before GROUP BY ALL),
+nr AS (SELECT *, gross - CAST('0.001' AS DOUBLE) * turnover AS net_return FROM dy JOIN tn USING (run_id, model, trade_date))
+SELECT run_id, model, trade_date, scored, held, turnover, net_return,
+       100000 * product(1 + net_return) OVER (PARTITION BY run_id, model ORDER BY trade_date ROWS UNBOUNDED PRECEDING) AS equity, market_return
+FROM nr"""
+
+
+def portfolio_backtest(spark: SparkSession, data_dir: str, capital: float = 100_000.0, commission: float = 0.001) -> DataFrame:
+    """Each stored run and model traded as one portfolio over all its instruments."""
+    return PF.portfolio_backtest(staged_test_bars(spark, data_dir), bar_values(spark, data_dir, ["close"]), capital, commission)

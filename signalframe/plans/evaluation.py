@@ -217,3 +217,27 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-bin count histogram of residuals per group."""
     return EV.residual_histogram(EV.residuals(staged_scored(spark, data_dir)))
+
+
+AUC_SIGNIFICANCE_SQL = f"""WITH {SCORED_CTE},
+m AS (SELECT run_id, symbol, trade_date, model, label, probability AS p FROM sc WHERE probability IS NOT NULL AND NOT isnan(probability)),
+c AS (SELECT * FROM m UNION ALL SELECT DISTINCT run_id, symbol, trade_date, 'chance', label, 0.5 FROM m),
+pr AS (SELECT a.run_id, a.symbol, a.trade_date, a.model AS model_a, b.model AS model_b, a.label, a.p AS pa, b.p AS pb
+       FROM m a JOIN c b USING (run_id, symbol, trade_date) WHERE b.model = 'chance' OR a.model < b.model),
+pl AS (SELECT x.run_id, x.symbol, x.model_a, x.model_b, x.trade_date, x.label,
+              avg(CASE WHEN x.pa = y.pa THEN 0.5 WHEN (x.pa > y.pa) = (x.label = 1) THEN 1.0 ELSE 0.0 END) AS a,
+              avg(CASE WHEN x.pb = y.pb THEN 0.5 WHEN (x.pb > y.pb) = (x.label = 1) THEN 1.0 ELSE 0.0 END) AS b
+       FROM pr x LEFT JOIN pr y ON x.run_id = y.run_id AND x.symbol = y.symbol AND x.model_a = y.model_a AND x.model_b = y.model_b
+                                AND x.label <> y.label GROUP BY ALL),
+g AS (SELECT run_id, symbol, model_a, model_b, count(*) FILTER (WHERE label = 1) AS positives, count(*) FILTER (WHERE label = 0) AS negatives,
+             CASE WHEN negatives > 0 THEN avg(a) FILTER (WHERE label = 1) END AS auc_a,
+             CASE WHEN negatives > 0 THEN avg(b) FILTER (WHERE label = 1) END AS auc_b,
+             CASE WHEN positives > 1 AND negatives > 1 THEN sqrt(var_samp(a - b) FILTER (WHERE label = 1) / positives
+                                                                 + var_samp(a - b) FILTER (WHERE label = 0) / negatives) END AS std_error
+      FROM pl GROUP BY ALL)
+SELECT *, CASE WHEN std_error >= 1e-12 THEN (auc_a - auc_b) / std_error END AS z FROM g"""
+
+
+def auc_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored model's AUC differs from chance and from the other models' by more than luck."""
+    return EV.auc_significance(scored(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.columns import FEATURE_COLUMNS, KEY, VALUE_COLUMNS
+from signalframe.operators import factors as FA
 from signalframe.operators import features as FE
 from signalframe.operators import quality as Q
 from signalframe.plans.ingest import canonical_bars
@@ -177,3 +178,40 @@ def standardize(spark: SparkSession, data_dir: str, scaler_path: str | None = No
 def feature_steps_lost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows lost by each preparation step, per symbol."""
     return FE.feature_steps_lost(clean(spark, data_dir))
+
+
+FACTOR_IC_SQL = f"""WITH {_STEPS_CTE},
+u AS (UNPIVOT (SELECT trade_date, next_return, {_FEATS} FROM ft) ON {_FEATS} INTO NAME feature VALUE x),
+r AS (SELECT feature, trade_date,
+             rank() OVER (PARTITION BY feature, trade_date ORDER BY x) + (count(*) OVER (PARTITION BY feature, trade_date, x) - 1) / 2.0 AS a,
+             rank() OVER (PARTITION BY feature, trade_date ORDER BY next_return)
+               + (count(*) OVER (PARTITION BY feature, trade_date, next_return) - 1) / 2.0 AS b
+      FROM u WHERE NOT isnan(x) AND NOT isnan(next_return)),
+d AS (SELECT feature, trade_date, corr(a, b) AS ic FROM r GROUP BY ALL HAVING count(*) >= 5 AND min(a) < max(a) AND min(b) < max(b)),
+f AS (SELECT feature, count(*) AS days, avg(ic) AS mean_ic, stddev_pop(ic) AS std_ic, avg(CAST(ic > 1e-9 AS INTEGER)) AS share_positive
+      FROM d GROUP BY ALL)
+SELECT e.feature, coalesce(days, 0) AS days, mean_ic, std_ic, CASE WHEN std_ic >= 1e-9 THEN mean_ic / std_ic END AS ir, share_positive
+FROM (SELECT unnest({FEATURE_COLUMNS}) AS feature) e LEFT JOIN f USING (feature)"""
+
+
+def factor_ic(spark: SparkSession, data_dir: str, min_symbols: int = 5) -> DataFrame:
+    """How well each feature orders the instruments of a day by their next return."""
+    return FA.factor_ic(feature_table(spark, data_dir), FEATURE_COLUMNS, min_symbols)
+
+
+FEATURE_SHIFT_SQL = f"""WITH {_STEPS_CTE},
+u AS (UNPIVOT (SELECT symbol, split, {_FEATS} FROM sp) ON {_FEATS} INTO NAME feature VALUE x),
+c AS (SELECT symbol, feature, x, count(*) FILTER (WHERE split = 'train') AS a, count(*) FILTER (WHERE split = 'test') AS b
+      FROM u WHERE NOT isnan(x) GROUP BY ALL),
+s AS (SELECT symbol, feature, sum(a) OVER w AS a, sum(b) OVER w AS b, sum(a) OVER (PARTITION BY symbol, feature) AS n,
+             sum(b) OVER (PARTITION BY symbol, feature) AS m
+      FROM c WINDOW w AS (PARTITION BY symbol, feature ORDER BY x ROWS UNBOUNDED PRECEDING)),
+g AS (SELECT symbol, feature, max(n) AS train_rows, max(m) AS test_rows,
+             max(CASE WHEN n > 0 AND m > 0 THEN abs(a / n - b / m) END) AS shift FROM s GROUP BY ALL)
+SELECT symbol, feature, coalesce(train_rows, 0)::BIGINT AS train_rows, coalesce(test_rows, 0)::BIGINT AS test_rows, shift
+FROM (SELECT DISTINCT symbol, feature FROM u) LEFT JOIN g USING (symbol, feature)"""
+
+
+def feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input's test values lie from those it was trained on, per symbol."""
+    return FA.feature_shift(split_table(spark, data_dir), FEATURE_COLUMNS)

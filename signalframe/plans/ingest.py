@@ -245,3 +245,16 @@ def listing_violations(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, "instruments"))
 
 
+BAR_HISTORY_SQL = f"""WITH {LINES_CTE},
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_date, fetched_at
+        ORDER BY fetch_id DESC, {", ".join(f"{c} ASC NULLS FIRST" for c in VALUE_COLUMNS)}) AS rn FROM vlines) WHERE rn = 1),
+c AS (SELECT *, row({_VALUES}) AS v, lag(row({_VALUES})) OVER w AS before, row_number() OVER w AS n
+      FROM k WINDOW w AS (PARTITION BY symbol, trade_date ORDER BY fetched_at)),
+b AS (SELECT * FROM c WHERE n = 1 OR v IS DISTINCT FROM before)
+SELECT symbol, trade_date, CAST(row_number() OVER w AS INTEGER) AS version, fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to,
+       fetch_id, {_VALUES} FROM b WINDOW w AS (PARTITION BY symbol, trade_date ORDER BY fetched_at)"""
+
+
+def bar_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write every version of each bar with the time it was valid, for research on the data as known then."""
+    return stored_by_symbol(B.bar_history(feed(spark, data_dir)), path, "bar-history")

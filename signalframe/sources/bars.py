@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.columns import FETCH_COLUMNS, KEY, PRICE_COLUMNS, VALUE_COLUMNS
@@ -134,6 +134,32 @@ def scan_bars(bars: DataFrame, symbols: list[str] | None = None,
     return out
 
 
+# ---------------------------------------------------------------- versions
+
+def bar_history(feed: DataFrame) -> DataFrame:
+    """Every version of each bar with the time it was the canonical one.
+
+    The newest delivery always wins, so the bar known at a time is the best line
+    of the last delivery time before it.  Repeated lines are combined before the
+    shuffle; a version begins where the values differ from those before.
+    """
+    lines = normalize_bars(feed)
+    best = F.struct((-F.col("fetch_id")).alias("newest"), *VALUE_COLUMNS)
+    known = lines.groupBy(*KEY, "fetched_at").agg(F.min(best).alias("w")).select(
+        *KEY, F.col("fetched_at").alias("valid_from"), (-F.col("w.newest")).alias("fetch_id"), F.struct(*[F.col(f"w.{c}").alias(c) for c in VALUE_COLUMNS]).alias("v"))
+    order = Window.partitionBy(*KEY).orderBy("valid_from")
+    begins = known.withColumn("before", F.lag("v").over(order)).where(F.col("before").isNull() | ~F.col("v").eqNullSafe(F.col("before")))
+    return begins.select(*KEY, F.row_number().over(order).alias("version"), "valid_from",
+                         F.lead("valid_from").over(order).alias("valid_to"), "fetch_id", "v.*")
+
+
+def bars_known_at(history: DataFrame, time: str) -> DataFrame:
+    """The canonical bars as known at ``time``, from the table of :func:`bar_history`."""
+    t = F.to_timestamp(F.lit(time))
+    return history.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))) \
+        .select(*KEY, *VALUE_COLUMNS)
+
+
 # ---------------------------------------------------------------- cache
 
 def initial_cache(feed: DataFrame, cutoff: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import numpy as np
 import pytest
 
+from signalframe.operators import portfolio as PF
 from signalframe.operators import risk as R
 from signalframe.operators import trades as T
 from signalframe.plans import backtest as P
@@ -14,6 +15,7 @@ CASES = [
     ("buy_hold_equity", P.buy_hold_equity, P.BUY_HOLD_EQUITY_SQL),
     ("entry_signals", P.entry_signals, P.ENTRY_SIGNALS_SQL),
     ("buy_hold_net_equity", P.buy_hold_net_equity, P.BUY_HOLD_NET_EQUITY_SQL),
+    ("portfolio_backtest", P.portfolio_backtest, P.PORTFOLIO_BACKTEST_SQL),
 ]
 
 
@@ -260,3 +262,18 @@ def test_strategies_compared_by_hand(spark):
 def test_test_bars_read_only_the_columns_they_need(spark, sf001):
     plan = P.attach_signals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ma_bfq_5" not in plan and "vol" not in plan
+
+
+def test_portfolio_by_hand(spark):
+    # three symbols over three days; C is scored on the first day only, D has no later close
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3, 4)]
+    prices = {"A": [10.0, 11.0, 11.0, 22.0], "B": [20.0, 20.0, 10.0, 10.0], "C": [5.0, 5.5, 5.5, 5.5], "D": [1.0]}
+    closes = spark.createDataFrame([(s, d, p) for s, row in prices.items() for d, p in zip(days, row)], "symbol string, trade_date date, close double")
+    signals = {("A", 0): 1, ("B", 0): 0, ("C", 0): 1, ("D", 0): 1, ("A", 1): 1, ("B", 1): 0, ("A", 2): 0, ("B", 2): 0}
+    bars = spark.createDataFrame([(1, "m", s, days[i], x) for (s, i), x in signals.items()], "run_id bigint, model string, symbol string, trade_date date, signal int")
+    got = PF.portfolio_backtest(bars, closes, capital=1000.0, commission=0.01).orderBy("trade_date").collect()
+    assert [(r.scored, r.held) for r in got] == [(3, 2), (2, 1), (2, 0)]
+    assert [r.turnover for r in got] == pytest.approx([1.0, 1.0, 1.0])
+    assert [r.net_return for r in got] == pytest.approx([0.1 - 0.01, -0.01, -0.01])
+    assert got[-1].equity == pytest.approx(1000 * 1.09 * 0.99 * 0.99)
+    assert [r.market_return for r in got] == pytest.approx([0.2 / 3, -0.25, 0.5])

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from signalframe.operators import evaluation as EV
 from signalframe.plans import evaluation as P
@@ -17,6 +18,7 @@ CASES = [
     ("best_model", P.best_model, P.BEST_MODEL_SQL),
     ("score_distribution", P.score_distribution, P.SCORE_DISTRIBUTION_SQL),
     ("residuals", P.residuals, P.RESIDUALS_SQL),
+    ("auc_significance", P.auc_significance, P.AUC_SIGNIFICANCE_SQL),
 ]
 
 
@@ -136,3 +138,21 @@ def test_pooled_groups_use_score_buckets(spark):
     s = _scored(spark, labels, scores)
     pooled = EV.roc_auc(s, keys=["run_id", "model"]).first().auc
     assert pooled == pytest.approx(_brute_auc(labels, scores), rel=1e-12)
+
+
+def test_highest_and_lowest_threshold_always_stay(spark):
+    # one positive and one negative at each of four thresholds: the curve is straight from the origin on
+    s = _scored(spark, [0, 1] * 4, [0.8, 0.8, 0.6, 0.6, 0.4, 0.4, 0.2, 0.2])
+    got = EV.roc_curve(s).orderBy("point").collect()
+    assert [(r.point, r.threshold, r.fpr, r.tpr) for r in got] == [(0, float("inf"), 0.0, 0.0), (1, 0.8, 0.25, 0.25), (2, 0.2, 1.0, 1.0)]
+
+
+def test_significance_ignores_the_scale_of_scores(spark):
+    labels = [0, 1, 1, 0, 1, 0, 1, 1, 0, 0]
+    a = _scored(spark, labels, [0.1, 0.9, 0.7, 0.3, 0.6, 0.65, 0.8, 0.2, 0.4, 0.15])
+    b = _scored(spark, labels, [0.5, 0.6, 0.5, 0.3, 0.7, 0.5, 0.2, 0.9, 0.8, 0.1]).withColumn("model", F.lit("n"))
+    pairs = {(r.model_a, r.model_b): r for r in EV.auc_significance(a.union(b)).collect()}
+    assert set(pairs) == {("m", "n"), ("m", "chance"), ("n", "chance")}
+    assert pairs[("m", "chance")].auc_a == pytest.approx(21 / 25) and pairs[("m", "chance")].auc_b == 0.5
+    again = EV.auc_significance(a.withColumn("probability", F.col("probability") ** 3).union(b)).collect()
+    assert sorted(again) == sorted(pairs.values())

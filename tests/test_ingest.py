@@ -20,6 +20,7 @@ CASES = [
     ("calendar_gaps", P.calendar_gaps, P.CALENDAR_GAPS_SQL),
     ("late_deliveries", P.late_deliveries, P.LATE_DELIVERIES_SQL),
     ("listing_violations", P.listing_violations, P.LISTING_VIOLATIONS_SQL),
+    ("bar_history", P.bar_history, P.BAR_HISTORY_SQL),
 ]
 
 
@@ -148,3 +149,14 @@ def test_scan_with_pushed_down_bounds_equals_filtered_ingest(spark, odd):
     want = bars.where(F.col("symbol").isin(syms) & F.col("trade_date").between("2019-01-01", "2024-06-30")) \
         .select("symbol", "trade_date", "close", "vol")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_bars_known_at_any_time_equal_an_ingest_of_the_lines_until_then(spark, odd):
+    raw = P.feed(spark, odd)
+    history = P.bar_history(spark, odd)
+    for q in (0.2, 0.5, 0.9):
+        time = raw.agg(F.percentile_approx(F.unix_micros("fetched_at"), q)).first()[0]
+        text = str(dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=time))
+        want = B.ingest_bar_feed(raw.where(F.unix_micros("fetched_at") <= time)).select("symbol", "trade_date", *B.VALUE_COLUMNS)
+        got = B.bars_known_at(history, text)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not got.isEmpty()
