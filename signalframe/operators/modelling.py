@@ -163,23 +163,26 @@ def _importance_keep(x, y, ratio):
     return imp, order[:count]
 
 
-def select_chain(x: np.ndarray, y: np.ndarray, names: list[str]) -> dict[str, str | None]:
-    """Four-stage selection; each name maps to the stage that removed it (None if kept)."""
-    removed: dict[str, str | None] = {n: None for n in names}
-    alive = list(range(len(names)))
+def run_chain(names: list[str], stages: list[tuple]) -> dict[str, str | None]:
+    """Each name with the stage that removed it (None if kept).
 
-    def stage(name, fn):
-        nonlocal alive
+    A stage gets the positions still alive and returns which of them stay; one
+    that fails keeps them all.
+    """
+    removed: dict[str, str | None] = dict.fromkeys(names)
+    alive = list(range(len(names)))
+    for stage, keep in stages:
         try:
-            keep = fn(alive)
-        except Exception:  # a failing stage keeps all of its input features
-            return
-        kept = [alive[i] for i in keep]
-        for i in alive:
-            if i not in kept:
-                removed[names[i]] = name
+            kept = [alive[i] for i in keep(alive)]
+        except Exception:  # the stage keeps all of its input features
+            continue
+        removed |= {names[i]: stage for i in alive if i not in kept}
         alive = kept
+    return removed
+
 
+def select_chain(x: np.ndarray, y: np.ndarray, names: list[str]) -> dict[str, str | None]:
+    """Four-stage selection; each name maps to the stage that removed it (None if kept)."""
     def vif(cols):
         r = _prune(x[:, cols], [names[i] for i in cols], 10.0)
         return [i for i, c in enumerate(cols) if r[names[c]] is None]
@@ -196,11 +199,7 @@ def select_chain(x: np.ndarray, y: np.ndarray, names: list[str]) -> dict[str, st
     def importance(cols):
         return sorted(_importance_keep(x[:, cols], y, 0.8)[1])
 
-    stage("vif_prune", vif)
-    stage("anova_select", anova)
-    stage("rfe_select", rfe)
-    stage("importance_select", importance)
-    return removed
+    return run_chain(names, [("vif_prune", vif), ("anova_select", anova), ("rfe_select", rfe), ("importance_select", importance)])
 
 
 def rfe_select(split: DataFrame, features: list[str], n_keep: int = 15,
