@@ -257,7 +257,7 @@ def select_features(split: DataFrame, features: list[str], keys: list[str] | Non
 
 # ------------------------------------------------------------------ design matrix
 
-PREPARATION_SCHEMA = ("symbol string, names array<string>, mean array<double>, scale array<double>, "
+PREPARATION_SCHEMA = ("symbol string, trained_until date, names array<string>, mean array<double>, scale array<double>, "
                       "cluster_mean array<double>, cluster_scale array<double>, centres array<array<double>>")
 
 
@@ -276,7 +276,8 @@ def fit_preparation(split: DataFrame, features: list[str]) -> DataFrame:
         raw = pdf.loc[pdf["split"] == "train", features].to_numpy(dtype="float64")
         inputs = np.column_stack([x[:, chosen], np.nan_to_num(_nearest(raw, *cluster), nan=0.0)])
         mean, scale = _scaler(inputs)
-        values = [[features[i] for i in chosen] + ["cluster"], *(v.tolist() for v in (mean, scale, *cluster))]
+        last = pdf.loc[pdf["split"] == "train", "trade_date"].max()
+        values = [last, [features[i] for i in chosen] + ["cluster"], *(v.tolist() for v in (mean, scale, *cluster))]
         return pd.DataFrame({"symbol": pdf["symbol"].iloc[:1], **{n.split()[0]: [v] for n, v in zip(PREPARATION_SCHEMA.split(", ")[1:], values)}})
 
     rows = split.select("symbol", "trade_date", "split", "label", *features)
@@ -408,6 +409,12 @@ def score_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
     return spread(rows, "symbol").groupBy("symbol").cogroup(models.groupBy("symbol")).applyInPandas(run, schema)
 
 
+def score_later_days(rows: DataFrame, preparation: DataFrame, models: DataFrame, features: list[str]) -> DataFrame:
+    """Predictions for the feature rows dated after each symbol's last training day, from stored tables."""
+    later = rows.join(preparation.select("symbol", "trained_until"), "symbol").where(F.col("trade_date") > F.col("trained_until"))
+    return score_rows(prepare(later.drop("trained_until"), preparation, features), models)
+
+
 def score_models(design: DataFrame, summary: DataFrame, candidates: list[dict]) -> DataFrame:
     """Refit each family's best candidate on all training rows; score the test rows."""
     return score_rows(design.where(F.col("split") == "test"), refit_models(design, summary, candidates))
