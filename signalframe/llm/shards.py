@@ -10,11 +10,23 @@ from __future__ import annotations
 import uuid
 
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import SparkSession
+
+
+def shared(spark: SparkSession, folder: str) -> str:
+    """The folder as a full URI by Spark's own rules, so tasks write where Spark reads.
+
+    A path without a scheme belongs to the cluster's default file system, which tasks cannot tell.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def located(path: str) -> tuple[FileSystem, str]:
     """File system and path of a URI, or of a plain local path."""
-    return FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (LocalFileSystem(), path)
+    if path.startswith("file:"):
+        return LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return FileSystem.from_uri(path) if "://" in path else (LocalFileSystem(), path)
 
 
 def create(folder: str, ending: str):

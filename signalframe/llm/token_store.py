@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from signalframe.llm.shards import create, opened
+from signalframe.llm.shards import create, opened, shared
 from signalframe.session import materialize
 
 #: Lengths of the four ranks of a control byte, and the bytes of each that are stored.
@@ -177,7 +177,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     spark.createDataFrame([(r, i) for r, i in enumerate(ranked)], "rank int, id bigint").coalesce(1).write.parquet(f"{folder}/ranks")
     rank_of = np.zeros(max(ranked, default=0) + 1, np.uint32)
     rank_of[ranked] = np.arange(len(ranked))
-    shared = spark.sparkContext.broadcast(rank_of)
+    ranks, files = spark.sparkContext.broadcast(rank_of), shared(spark, folder)
 
     def write(batches):
         path = out = None
@@ -185,10 +185,10 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         first = None
         for keys, rows in blocks(batches):
             ids = np.concatenate(rows)
-            control, data = pack(shared.value[ids])
+            control, data = pack(ranks.value[ids])
             if out is None:
                 first = int(keys[0])
-                path, out = create(folder, ".ids")
+                path, out = create(files, ".ids")
             out.write(np.array([len(rows), len(ids), len(data)], "<u4").tobytes() + np.array(keys, "<i8").tobytes()
                       + np.array([len(r) for r in rows], "<u4").tobytes() + control + data)
             docs_written += len(rows)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.llm.joins import sent_if_small
-from signalframe.llm.shards import create, opened
+from signalframe.llm.shards import create, opened, shared
 from signalframe.session import materialize
 
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -72,6 +72,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, sa
     dictionary sees up to about ``sample_rows`` records and 64 KB of each.
     """
     spark = pages.sparkSession
+    files = shared(spark, folder)
     html = F.coalesce("html", F.lit(""))
     own = pages.select(F.col("page_id").cast("bigint"), "url", html.alias("html"), F.sha1(html.cast("binary")).alias("sha1"))
     total = pages.count()
@@ -85,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, sa
         count = 0
         for batch in batches:
             if out is None:
-                path, out = create(folder, ".warc.zst")
+                path, out = create(files, ".warc.zst")
                 stored = zstandard.ZstdCompressor().compress(dictionary)
                 out.write(struct.pack("<II", DICTIONARY_MAGIC, len(stored)) + stored)
                 press = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
