@@ -69,14 +69,14 @@ def next_bar_label(df: DataFrame, threshold: float = 0.2, keys: list[str] | None
     return out.withColumn("label", (F.col("next_return") > F.lit(float(threshold))).cast("int"))
 
 
-def feature_rows(clean: DataFrame) -> DataFrame:
+def feature_rows(clean: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Every complete row of features from cleaned bars, the newest of each symbol included.
 
     log volume and turnover, OBV change, the four interactions, then a drop of
-    incomplete rows; prices are not output.
+    incomplete rows; prices are not output unless named in ``also``.
     """
     steps = first_difference(log_transform(clean)).withColumns(interaction_columns())
-    return drop_incomplete(steps).select(*KEY, *FEATURE_COLUMNS)
+    return drop_incomplete(steps).select(*KEY, *FEATURE_COLUMNS, *also)
 
 
 def build_feature_table(clean: DataFrame, threshold: float = 0.2) -> DataFrame:

@@ -128,9 +128,8 @@ SELECT symbol, trade_date, coalesce(lag(close) OVER {_W}, close) AS open, close
 
 def complete_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest-ready OHLCV columns for the close-only feature series."""
-    fm = feature_matrix(spark, data_dir)
-    closes = clean(spark, data_dir).select(*KEY, "close")
-    return FE.complete_ohlcv(fm.join(closes, on=KEY).select(*KEY, "close", "vol_log"))
+    rows = FE.next_bar_label(FE.feature_rows(clean(spark, data_dir), also=("close",)))
+    return FE.complete_ohlcv(rows.select(*KEY, "close", "vol_log"))
 
 
 TIME_SERIES_FOLDS_SQL = f"""WITH {_STEPS_CTE},

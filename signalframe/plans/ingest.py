@@ -90,7 +90,8 @@ def scan_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = No
         raw = raw.where(F.col("trade_date") >= start.replace("-", ""))
     if end is not None:
         raw = raw.where(F.col("trade_date") <= end.replace("-", "") + "~")
-    return B.scan_bars(B.ingest_bar_feed(raw), symbols, start, end, fields)
+    bars = B.ingest_bar_feed(raw) if fields is None else B.bar_values(raw, fields)
+    return B.scan_bars(bars, symbols, start, end, fields, lines=B.normalize_bars(raw, []))
 
 
 REFRESH_BAR_CACHE_SQL = f"WITH {EARLIEST_BARS_CTE} SELECT * FROM bars"

@@ -108,12 +108,13 @@ class EmptyScanError(ValueError):
 
 def scan_bars(bars: DataFrame, symbols: list[str] | None = None,
               start: str | None = None, end: str | None = None,
-              fields: list[str] | None = None) -> DataFrame:
+              fields: list[str] | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Chosen fields of bars for some symbols and an inclusive date range.
 
     Filters reach the Parquet scan when ``bars`` is read from the bars
     table (partition pruning on symbol, min/max pruning on date).  An empty
-    result raises :class:`EmptyScanError` naming the symbols.
+    result raises :class:`EmptyScanError` naming the symbols.  Where ``bars`` are yet to
+    be made from delivered ``lines``, one line in range shows that there are some.
     """
     fields = list(fields) if fields is not None else list(VALUE_COLUMNS)
     unknown = [f for f in fields if f not in VALUE_COLUMNS]
@@ -126,12 +127,11 @@ def scan_bars(bars: DataFrame, symbols: list[str] | None = None,
         cond = cond & (F.col("trade_date") >= F.to_date(F.lit(start)))
     if end is not None:
         cond = cond & (F.col("trade_date") <= F.to_date(F.lit(end)))
-    out = bars.where(cond).select(*KEY, *fields)
-    if out.isEmpty():
+    if (bars if lines is None else lines).where(cond).isEmpty():
         raise EmptyScanError(
             f"no bars for symbols {symbols if symbols is not None else 'all'}"
             f" between {start or 'start'} and {end or 'end'}")
-    return out
+    return bars.where(cond).select(*KEY, *fields)
 
 
 # ---------------------------------------------------------------- versions

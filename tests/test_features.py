@@ -84,3 +84,8 @@ def test_feature_shift_by_hand(spark):
     got = {(r.symbol, r.feature): (r.train_rows, r.test_rows, r.shift) for r in FA.feature_shift(split, ["a", "b", "c"]).collect()}
     assert got == {("A", "a"): (3, 4, pytest.approx(5 / 12)), ("A", "b"): (3, 4, 1.0), ("A", "c"): (4, 4, 0.0),
                    ("B", "a"): (0, 1, None), ("B", "b"): (0, 0, None), ("B", "c"): (0, 1, None)}
+
+
+def test_price_columns_come_from_one_scan(spark, sf001):
+    plan = P.complete_ohlcv(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Join" not in plan
