@@ -30,6 +30,7 @@ from math import log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,9 @@ from signalframe.llm.joins import sent_if_small
 from signalframe.session import materialize, scratch_path
 
 START, END = "\x02", "\x03"
-PART_CHARS = 5_000_000
+PART_CHARS = 4_000_000
+#: N-grams hashed at a time, to hold little beside the result.
+HASHED = 250_000
 #: Text whose n-grams meet in one shard of the model; a part has about one distinct n-gram for every 16 characters.
 SHARD_CHARS = 10_000_000
 #: Characters that choose an n-gram's shard.
@@ -62,9 +65,13 @@ def windows(texts: list[str | None], order: int) -> tuple[np.ndarray, np.ndarray
     codes = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4")
     sizes = np.fromiter(map(len, marked), np.int64, len(marked))
     counts = np.maximum(0, sizes - order + 1)
-    starts = np.arange(counts.sum()) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts)
-    numbers, _ = pd.factorize(window_hashes(codes.astype(np.uint64), order)[starts])
-    return codes, starts, numbers, counts
+    starts = np.arange(counts.sum(), dtype=np.int32)
+    starts += np.repeat((np.cumsum(sizes) - sizes - np.cumsum(counts) + counts).astype(np.int32), counts)
+    hashes = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), HASHED):
+        own = starts[at:at + HASHED]
+        hashes[at:at + HASHED] = window_hashes(codes[own[0]:own[-1] + order].astype(np.uint64), order)[own - own[0]]
+    return codes, starts, pd.factorize(hashes)[0].astype(np.int32), counts
 
 
 def distinct(codes: np.ndarray, starts: np.ndarray, numbers: np.ndarray, order: int) -> list[str]:
@@ -94,12 +101,12 @@ def packed(docs: DataFrame, order: int, shard_count: int) -> DataFrame:
     def pack(rows: pa.RecordBatch) -> pa.RecordBatch:
         codes, starts, numbers, counts = windows(rows.column("text").to_pylist(), order)
         grams = distinct(codes, starts, numbers, order)
-        kind = np.repeat(rows.column("fitted").fill_null(-1).to_numpy(zero_copy_only=False), counts)
+        kind = np.repeat(rows.column("fitted").fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int8), counts)
         found = [np.bincount(numbers[kind == k], minlength=len(grams)).astype("<i8") for k in range(len(KINDS))]
         path, file = shards.create(folder, ".arrow")
         with file, pa.ipc.new_stream(file, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))) as out:
             out.write_batch(rows)
-        part, press = xxh64_intdigest(path) >> 1, zstandard.ZstdCompressor().compress
+        part, press = xxh64_intdigest(path) >> 1, zstandard.ZstdCompressor(level=12).compress
         at, cuts = by_shard(grams, shard_count)
         out = [(part, -1, path, None, None, None)]
         for s in np.flatnonzero(np.diff(cuts)).tolist():
@@ -109,7 +116,7 @@ def packed(docs: DataFrame, order: int, shard_count: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            part = np.cumsum([len(t or "") for t in batch.column("text").to_pylist()]) // PART_CHARS
+            part = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // PART_CHARS
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
             for a, b in zip(cuts, cuts[1:]):
                 if b > a:
