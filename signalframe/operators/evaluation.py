@@ -73,10 +73,14 @@ def _bucket_count(keys: list[str], buckets: int | None) -> int:
     return 1 if "symbol" in keys else SCORE_BUCKETS
 
 
-def _score_bucket(s: Column, buckets: int) -> Column:
-    """Bucket of a score, non-decreasing in Spark's ordering (NaN last, outside [0, 1] clamped)."""
-    return (F.when(F.isnan(s) | (s >= 1), F.lit(buckets - 1)).when(s <= 0, F.lit(0))
-            .otherwise(F.floor(s * buckets)).cast("int"))
+def _in_buckets(counts: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Adds the score range ``_b`` of each row, higher for higher scores (NaN last).
+
+    Ranges end at quantiles of each group's scores, so they hold about equally many
+    however close the scores lie; equal scores share a range.
+    """
+    ends = counts.groupBy(*keys).agg(F.array_distinct(F.percentile_approx("s", [i / buckets for i in range(1, buckets)], 20 * buckets)).alias("_ends"))
+    return counts.join(ends, on=keys).withColumn("_b", F.size(F.filter("_ends", lambda end: end < F.col("s")))).drop("_ends")
 
 
 def _descending_totals(counts: DataFrame, keys: list[str], buckets: int) -> DataFrame:
@@ -101,7 +105,7 @@ def _descending_totals(counts: DataFrame, keys: list[str], buckets: int) -> Data
             F.sum("pos").over(upto).alias("tps"), F.sum("neg").over(upto).alias("fps"),
             F.lead("pos").over(wg).alias("pos_next"), F.lead("neg").over(wg).alias("neg_next"),
             (F.row_number().over(wg) == 1).alias("first"))
-    c = counts.withColumn("_b", _score_bucket(F.col("s"), buckets))
+    c = _in_buckets(counts, keys, buckets)
     summary = c.groupBy(*keys, "_b").agg(
         F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"),
         F.max_by(F.struct("pos", "neg"), "s").alias("_top"))

@@ -156,3 +156,10 @@ def test_significance_ignores_the_scale_of_scores(spark):
     assert pairs[("m", "chance")].auc_a == pytest.approx(21 / 25) and pairs[("m", "chance")].auc_b == 0.5
     again = EV.auc_significance(a.withColumn("probability", F.col("probability") ** 3).union(b)).collect()
     assert sorted(again) == sorted(pairs.values())
+
+
+def test_close_scores_are_spread_over_the_ranges(spark):
+    # made-up scores of a model near chance: all within a thousandth
+    counts = spark.range(4000).selectExpr("1 AS run_id", "0.5 + id / 4e6 AS s", "id % 2 AS pos", "(id + 1) % 2 AS neg")
+    sizes = [r["count"] for r in EV._in_buckets(counts, ["run_id"], 16).groupBy("_b").count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 300
