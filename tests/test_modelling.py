@@ -164,3 +164,11 @@ def test_a_research_run_saves_its_summary(spark, sf001, tmp_path):
     assert set(got[0].strategies) == {r.name for r in PM.BT.strategies(spark, sf001).collect()}
     saved = [line for f in (tmp_path / "summary").rglob("*.json") for line in f.read_text().splitlines()]
     assert len(saved) == 1 and f'"run_id":{got[0].run_id}' in saved[0]
+
+
+def test_nearest_centre_is_exact_where_centres_are_equally_near():
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 3, (400, 6)) * 0.1 + 1e4  # far from the origin, where the matrix product loses digits
+    centres = np.vstack([x[:6], x[:3]])
+    direct = ((x[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+    assert (L.nearest(x, (x**2).sum(axis=1), centres) == direct).all()
