@@ -172,3 +172,14 @@ def test_nearest_centre_is_exact_where_centres_are_equally_near():
     centres = np.vstack([x[:6], x[:3]])
     direct = ((x[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
     assert (L.nearest(x, (x**2).sum(axis=1), centres) == direct).all()
+
+
+def test_bins_lie_by_feature_and_stored_models_predict_the_same():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(300, 4))
+    y = (x[:, 0] + x[:, 2] > 0).astype(float)
+    for subsample in (1.0, 0.8):
+        model = L.BoostedTrees(20, 0.1, 3, subsample).fit(x, y)
+        assert model._bin(x).shape == (4, 300)
+        p = model.predict_proba(x)
+        assert L.auc(y, p) > 0.95 and (L.BoostedTrees.restored(model.state()).predict_proba(x) == p).all()
