@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalframe.session import spread
+
 
 def long_features(table: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
     """One row per feature value: the columns ``keep``, feature and x."""
@@ -42,13 +44,17 @@ def factor_ic(table: DataFrame, features: list[str], min_symbols: int = 5) -> Da
 def feature_shift(split: DataFrame, features: list[str], keys: list[str] | None = None) -> DataFrame:
     """Largest gap between the cumulative shares of each feature's training and test values (0 to 1).
 
-    Values are first counted by part, so the ordered pass sees each distinct value once.
+    The values, many times more than the rows, are spread and ordered once.  Features
+    travel as their positions, and equal values share the totals of the last of them.
     """
     keys = [*(keys or ["symbol"]), "feature"]
-    counts = [F.count_if((F.col("split") == part) & ~F.isnan("x")).alias(part) for part in ("train", "test")]
-    values = long_features(split, features, [*keys[:-1], "split"]).groupBy(*keys, "x").agg(*counts)
+    counted = lambda part: ((F.col("split") == part) & F.col("x").isNotNull() & ~F.isnan("x")).cast("int")
+    parts = {part: F.coalesce(counted(part), F.lit(0)).alias(part) for part in ("train", "test")}
+    values = split.select(*keys[:-1], "split", F.posexplode(F.array(*[F.col(f).cast("double") for f in features])).alias("feature", "x"))
+    values = spread(values.select(*keys, "x", *parts.values()), *keys)
     whole = Window.partitionBy(*keys)
-    upto = whole.orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    upto = whole.orderBy("x").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     share = lambda part: F.try_divide(F.sum(part).over(upto), F.sum(part).over(whole))
-    return values.withColumn("gap", F.abs(share("train") - share("test"))).groupBy(*keys).agg(
+    found = values.withColumn("gap", F.abs(share("train") - share("test"))).groupBy(*keys).agg(
         F.sum("train").alias("train_rows"), F.sum("test").alias("test_rows"), F.max("gap").alias("shift"))
+    return found.withColumn("feature", F.element_at(F.lit(features), F.col("feature") + 1))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from signalframe.operators import factors as FA
 from signalframe.operators import features as FE
 from signalframe.plans import features as P
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_stays_spread
 
 CASES = [
     ("build_feature_table", P.build_feature_table, P.BUILD_FEATURE_TABLE_SQL),
@@ -86,6 +86,11 @@ def test_feature_shift_by_hand(spark):
                    ("B", "a"): (0, 1, None), ("B", "b"): (0, 0, None), ("B", "c"): (0, 1, None)}
 
 
+def test_feature_shift_orders_values_in_many_tasks(spark):
+    split = spark.createDataFrame([("A", "train", 1.0), ("A", "test", 2.0)], "symbol string, split string, a double")
+    assert_stays_spread(FA.feature_shift(split, ["a"]))
+
+
 def test_price_columns_come_from_one_scan(spark, sf001):
     plan = P.complete_ohlcv(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1 and "Join" not in plan
