@@ -8,7 +8,7 @@ from signalframe.operators import portfolio as PF
 from signalframe.operators import risk as R
 from signalframe.operators import trades as T
 from signalframe.plans import backtest as P
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_stays_spread
 
 CASES = [
     ("attach_signals", P.attach_signals, P.ATTACH_SIGNALS_SQL),
@@ -264,6 +264,10 @@ def test_test_bars_read_only_the_columns_they_need(spark, sf001):
     assert "ma_bfq_5" not in plan and "vol" not in plan
 
 
+def test_test_bars_are_made_in_many_tasks(spark, sf001):
+    assert_stays_spread(P.attach_signals(spark, sf001))
+
+
 def test_portfolio_by_hand(spark):
     # three symbols over three days; C is scored on the first day only, D has no later close
     days = [dt.date(2024, 1, d) for d in (1, 2, 3, 4)]
