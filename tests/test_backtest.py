@@ -264,6 +264,11 @@ def test_test_bars_read_only_the_columns_they_need(spark, sf001):
     assert "ma_bfq_5" not in plan and "vol" not in plan
 
 
+def test_predictions_and_prices_are_never_broadcast(spark, sf001):
+    plan = P.entry_signals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_test_bars_are_made_in_many_tasks(spark, sf001):
     assert_stays_spread(P.attach_signals(spark, sf001))
 
