@@ -273,6 +273,12 @@ def test_test_bars_are_made_in_many_tasks(spark, sf001):
     assert_stays_spread(P.attach_signals(spark, sf001))
 
 
+def test_equity_is_ordered_in_many_tasks(spark):
+    bars = _bars(spark, [(100, 100, 1, 1), (110, 110, 0, 1)])
+    assert_stays_spread(T.equity_from_trades(bars, T.close_fill_trades(bars, CLOSE_FILL), CLOSE_FILL))
+    assert_stays_spread(T.buy_hold_equity(bars, CLOSE_FILL))
+
+
 def test_portfolio_by_hand(spark):
     # three symbols over three days; C is scored on the first day only, D has no later close
     days = [dt.date(2024, 1, d) for d in (1, 2, 3, 4)]
