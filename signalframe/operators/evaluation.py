@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from signalframe.columns import MODEL_ORDER, RUN_KEYS
 from signalframe.operators.stats import histogram_bins
+from signalframe.session import spread
 
 
 def next_bar_returns(bars: DataFrame, dates: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def next_bar_returns(bars: DataFrame, dates: DataFrame) -> DataFrame:
     w = Window.partitionBy("symbol").orderBy(F.desc("trade_date"), F.desc("kind")) \
         .rowsBetween(Window.unboundedPreceding, -1)
     nxt = F.last(F.when(F.col("is_bar"), F.struct("trade_date", "bar_pct")), ignorenulls=True).over(w)
-    merged = b.unionByName(d).withColumn("next_bar", nxt)
+    merged = spread(b.unionByName(d), "symbol").withColumn("next_bar", nxt)
     return merged.where(~F.col("is_bar")).select(
         "symbol", "trade_date", F.col("next_bar.trade_date").alias("next_date"),
         F.col("next_bar.bar_pct").alias("next_pct"))
@@ -46,10 +47,13 @@ def scored_rows(scores: DataFrame, bars: DataFrame, threshold: float = 0.2) -> D
 
     label = 1 when the symbol's next bar has pct_change > threshold; rows
     without a next bar or with a null next return are left out.
+
+    Both sides grow with the data, so neither is broadcast, and the predictions are
+    spread by day before their copies are dropped.
     """
-    s = scores.dropDuplicates(["run_id", "model", "symbol", "trade_date"])
+    s = spread(scores, "symbol", "trade_date").dropDuplicates(["run_id", "model", "symbol", "trade_date"])
     nxt = next_bar_returns(bars, s)
-    j = s.join(nxt, on=["symbol", "trade_date"], how="inner").where(F.col("next_pct").isNotNull())
+    j = s.join(nxt.hint("merge"), on=["symbol", "trade_date"], how="inner").where(F.col("next_pct").isNotNull())
     return j.select(*RUN_KEYS, "trade_date", "probability", "predicted",
                     (F.col("next_pct") > F.lit(float(threshold))).cast("int").alias("label"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalframe.operators import evaluation as EV
 from signalframe.plans import evaluation as P
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_stays_spread
 
 CASES = [
     ("evaluate_runs", P.evaluate_runs, P.EVALUATE_RUNS_SQL),
@@ -163,3 +163,7 @@ def test_close_scores_are_spread_over_the_ranges(spark):
     counts = spark.range(4000).selectExpr("1 AS run_id", "0.5 + id / 4e6 AS s", "id % 2 AS pos", "(id + 1) % 2 AS neg")
     sizes = [r["count"] for r in EV._in_buckets(counts, ["run_id"], 16).groupBy("_b").count().collect()]
     assert len(sizes) == 16 and max(sizes) < 300
+
+
+def test_scores_are_labelled_in_many_tasks(spark, sf001):
+    assert_stays_spread(P.scored(spark, sf001))
