@@ -366,7 +366,7 @@ def auc_significance(scored: DataFrame) -> DataFrame:
     rows = days.select("run_id", "symbol", "label", F.explode(F.flatten(pairs)).alias("m")).select(
         "run_id", "symbol", F.col("m.a.model").alias("model_a"), F.col("m.b.model").alias("model_b"), "label",
         F.col("m.a.p").alias("p_a"), F.col("m.b.p").alias("p_b"))
-    placed = rows.select(*keys, "label", _placements("p_a", keys).alias("a"), _placements("p_b", keys).alias("b"))
+    placed = spread(rows, *keys).select(*keys, "label", _placements("p_a", keys).alias("a"), _placements("p_b", keys).alias("b"))
     rise, fall = F.col("label") == 1, F.col("label") == 0
     d = F.col("a") - F.col("b")
     found = placed.groupBy(*keys).agg(

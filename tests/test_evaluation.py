@@ -165,5 +165,6 @@ def test_close_scores_are_spread_over_the_ranges(spark):
     assert len(sizes) == 16 and max(sizes) < 300
 
 
-def test_scores_are_labelled_in_many_tasks(spark, sf001):
+def test_scores_are_labelled_and_compared_in_many_tasks(spark, sf001):
     assert_stays_spread(P.scored(spark, sf001))
+    assert_stays_spread(P.auc_significance(spark, sf001))
