@@ -183,3 +183,11 @@ def test_bins_lie_by_feature_and_stored_models_predict_the_same():
         assert model._bin(x).shape == (4, 300)
         p = model.predict_proba(x)
         assert L.auc(y, p) > 0.95 and (L.BoostedTrees.restored(model.state()).predict_proba(x) == p).all()
+
+
+def test_kmeans_centres_are_the_exact_means_of_their_rows():
+    x = np.random.default_rng(3).normal(size=(300, 4)) + np.repeat([[0.0], [9.0], [30.0]], 100, axis=0)
+    centres, lab, cost = L.kmeans(x, 3)
+    assert sorted(np.bincount(lab)) == [100, 100, 100]
+    assert all((centres[j] == x[lab == j].mean(axis=0)).all() for j in range(3))
+    assert cost == float(((x - centres[lab]) ** 2).sum(axis=1).sum())
