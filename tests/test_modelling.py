@@ -191,3 +191,21 @@ def test_kmeans_centres_are_the_exact_means_of_their_rows():
     assert sorted(np.bincount(lab)) == [100, 100, 100]
     assert all((centres[j] == x[lab == j].mean(axis=0)).all() for j in range(3))
     assert cost == float(((x - centres[lab]) ** 2).sum(axis=1).sum())
+
+
+def test_candidates_fitted_together_equal_their_own_fits_and_bin_the_rows_once(monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(300, 4)).round(1)
+    y = (x[:, 0] + rng.normal(size=300) > 0).astype(float)
+    cands = [{"candidate_id": i, "n_trees": 5 + 5 * (i % 2), "learning_rate": 0.1 * (i % 3 + 1), "max_depth": 2 + i % 4 // 2,
+              "subsample": (None, 0.7)[i % 5 // 3]} for i in range(20)]
+    alone = [MO._model(c).fit(x, y) for c in cands]
+    calls, bins = [], L.BoostedTrees._bin
+    monkeypatch.setattr(L.BoostedTrees, "_bin", lambda self, rows: calls.append(1) or bins(self, rows))
+    together = MO.fit_candidates(cands, x, y)
+    assert len(calls) == 1
+    assert [m.state() for m in together] == [m.state() for m in alone]
+    assert all((m.gain == o.gain).all() for m, o in zip(together, alone))
+    broken = cands[0] | {"max_depth": -5}  # cannot be fitted
+    got = MO.fit_candidates([broken, cands[1]], x, y)
+    assert got[0] is None and got[1].state() == alone[1].state()
