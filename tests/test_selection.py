@@ -59,3 +59,14 @@ def test_anova_ranks_signal_first(spark):
 def test_constant_columns_have_no_correlation():
     from signalframe.operators.stats import _pearson
     assert _pearson(np.full(7, 12.34), np.arange(7.0)) is None
+
+
+def test_pruning_repeats_its_regressions_on_a_small_triangle(monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(500, 8))
+    x[:, 6], x[:, 7] = x[:, 0] + x[:, 1], x[:, 2] + 0.01 * x[:, 3]
+    shapes, values = [], SE._vif_values
+    monkeypatch.setattr(SE, "_vif_values", lambda m: shapes.append(m.shape) or values(m))
+    removed = SE._prune(x, list("abcdefgh"), 10.0)
+    assert removed == dict.fromkeys("abcdefgh") | {"a": 1, ("c" if removed["c"] else "h"): 2}
+    assert max(rows for rows, _ in shapes) <= 8
