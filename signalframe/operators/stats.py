@@ -183,21 +183,26 @@ def _spearman(x: np.ndarray, y: np.ndarray) -> float | None:
     return _pearson(_average_ranks(x), _average_ranks(y))
 
 
-def _count_inversions(a: np.ndarray, block: int = 512) -> int:
-    """Number of pairs i < j with a[i] > a[j].
+def _count_inversions(a: np.ndarray) -> np.ndarray:
+    """Number of pairs i < j with a[i] > a[j] in each row; a row holds every number from 0 to n - 1 once.
 
-    Pairs inside a block of ``block`` rows are compared directly; each block
-    is then counted against the sorted earlier rows by binary search.
+    Numbers are parted by their highest bit, then each half by the next, in O(n log n).  A block's
+    pairs out of order are told by how far its lower numbers lie behind their places in front.
     """
-    inv = 0
-    earlier = np.empty(0, dtype=a.dtype)
-    for start in range(0, len(a), block):
-        blk = a[start:start + block]
-        inv += int(np.triu(blk[:, None] > blk[None, :], 1).sum())
-        if len(earlier):
-            inv += int((len(earlier) - np.searchsorted(earlier, blk, side="right")).sum())
-        earlier = np.sort(np.concatenate([earlier, blk]), kind="mergesort")
-    return inv
+    q, n = a.shape
+    bits = max(1, (n - 1).bit_length())
+    size = 1 << bits
+    # numbers that fill a row up to a power of two stand in order behind the others
+    a = np.hstack([a, np.tile(np.arange(n, size, dtype=a.dtype), (q, 1))])
+    found = np.zeros(q, dtype=np.int64)
+    for bit in reversed(range(bits)):
+        half = 1 << bit
+        low = (a & half) == 0
+        at = np.flatnonzero(low).reshape(q, -1, half)
+        in_front = np.arange(0, q * size, 2 * half).reshape(q, -1, 1)
+        found += at.sum(axis=(1, 2)) - half * in_front.sum(axis=(1, 2)) - size // (2 * half) * (half * (half - 1) // 2)
+        a = np.stack([a.take(at), a.take(np.flatnonzero(~low).reshape(at.shape))], axis=2).reshape(q, size)
+    return found
 
 
 def _run_pairs(breaks: np.ndarray, n: int) -> int:
@@ -207,27 +212,52 @@ def _run_pairs(breaks: np.ndarray, n: int) -> int:
     return int((lengths * (lengths - 1) // 2).sum())
 
 
-def _kendall(x: np.ndarray, y: np.ndarray) -> float | None:
-    """Kendall tau-b by Knight's O(n log n) method."""
-    n = len(x)
-    if n < 2:
-        return None
-    order = np.lexsort((y, x))
-    xs, ys = x[order], y[order]
+def _dense_ranks(x: np.ndarray) -> tuple[np.ndarray, int]:
+    """Ranks from 0, equal for equal values, and the number of pairs of equal values."""
+    _, ranks, counts = np.unique(x, return_inverse=True, return_counts=True)
+    return ranks, int((counts * (counts - 1) // 2).sum())
+
+
+def _kendall(first: tuple[np.ndarray, int], others: list[tuple[np.ndarray, int]]) -> list[float | None]:
+    """Kendall tau-b of one column with each of several others by Knight's O(n log n) method, from their dense ranks."""
+    (x, tx), n = first, len(first[0])
+    if n < 2 or not others:
+        return [None] * len(others)
+    shift = n.bit_length()
+    # sorting whole numbers made of both ranks gives the second in the order of the first, ties in the second's own order
+    both = np.sort((x << shift) | np.array([y for y, _ in others]), axis=1)
+    ys = both & ((1 << shift) - 1)
+    # discordant pairs are the inversions of ys; those of the places of its sorted values are as many, without ties
+    discordant = _count_inversions((np.sort((ys << shift) | np.arange(n), axis=1) & ((1 << shift) - 1)).astype("int32"))
     p = n * (n - 1) // 2
-    tx = _run_pairs(np.diff(xs) != 0, n)
-    txy = _run_pairs((np.diff(xs) != 0) | (np.diff(ys) != 0), n)
-    ty = _run_pairs(np.diff(np.sort(ys)) != 0, n)
-    # discordant pairs are the inversions of y in (x, y) order; x ties are already in y order
-    discordant = _count_inversions(ys)
-    concordant = p - tx - ty + txy - discordant
-    den = (p - tx) * (p - ty)
-    if den <= 0:
-        return None
-    return float(concordant - discordant) / float(np.sqrt(den))
+    out = []
+    for row, (_, ty), d in zip(both, others, discordant.tolist()):
+        txy = _run_pairs(np.diff(row) != 0, n)
+        den = (p - tx) * (p - ty)
+        out.append(float(p - tx - ty + txy - 2 * d) / float(np.sqrt(den)) if den > 0 else None)
+    return out
+
+
+def _kendall_pairs(values: np.ndarray) -> list[tuple[int, int, int, float | None]]:
+    """Kendall tau-b of every pair of columns; columns without gaps are ranked once."""
+    p, ok = values.shape[1], np.isfinite(values)
+    whole = ok.all(axis=0)
+    ranks = {a: _dense_ranks(values[:, a]) for a in np.flatnonzero(whole)}
+    out = []
+    for a in range(p):
+        later = [b for b in range(a + 1, p) if whole[a] and whole[b]]
+        tau = dict(zip(later, _kendall(ranks[a], [ranks[b] for b in later]))) if later else {}
+        for b in range(a + 1, p):
+            if b in tau:
+                out.append((a, b, len(values), tau[b]))
+            else:
+                m = ok[:, a] & ok[:, b]
+                out.append((a, b, int(m.sum()), _kendall(_dense_ranks(values[m, a]), [_dense_ranks(values[m, b])])[0]))
+    return out
 
 
-_METHODS = {"pearson": ("r", _pearson), "spearman": ("rho", _spearman), "kendall": ("tau", _kendall)}
+_METHODS = {"pearson": ("r", lambda v: _pairwise(v, _pearson)), "spearman": ("rho", lambda v: _pairwise(v, _spearman)),
+            "kendall": ("tau", _kendall_pairs)}
 
 
 def correlations(df: DataFrame, features: list[str], method: str = "pearson",
@@ -249,7 +279,7 @@ def correlations(df: DataFrame, features: list[str], method: str = "pearson",
         vals = pdf[features].to_numpy(dtype="float64")
         rows = []
         head = [pdf[k].iloc[0] for k in keys]
-        for a, b, n, v in _pairwise(vals, fn):
+        for a, b, n, v in fn(vals):
             rows.append((*head, features[a], features[b], n, v))
         return pd.DataFrame(rows, columns=keys + ["feature_a", "feature_b", "n", name])
 

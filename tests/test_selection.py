@@ -70,3 +70,16 @@ def test_pruning_repeats_its_regressions_on_a_small_triangle(monkeypatch):
     removed = SE._prune(x, list("abcdefgh"), 10.0)
     assert removed == dict.fromkeys("abcdefgh") | {"a": 1, ("c" if removed["c"] else "h"): 2}
     assert max(rows for rows, _ in shapes) <= 8
+
+
+def test_kendall_counts_many_columns_at_once_with_ties_and_gaps():
+    from signalframe.operators.stats import _count_inversions, _kendall_pairs
+    rng = np.random.default_rng(8)
+    a = np.array([rng.permutation(77) for _ in range(5)])
+    assert _count_inversions(a).tolist() == [int(np.triu(r[:, None] > r[None, :], 1).sum()) for r in a]
+    x = rng.integers(0, 9, (60, 4)).astype(float)
+    x[5, 1], x[9, 1] = np.inf, np.nan
+    for i, j, n, tau in _kendall_pairs(x):
+        v = x[np.isfinite(x[:, [i, j]]).all(axis=1)][:, [i, j]]
+        s, t = (np.sign(c[:, None] - c[None, :]) for c in v.T)
+        assert n == len(v) and tau == pytest.approx((s * t).sum() / np.sqrt((s * s).sum() * (t * t).sum()))
