@@ -209,3 +209,11 @@ def test_candidates_fitted_together_equal_their_own_fits_and_bin_the_rows_once(m
     broken = cands[0] | {"max_depth": -5}  # cannot be fitted
     got = MO.fit_candidates([broken, cands[1]], x, y)
     assert got[0] is None and got[1].state() == alone[1].state()
+
+
+def test_trees_stored_in_narrow_numbers_predict_the_same():
+    x = np.random.default_rng(9).normal(size=(60, 3))
+    model = L.BoostedTrees(10, 0.1, 5).fit(x, (x[:, 0] > 0).astype(float))
+    state = model.state()
+    narrow = state | {k: [np.array(t, dtype="int32") for t in state[k]] for k in ("splits", "cuts")}
+    assert (L.BoostedTrees.restored(narrow).predict_proba(x) == model.predict_proba(x)).all()
