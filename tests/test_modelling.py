@@ -217,3 +217,21 @@ def test_trees_stored_in_narrow_numbers_predict_the_same():
     state = model.state()
     narrow = state | {k: [np.array(t, dtype="int32") for t in state[k]] for k in ("splits", "cuts")}
     assert (L.BoostedTrees.restored(narrow).predict_proba(x) == model.predict_proba(x)).all()
+
+
+def test_settings_that_differ_in_their_number_of_trees_only_are_grown_once(monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(400, 4)).round(1)
+    y = (x[:, 0] + rng.normal(size=400) > 0).astype(float)
+    cands = [{"candidate_id": i, "n_trees": n, "learning_rate": 0.1, "max_depth": 3, "subsample": s}
+             for i, (n, s) in enumerate([(5, None), (20, 1.0), (12, float("nan")), (0, None), (20, 0.8), (5, 0.8)])]
+    alone = [MO._model(c).fit(x[:300], y[:300]) for c in cands]
+    grown, grow = [], L._grow
+    monkeypatch.setattr(L, "_grow", lambda models, *rest: grown.extend(m.n_trees for m in models) or grow(models, *rest))
+    together = MO.fit_candidates(cands, x[:300], y[:300])
+    assert sorted(grown) == [5, 20, 20]  # each seed draws rows of its own
+    assert [m.state() for m in together] == [m.state() for m in alone]
+    assert all((m.gain == o.gain).all() for m, o in zip(together, alone))
+    probabilities = L.predict_together([None, *together], x[300:])
+    assert probabilities[0] is None
+    assert all((p == m.predict_proba(x[300:])).all() for p, m in zip(probabilities[1:], alone))
