@@ -235,3 +235,11 @@ def test_settings_that_differ_in_their_number_of_trees_only_are_grown_once(monke
     probabilities = L.predict_together([None, *together], x[300:])
     assert probabilities[0] is None
     assert all((p == m.predict_proba(x[300:])).all() for p, m in zip(probabilities[1:], alone))
+
+
+def test_yearly_fits_move_every_row_once(spark, monkeypatch):
+    df = _planted(spark, 1500).drop("split")
+    moved, spread = [], MO.spread
+    monkeypatch.setattr(MO, "spread", lambda rows, *keys: moved.append(rows.count()) or spread(rows, *keys))
+    assert MO.walk_forward_scores(df, FEATS).count() == df.where("year(trade_date) > 2015").count()
+    assert moved == [1500]
