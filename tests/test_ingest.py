@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -109,6 +110,20 @@ def test_cache_refresh_appends_only_missing_keys(spark, sf001, tmp_path):
     assert full.count() == B.earliest_bars(raw).count()
 
 
+def test_missing_bars_go_straight_into_the_cache(spark, tmp_path):
+    t = dt.datetime(2020, 1, 1)
+    old = [_line(1, "A.QX", "20200102", 10.0, t)]
+    new = [_line(2, "A.QX", "20200102", 11.0, t), _line(2, "A.QX", "20200103", 12.0, None), _line(2, None, "20200103", 13.0, t), _line(2, "A.QX", None, 14.0, t)]
+    path = str(tmp_path / "cache")
+    B.earliest_bars(spark.createDataFrame(old, BAR_FEED_SCHEMA)).write.partitionBy("symbol").parquet(path)
+    staged = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*.parquet"))
+    assert B.append_missing_to_cache(path, spark.createDataFrame(new, BAR_FEED_SCHEMA)) == 2
+    assert B.append_missing_to_cache(path, spark.createDataFrame(new, BAR_FEED_SCHEMA)) == 1  # no cached key equals a missing symbol
+    assert B.append_missing_to_cache(path, spark.createDataFrame([], BAR_FEED_SCHEMA)) == 0
+    assert sorted(r.close for r in spark.read.parquet(path).collect()) == [10.0, 12.0, 13.0, 13.0]
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*.parquet")) == staged
+
+
 def test_ingest_writes_the_same_tables_again_and_replaces_none(spark, odd, tmp_path):
     first, second = [P.ingest_bar_feed(spark, odd, str(tmp_path / f"bars{i}"), str(tmp_path / f"dates{i}")) for i in (1, 2)]
     bars = P.canonical_bars(spark, odd)
