run_summary: shuffle days before strategies multiply them

Symptom: Daily equity shuffled every day once for each strategy, and simulated all trades twice, for the buys and for the sells.
Evidence: On 0.10 GB of tables the job wrote 178 MB of shuffle data; the trade steps read each day twice.
Fix: Days and fills go through one shuffle by run, model and instrument, and are given to the strategies after it. Buys and sells come from one pass over the trades.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1735 -> 1410 s, shuffle 2.35 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 215 -> 209 MB; at 6 GB of input CPU 5896 -> 4348 s, shuffle 14.19 -> 8.94 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 429 -> 369 MB; with hot keys, at 1 GB of input CPU 1709 -> 1408 s, shuffle 2.35 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 215 -> 209 MB.

@@ -17,9 +17,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.columns import SERIES_KEYS
+from signalframe.columns import RUN_KEYS, SERIES_KEYS
 from signalframe.functions import corrected_kurtosis, corrected_skewness
 from signalframe.operators.stats import exact_median
+from signalframe.session import spread
 
 
 def _w(keys):
@@ -183,9 +184,12 @@ def returns_metrics(equity: DataFrame, keys: list[str] | None = None) -> DataFra
 
 
 def compare_strategies(metrics: DataFrame, strategies: DataFrame) -> DataFrame:
-    """One row per strategy and series, best total return first (ties: smaller id)."""
+    """One row per strategy and series, best total return first (ties: smaller id).
+
+    The metrics can be a union of strategy kinds, so a series' rows are brought together first.
+    """
     names = strategies.select("strategy_id", "name")
-    j = metrics.join(names, "strategy_id")
+    j = spread(metrics.join(names, "strategy_id"), *RUN_KEYS)
     w = Window.partitionBy("run_id", "model", "symbol").orderBy(F.desc("total_return"), "strategy_id")
     return j.select("run_id", "model", "symbol", F.row_number().over(w).cast("int").alias("position"),
                     "strategy_id", "name", "total_return", "sharpe", "max_drawdown", "final_value")

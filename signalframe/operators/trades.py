@@ -200,6 +200,11 @@ def trade_table(trades: DataFrame, with_fees: bool) -> DataFrame:
     return trades.select(*base, fees.alias("fees"), profit.alias("profit"), (profit - fees).alias("net_profit"))
 
 
+def _by_series(rows: DataFrame) -> DataFrame:
+    """Days of a series together, shuffled before the strategies multiply them and so in smaller partitions."""
+    return spread(rows, *RUN_KEYS, finer=2)
+
+
 def equity_from_trades(test_bars: DataFrame, trades: DataFrame, params: list[dict]) -> DataFrame:
     """Daily cash, shares and equity rebuilt from the fills of ``trades``.
 
@@ -207,26 +212,21 @@ def equity_from_trades(test_bars: DataFrame, trades: DataFrame, params: list[dic
     its series).  Fill rows and day rows go into one window over each series,
     fills before the day row of the same date, so a running sum gives the
     position after that day's fills, marked at the close.  No join is
-    needed: the day rows are shuffled once, by series.
+    needed: the day rows are shuffled once, before the strategies multiply them.
     """
-    buys = trades.select(*SERIES_KEYS, F.col("buy_fill_date").alias("trade_date"),
-                         (-(F.col("size") * F.col("buy_price")) - F.col("buy_fee")).alias("dcash"),
-                         F.col("size").alias("dshares"))
-    sells = trades.where(F.col("sell_date").isNotNull()).select(
-        *SERIES_KEYS, F.col("sell_date").alias("trade_date"),
-        (F.col("size") * F.col("sell_price") - F.col("sell_fee")).alias("dcash"),
-        (-F.col("size")).alias("dshares"))
-    fills = buys.unionByName(sells).groupBy(*SERIES_KEYS, "trade_date").agg(
-        F.sum("dcash").alias("dcash"), F.sum("dshares").alias("dshares"))
-    days = with_strategies(test_bars.select(*RUN_KEYS, "trade_date", "close"), params,
-                           ["strategy_id", "capital"])
-    rows = days.select(*SERIES_KEYS, "trade_date", "close", "capital", F.lit(1).alias("_day"),
-                       F.lit(None).cast("double").alias("dcash"), F.lit(None).cast("bigint").alias("dshares")
-                       ).unionByName(fills.select(
-                           *SERIES_KEYS, "trade_date", F.lit(None).cast("double").alias("close"),
-                           F.lit(None).cast("double").alias("capital"), F.lit(0).alias("_day"),
-                           "dcash", F.col("dshares").cast("bigint").alias("dshares")))
-    rows = spread(rows, *SERIES_KEYS)
+    size = F.col("size")
+    fills = trades.select(*SERIES_KEYS, F.stack(
+        F.lit(2),
+        F.col("buy_fill_date"), -(size * F.col("buy_price")) - F.col("buy_fee"), size,
+        F.col("sell_date"), size * F.col("sell_price") - F.col("sell_fee"), -size,
+    ).alias("trade_date", "dcash", "dshares"), F.lit(0).alias("_day")).where(F.col("trade_date").isNotNull())
+    days = test_bars.select(*RUN_KEYS, "trade_date", "close", F.lit(1).alias("_day"))
+    rows = _by_series(days.unionByName(fills, allowMissingColumns=True))
+    # a day belongs to every strategy, a fill to its own
+    own = F.array(F.struct("strategy_id", F.lit(None).cast("double").alias("capital")))
+    rows = rows.withColumn("_st", F.explode(
+        F.when(F.col("_day") == 1, _strategy_array(params, ["strategy_id", "capital"])).otherwise(own))).select(
+        *RUN_KEYS, "_st.*", "trade_date", "_day", "close", "dcash", "dshares")
     w = Window.partitionBy(*SERIES_KEYS).orderBy("trade_date", "_day").rowsBetween(Window.unboundedPreceding, 0)
     j = rows.withColumns({
         "cash": F.col("capital") + F.coalesce(F.sum("dcash").over(w), F.lit(0.0)),
@@ -238,8 +238,8 @@ def equity_from_trades(test_bars: DataFrame, trades: DataFrame, params: list[dic
 
 def buy_hold_equity(test_bars: DataFrame, params: list[dict]) -> DataFrame:
     """Whole shares bought at the first test close with all capital, held, no fees."""
-    x = spread(with_strategies(test_bars.select(*RUN_KEYS, "trade_date", "close"), params,
-                               ["strategy_id", "capital"]), *SERIES_KEYS)
+    x = with_strategies(_by_series(test_bars.select(*RUN_KEYS, "trade_date", "close")), params,
+                        ["strategy_id", "capital"])
     w = Window.partitionBy(*SERIES_KEYS).orderBy("trade_date")
     first = F.first("close").over(w.rowsBetween(Window.unboundedPreceding, 0))
     x = x.withColumn("_first", first).withColumn("shares", whole_shares_col(F.col("capital"), F.col("_first")))
@@ -251,8 +251,8 @@ def buy_hold_equity(test_bars: DataFrame, params: list[dict]) -> DataFrame:
 def buy_hold_net_equity(test_bars: DataFrame, params: list[dict]) -> DataFrame:
     """Shares decided on the first test bar, bought at the second bar's open with a
     fee, never sold; dropped when unaffordable or zero."""
-    x = spread(with_strategies(test_bars.select(*RUN_KEYS, "trade_date", "open", "close"), params,
-                               ["strategy_id", "capital", "commission", "position_size"]), *SERIES_KEYS)
+    x = with_strategies(_by_series(test_bars.select(*RUN_KEYS, "trade_date", "open", "close")), params,
+                        ["strategy_id", "capital", "commission", "position_size"])
     w = Window.partitionBy(*SERIES_KEYS).orderBy("trade_date")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     x = x.withColumns({

@@ -103,7 +103,7 @@ def stored_by_symbol(df: DataFrame, path: str | None = None, name: str = "table"
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def spread(df: DataFrame, *keys: str, per_core: int = 4) -> DataFrame:
+def spread(df: DataFrame, *keys: str, per_core: int = 4, finer: int = 1) -> DataFrame:
     """Hash-partition ``df`` by ``keys``, at least as finely as other shuffles.
 
     For CPU-heavy grouped tasks (model fits): adaptive execution would merge
@@ -111,10 +111,11 @@ def spread(df: DataFrame, *keys: str, per_core: int = 4) -> DataFrame:
     every core busy, and the grouped operator that follows reuses this
     partitioning.  ``spark.sql.shuffle.partitions``, which suits the data, is
     the lower bound, so large inputs aren't squeezed into a few partitions.
+    ``finer`` multiplies the count, for rows that grow in number after the shuffle.
     """
     spark = df.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * per_core)
-    return df.repartition(n, *keys)
+    return df.repartition(n * finer, *keys)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int, what: str = "table") -> DataFrame:

@@ -279,6 +279,17 @@ def test_equity_is_ordered_in_many_tasks(spark):
     assert_stays_spread(T.buy_hold_equity(bars, CLOSE_FILL))
 
 
+def test_days_are_shuffled_before_strategies_multiply_them_and_trades_are_made_once(spark):
+    bars = _bars(spark, [(100, 100, 1, 1), (110, 110, 0, 1), (120, 120, 1, 1), (90, 90, 0, 1)])
+    two = CLOSE_FILL + [{"strategy_id": 3, "capital": 500.0}]
+    eq = T.equity_from_trades(bars, T.close_fill_trades(bars, two), two)
+    plan = eq._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FlatMapGroupsInPandas") == 1
+    assert plan.index("Generate explode") < plan.index("Exchange")  # a plan lists the last step first
+    assert {(r.strategy_id, r.trade_date.day): r.equity for r in eq.collect()} == {
+        (1, 1): 1000, (1, 2): 1100, (1, 3): 1100, (1, 4): 830, (3, 1): 500, (3, 2): 550, (3, 3): 550, (3, 4): 430}
+
+
 def test_portfolio_by_hand(spark):
     # three symbols over three days; C is scored on the first day only, D has no later close
     days = [dt.date(2024, 1, d) for d in (1, 2, 3, 4)]
