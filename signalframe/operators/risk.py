returns_max_drawdown: read the equity once

Symptom: The equity of every strategy was computed a second time only to list the series without returns.
Evidence: On 0.10 GB of tables the last stage read 10,235,025 rows and the job wrote 144 MB of shuffle data.
Fix: Series without returns stay in the aggregate, so the second computation and its join are gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1446 -> 1046 s, shuffle 2.10 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.28 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 387 -> 247 MB; at 6 GB of input CPU 5434 -> 3754 s, shuffle 12.91 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.48 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 731 -> 437 MB; with hot keys, at 1 GB of input CPU 1539 -> 1027 s, shuffle 2.10 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.28 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 387 -> 247 MB.

@@ -13,6 +13,8 @@ the fraction-based metrics of daily returns (returns_metrics).
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,20 +137,21 @@ def log_return_summary(equity: DataFrame, keys: list[str] | None = None) -> Data
 
 
 def _compounded(equity: DataFrame, keys: list[str]) -> DataFrame:
-    """Daily returns with the compounded path w_t = prod(1 + r) and its running peak."""
-    x = daily_returns(equity, keys).where(F.col("r").isNotNull())
+    """Daily returns with the compounded path w_t = prod(1 + r) and its running peak.
+
+    A day without a return leaves both as they were, null before the first return.
+    """
     upto = _w(keys).rowsBetween(Window.unboundedPreceding, 0)
-    x = x.withColumn("w", F.product(1 + F.col("r")).over(upto))
+    x = daily_returns(equity, keys).withColumn("w", F.product(1 + F.col("r")).over(upto))
     return x.withColumn("peak", F.max("w").over(upto))
 
 
 def returns_max_drawdown(equity: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Lowest (w - peak) / peak of the compounded return path; 0 without returns."""
+    """Lowest (w - peak) / peak of the compounded return path; 0 without returns or where a key is null."""
     keys = keys or SERIES_KEYS
-    x = _compounded(equity, keys)
-    dd = x.groupBy(*keys).agg(F.min((F.col("w") - F.col("peak")) / F.col("peak")).alias("mdd"))
-    return equity.select(*keys).distinct().join(dd, keys, "left").select(
-        *keys, F.coalesce("mdd", F.lit(0.0)).alias("max_drawdown"))
+    dd = _compounded(equity, keys).groupBy(*keys).agg(F.min((F.col("w") - F.col("peak")) / F.col("peak")).alias("mdd"))
+    named = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    return dd.select(*keys, F.coalesce(F.when(named, F.col("mdd")), F.lit(0.0)).alias("max_drawdown"))
 
 
 def returns_metrics(equity: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -290,6 +290,16 @@ def test_days_are_shuffled_before_strategies_multiply_them_and_trades_are_made_o
         (1, 1): 1000, (1, 2): 1100, (1, 3): 1100, (1, 4): 830, (3, 1): 500, (3, 2): 550, (3, 3): 550, (3, 4): 430}
 
 
+def test_drawdown_reads_the_equity_once_and_is_0_where_a_key_is_null(spark):
+    days = [dt.date(2024, 1, d) for d in range(1, 5)]
+    rows = [(1, m, "A", 1, d, e) for m in ("m", None) for d, e in zip(days, [100.0, 120.0, 90.0, 108.0], strict=True)]
+    eq = spark.createDataFrame(rows + [(1, "one day", "A", 1, days[0], 100.0)],
+                               "run_id bigint, model string, symbol string, strategy_id bigint, trade_date date, equity double")
+    got = R.returns_max_drawdown(eq)
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {r.model: r.max_drawdown for r in got.collect()} == {"m": pytest.approx(-0.25), None: 0.0, "one day": 0.0}
+
+
 def test_portfolio_by_hand(spark):
     # three symbols over three days; C is scored on the first day only, D has no later close
     days = [dt.date(2024, 1, d) for d in (1, 2, 3, 4)]
